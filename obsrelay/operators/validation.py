@@ -32,7 +32,7 @@ from obsrelay.functions.json import (
     as_string,
     member,
 )
-from obsrelay.functions.time import parse_epoch, parse_iso_text
+from obsrelay.functions.time import parse_epoch, parse_iso_text, parse_json_time
 from obsrelay.sources.envelopes import SHAPE_MALFORMED, envelope_elements, parse_envelopes
 
 TEXT_FIELDS = ("sensor_id", "sensor_name", "observed_property", "unit")
@@ -234,3 +234,48 @@ def accepted_readings(
 def valid_elements(envelopes: DataFrame, *keep: str) -> DataFrame:
     """Valid elements of well-formed envelopes, accepted or not."""
     return validate_readings(envelopes, *keep).filter(F.size("error_fields") == 0)
+
+
+def element_has_error(element: Column) -> Column:
+    """Whether one element fails any field rule; the same rules as :func:`check_elements`.
+
+    A single expression over the VARIANT, for judging a whole envelope on its
+    own row with ``exists`` (used where a join back to the envelope is not
+    possible, as in streams).
+    """
+    failures = []
+    for name in TEXT_FIELDS + OPTIONAL_TEXT_FIELDS:
+        raw = member(element, name)
+        wrong = F.schema_of_variant(raw) != "STRING"
+        failures.append(raw.isNull() | wrong if name in TEXT_FIELDS else raw.isNotNull() & wrong)
+    raw_value = member(element, "value")
+    kind = F.schema_of_variant(raw_value)
+    text = as_string(raw_value)
+    number = (
+        F.when(kind.rlike(_NUMBER_KIND), as_double(raw_value))
+        .when(kind == "BOOLEAN", F.lit(0.0))
+        .when((kind == "STRING") & text.rlike(_DECIMAL_TEXT), F.trim(text).try_cast("double"))
+    )
+    failures.append(~_finite(number))
+    instant, _ = parse_json_time(member(element, "timestamp"))
+    failures.append(instant.isNull())
+    result = failures[0]
+    for more in failures[1:]:
+        result = result | more
+    return result
+
+
+def accepted_readings_by_row(
+    envelopes: DataFrame, connector: Connector = Connector(), keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """Typed readings of accepted envelopes, judging each envelope on its own row.
+
+    Equivalent to :func:`accepted_readings` with ``on_invalid='envelope'``,
+    but without a join, so it also runs on a streaming DataFrame.
+    """
+    parsed = parse_envelopes(envelopes)
+    accepted = parsed.filter(
+        (F.col("shape") != SHAPE_MALFORMED) & ~F.exists("elements", element_has_error)
+    )
+    rows = check_elements(envelope_elements(accepted, *keep))
+    return apply_defaults(rows.drop("error_fields"), connector)
