@@ -187,3 +187,50 @@ def link_datastreams(readings: DataFrame, id_maps: DataFrame, connector: Connect
         "observed_property_id",
         datastream_body(F.col("thing_id"), F.col("sensor_ref_id"), F.col("observed_property_id"), connector).alias("body"),
     )
+
+
+# Reference SQL (DuckDB) for the catalogue, with the default connector options.
+_ORDER = "batch_id::HUGEINT * 4294967296 + pos"
+
+THING_ENTITIES_SQL = f"""
+WITH r AS (SELECT batch_id, pos, coalesce(thing_name, 'Wastewater Treatment Demo') AS thing_name FROM readings)
+SELECT thing_name AS name, 'Demo asset for a wastewater cleaning digital twin testbed' AS description,
+       struct_pack(project := 'SensorThings Testbed', connector := 'SensorThings Connector') AS properties,
+       arg_min(batch_id, {_ORDER}) AS first_batch_id, arg_min(pos, {_ORDER}) AS first_pos
+FROM r GROUP BY thing_name
+"""
+
+SENSOR_ENTITIES_SQL = f"""
+WITH l AS (SELECT sensor_id, arg_max(sensor_name, {_ORDER}) AS sensor_name,
+                  arg_max(observed_property, {_ORDER}) AS observed_property
+           FROM readings GROUP BY sensor_id)
+SELECT sensor_id, sensor_name AS name, observed_property || ' sensor for the testbed connector' AS description,
+       'application/json' AS encodingType, 'https://example.org/sensors/' || sensor_id AS metadata
+FROM l
+"""
+
+DATASTREAM_ENTITIES_SQL = f"""
+WITH l AS (SELECT sensor_id, arg_max(sensor_name, {_ORDER}) AS sensor_name,
+                  arg_max(observed_property, {_ORDER}) AS observed_property, arg_max(unit, {_ORDER}) AS unit
+           FROM readings GROUP BY sensor_id)
+SELECT sensor_id, sensor_name, observed_property AS observed_property_key,
+       sensor_name || ' Datastream' AS name, 'Datastream for ' || sensor_name AS description,
+       'OM_Measurement' AS observationType,
+       struct_pack(name := unit, symbol := unit, definition := unit) AS unitOfMeasurement,
+       struct_pack(sensor_id := sensor_id, unit := unit, connector := 'SensorThings Connector') AS properties
+FROM l
+"""
+
+OBSERVED_PROPERTY_ENTITIES_SQL = f"""
+WITH f AS (SELECT observed_property AS key, arg_min(batch_id, {_ORDER}) AS first_batch_id,
+                  arg_min(pos, {_ORDER}) AS first_pos
+           FROM readings GROUP BY observed_property)
+SELECT key,
+       array_to_string(list_transform(
+         regexp_extract_all(replace(key, '_', ' '), '[\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}]+|[^\\p{{Lu}}\\p{{Ll}}\\p{{Lt}}]+'),
+         lambda x: upper(x[1]) || lower(x[2:])), '') AS name,
+       'https://example.org/observed-properties/' || key AS definition,
+       'Observed property for ' || key || ' values' AS description,
+       first_batch_id, first_pos
+FROM f
+"""

@@ -53,3 +53,22 @@ def gap_thresholds(rules: DataFrame) -> DataFrame:
         .groupBy("observed_property")
         .agg(F.min("max_gap_seconds").alias("threshold_seconds"))
     )
+
+
+# Reference SQL (DuckDB) for the rule checks.
+CHECK_UNITS_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, observed_property, unit FROM readings)
+SELECT batch_id, pos, sensor_id, observed_property, unit,
+       CASE WHEN EXISTS (SELECT 1 FROM sensor_rules s WHERE s.observed_property = r.observed_property AND s.unit = r.unit) THEN true
+            WHEN EXISTS (SELECT 1 FROM sensor_rules s WHERE s.observed_property = r.observed_property) THEN false
+       END AS unit_ok
+FROM r
+"""
+
+CHECK_RANGES_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, observed_property, unit, value FROM readings),
+     s AS (SELECT DISTINCT observed_property, unit, min_value, max_value FROM sensor_rules)
+SELECT batch_id, pos, sensor_id, value, min_value, max_value,
+       min_value <= value AND (max_value IS NULL OR value <= max_value) AS in_range
+FROM r JOIN s USING (observed_property, unit)
+"""

@@ -137,3 +137,32 @@ def preview_documents(readings: DataFrame, connector: Connector = Connector()) -
     """Each landed batch's readings and preview payloads, in order, with connector details."""
     rows = with_defaults(distinct_readings(readings), connector)
     return bundle_documents(rows, connector)
+
+
+# Reference SQL (DuckDB) for the observation jobs.
+PHENOMENON_TIME_SQL = """
+strftime(make_timestamp(lu), '%Y-%m-%dT%H:%M:%S')
+  || CASE WHEN lu % 1000000 <> 0 THEN '.' || lpad((lu % 1000000)::VARCHAR, 6, '0') ELSE '' END
+  || CASE WHEN tz IS NULL THEN '' WHEN tz IN ('Z', '+00:00', '-00:00') THEN 'Z' ELSE tz END
+"""
+
+LOCAL_MICROS_SQL = """
+epoch_us(timestamp) + 1000000::BIGINT * CASE WHEN tz IS NULL OR tz = 'Z' THEN 0
+  ELSE (CASE WHEN left(tz, 1) = '-' THEN -1 ELSE 1 END) * (substr(tz, 2, 2)::BIGINT * 3600 + substr(tz, 5, 2)::BIGINT * 60) END
+"""
+
+NORMALIZE_TIMESTAMPS_SQL = f"""
+WITH r AS (SELECT DISTINCT batch_id, pos, timestamp, tz FROM readings),
+l AS (SELECT *, {LOCAL_MICROS_SQL} AS lu FROM r)
+SELECT batch_id, pos, timestamp, tz, {PHENOMENON_TIME_SQL} AS phenomenon_time FROM l
+"""
+
+OBSERVATION_PREVIEWS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM readings),
+l AS (SELECT *, {LOCAL_MICROS_SQL} AS lu FROM r)
+SELECT batch_id, pos, {PHENOMENON_TIME_SQL} AS phenomenonTime, value AS result,
+       coalesce(quality, 'good') AS resultQuality,
+       struct_pack(sensor_id := sensor_id, sensor_name := sensor_name, observed_property := observed_property,
+                   unit := unit, thing_name := coalesce(thing_name, 'Wastewater Treatment Demo')) AS parameters
+FROM l
+"""

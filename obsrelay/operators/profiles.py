@@ -186,3 +186,78 @@ def future_timestamps(valid: DataFrame) -> DataFrame:
     return valid.filter(F.col("timestamp") > F.col("received_at")).select(
         "batch_id", "pos", "sensor_id", "timestamp", "received_at", ahead.alias("ahead_seconds")
     )
+
+
+# Reference SQL (DuckDB) for the profiles.
+_ROW_ORDER = "batch_id::HUGEINT * 4294967296 + pos"
+
+SENSOR_INVENTORY_SQL = f"""
+WITH m AS (
+  SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id FROM registry
+  WHERE datastream_id IS NOT NULL AND datastream_id <> '' GROUP BY sensor_id),
+r AS (SELECT DISTINCT * FROM readings),
+s AS (SELECT sensor_id, count(*) AS n_readings, min(timestamp) AS first_time, max(timestamp) AS last_time,
+             arg_max(sensor_name, {_ROW_ORDER}) AS sensor_name,
+             count(DISTINCT observed_property)::INTEGER AS n_properties
+      FROM r GROUP BY sensor_id)
+SELECT s.*, m.datastream_id, m.datastream_id IS NOT NULL AS mapped FROM s LEFT JOIN m USING (sensor_id)
+"""
+
+THING_INVENTORY_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, observed_property, timestamp,
+                  coalesce(thing_name, 'Wastewater Treatment Demo') AS thing_name FROM readings)
+SELECT thing_name, count(*) AS n_readings, count(DISTINCT sensor_id) AS n_sensors,
+       list_sort(list(DISTINCT observed_property)) AS properties,
+       min(timestamp) AS first_time, max(timestamp) AS last_time
+FROM r GROUP BY thing_name
+"""
+
+READING_VOLUME_HOURLY_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, observed_property, timestamp FROM readings)
+SELECT observed_property, date_trunc('hour', timestamp) AS hour, count(*) AS n_readings,
+       count(DISTINCT sensor_id) AS n_sensors
+FROM r GROUP BY ALL
+"""
+
+BATCH_PROFILE_SQL = """
+WITH m AS (
+  SELECT DISTINCT sensor_id FROM registry WHERE datastream_id IS NOT NULL AND datastream_id <> ''),
+per AS (SELECT batch_id, pos, any_value(sensor_id) AS sensor_id, any_value(timestamp) AS timestamp,
+               count(*) > 1 AS duplicated
+        FROM readings GROUP BY batch_id, pos)
+SELECT batch_id, count(*) AS n_readings, count(DISTINCT sensor_id) AS n_sensors,
+       min(timestamp) AS min_time, max(timestamp) AS max_time,
+       count(*) FILTER (WHERE sensor_id IN (SELECT sensor_id FROM m)) AS n_mapped,
+       count(*) FILTER (WHERE duplicated) AS n_duplicated
+FROM per GROUP BY batch_id
+"""
+
+QUALITY_FLAG_SUMMARY_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, coalesce(quality, 'good') AS q FROM readings)
+SELECT sensor_id, count(*) AS n_readings,
+       count(*) FILTER (WHERE q = 'good') AS n_good,
+       count(*) FILTER (WHERE q = 'suspect') AS n_suspect,
+       count(*) FILTER (WHERE q = 'bad') AS n_bad,
+       count(*) FILTER (WHERE q NOT IN ('good', 'suspect', 'bad')) AS n_other
+FROM r GROUP BY sensor_id
+"""
+
+SENSOR_PROPERTY_CONFLICTS_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, observed_property FROM readings)
+SELECT sensor_id, list_sort(list(DISTINCT observed_property)) AS properties,
+       count(DISTINCT observed_property)::INTEGER AS n_properties, count(*) AS n_readings
+FROM r GROUP BY sensor_id HAVING count(DISTINCT observed_property) >= 2
+"""
+
+UNIT_PROFILE_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, observed_property, unit FROM readings)
+SELECT observed_property, unit, count(*) AS n_readings, count(DISTINCT sensor_id) AS n_sensors,
+       EXISTS (SELECT 1 FROM sensor_rules s WHERE s.observed_property = r.observed_property AND s.unit = r.unit) AS has_rule
+FROM r GROUP BY observed_property, unit
+"""
+
+RESUBMITTED_ENVELOPES_SQL = """
+WITH g AS (SELECT body, min(batch_id) AS first_batch_id, count(*) AS copies FROM envelopes GROUP BY body)
+SELECT e.batch_id, g.first_batch_id, g.copies FROM envelopes e JOIN g USING (body)
+WHERE e.batch_id > g.first_batch_id
+"""

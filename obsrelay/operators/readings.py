@@ -108,3 +108,24 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
             F.col("_first.pos").alias("first_pos"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the reading jobs.
+APPLY_DEFAULTS_SQL = """
+SELECT DISTINCT batch_id, pos, sensor_id, sensor_name, observed_property, unit, value, timestamp, tz,
+       coalesce(quality, 'good') AS quality, coalesce(thing_name, 'Wastewater Treatment Demo') AS thing_name
+FROM readings
+"""
+
+DEDUPE_READINGS_SQL = """
+SELECT * FROM (SELECT DISTINCT * FROM readings)
+QUALIFY row_number() OVER (PARTITION BY sensor_id, observed_property, timestamp ORDER BY batch_id, pos) = 1
+"""
+
+DUPLICATE_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM readings)
+SELECT sensor_id, observed_property, timestamp, count(*) AS copies, count(DISTINCT value) AS distinct_values,
+       arg_min(batch_id, batch_id::HUGEINT * 4294967296 + pos) AS first_batch_id,
+       arg_min(pos, batch_id::HUGEINT * 4294967296 + pos) AS first_pos
+FROM r GROUP BY sensor_id, observed_property, timestamp HAVING count(*) >= 2
+"""

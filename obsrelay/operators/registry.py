@@ -146,3 +146,69 @@ def unregistered_sensors(readings: DataFrame, registry: DataFrame) -> DataFrame:
         .join(folded, "_fold", "left")
         .select("sensor_id", "n_readings", "last_time", "near_match")
     )
+
+
+# Reference SQL (DuckDB, tables registered as views) for the registry jobs.
+USABLE_MAP_SQL = """
+SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id, max(version) AS version
+FROM registry
+WHERE datastream_id IS NOT NULL AND datastream_id <> ''
+GROUP BY sensor_id
+"""
+
+MERGE_REGISTRY_SQL = USABLE_MAP_SQL
+
+REGISTRY_AS_OF_SQL = """
+SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id, max(version) AS version
+FROM registry
+WHERE datastream_id IS NOT NULL AND datastream_id <> '' AND version <= 0
+GROUP BY sensor_id
+"""
+
+REGISTRY_CONFLICTS_SQL = """
+WITH u AS (
+  SELECT sensor_id, datastream_id, min(version) AS first_version, max(version) AS last_version
+  FROM registry WHERE datastream_id IS NOT NULL AND datastream_id <> ''
+  GROUP BY sensor_id, datastream_id)
+SELECT sensor_id,
+       list(datastream_id ORDER BY first_version, datastream_id) AS ids,
+       count(*)::INTEGER AS n_ids,
+       arg_max(datastream_id, last_version) AS current_id
+FROM u GROUP BY sensor_id HAVING count(*) >= 2
+"""
+
+SHARED_DATASTREAMS_SQL = f"""
+WITH m AS ({USABLE_MAP_SQL})
+SELECT datastream_id, list(sensor_id ORDER BY sensor_id) AS sensors, count(*)::INTEGER AS n_sensors
+FROM m GROUP BY datastream_id HAVING count(*) >= 2
+"""
+
+ORPHAN_REGISTRY_ENTRIES_SQL = f"""
+WITH m AS ({USABLE_MAP_SQL})
+SELECT m.* FROM m WHERE sensor_id NOT IN (SELECT DISTINCT sensor_id FROM readings)
+"""
+
+ROUTE_READINGS_SQL = f"""
+WITH m AS ({USABLE_MAP_SQL}),
+     r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings)
+SELECT r.batch_id, r.pos, r.sensor_id, m.datastream_id FROM r LEFT JOIN m USING (sensor_id)
+"""
+
+UNMAPPED_READINGS_SQL = f"""
+WITH m AS ({USABLE_MAP_SQL}),
+     r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings)
+SELECT batch_id, pos, sensor_id, false AS ok,
+       'No datastream mapping available for this sensor.' AS message
+FROM r WHERE sensor_id NOT IN (SELECT sensor_id FROM m)
+"""
+
+UNREGISTERED_SENSORS_SQL = f"""
+WITH m AS ({USABLE_MAP_SQL}),
+     r AS (SELECT DISTINCT batch_id, pos, sensor_id, timestamp FROM readings),
+     s AS (SELECT sensor_id, count(*) AS n_readings, max(timestamp) AS last_time FROM r
+           WHERE sensor_id NOT IN (SELECT sensor_id FROM m) GROUP BY sensor_id),
+     f AS (SELECT lower(regexp_replace(sensor_id, '^\\s+|\\s+$', '', 'g')) AS fold, min(sensor_id) AS near_match
+           FROM m GROUP BY 1)
+SELECT s.sensor_id, s.n_readings, s.last_time, f.near_match
+FROM s LEFT JOIN f ON lower(regexp_replace(s.sensor_id, '^\\s+|\\s+$', '', 'g')) = f.fold
+"""

@@ -137,3 +137,76 @@ def delivery_success_rate_hourly(responses: DataFrame) -> DataFrame:
     rows = distinct_responses(responses.filter(F.col("kind") == "observation"))
     counts = success_counts(rows, F.date_trunc("hour", "attempted_at"))
     return counts.withColumn("success_rate", F.col("ok") / F.col("attempts"))
+
+
+# Reference SQL (DuckDB) for the response-log jobs.
+_JSON_ID = """
+CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+          AND coalesce(json_type(body, '$."@iot.id"'), 'NULL') <> 'NULL'
+       THEN json_extract_string(body, '$."@iot.id"')
+     WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+          AND coalesce(json_type(body, '$.id'), 'NULL') <> 'NULL'
+       THEN json_extract_string(body, '$.id')
+     WHEN regexp_matches(location, '\\(([^)]+)\\)$')
+       THEN trim(regexp_extract(location, '\\(([^)]+)\\)$', 1), '''')
+END
+"""
+
+RESOLVE_ENTITY_IDS_SQL = f"""
+SELECT DISTINCT response_id, kind, key, {_JSON_ID} AS id FROM responses
+"""
+
+ENTITY_ID_MAPS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM responses WHERE kind IN ('thing', 'sensor', 'observed_property', 'datastream'))
+SELECT kind, key, {_JSON_ID} AS id, response_id FROM d
+QUALIFY row_number() OVER (PARTITION BY kind, key ORDER BY attempted_at DESC, response_id DESC) = 1
+"""
+
+SHAPE_RECEIPTS_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM responses WHERE kind IN ('observation', 'datastream'))
+SELECT response_id, kind, sensor_id,
+       CASE WHEN kind = 'datastream' THEN {_JSON_ID} ELSE datastream_id END AS datastream_id,
+       status_code, coalesce(status_code NOT BETWEEN 400 AND 599, false) AS ok,
+       substring(body, 1, 500) AS body, error
+FROM d
+"""
+
+LATEST_RESPONSE_PER_KEY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses),
+l AS (SELECT *, count(*) OVER (PARTITION BY kind, key) AS attempts,
+             coalesce(bool_or(coalesce(status_code NOT BETWEEN 400 AND 599, false)) OVER (PARTITION BY kind, key), false) AS ever_ok
+      FROM d
+      QUALIFY row_number() OVER (PARTITION BY kind, key ORDER BY attempted_at DESC, response_id DESC) = 1)
+SELECT kind, key, response_id, attempt, status_code,
+       coalesce(status_code NOT BETWEEN 400 AND 599, false) AS ok, attempts, ever_ok
+FROM l
+"""
+
+DELIVERY_COVERAGE_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings),
+o AS (SELECT batch_id, pos, count(*) AS attempts,
+             bool_or(coalesce(status_code NOT BETWEEN 400 AND 599, false)) AS delivered
+      FROM (SELECT DISTINCT * FROM responses WHERE kind = 'observation') GROUP BY batch_id, pos)
+SELECT r.batch_id, r.pos, r.sensor_id, coalesce(o.attempts, 0) AS attempts,
+       CASE WHEN o.delivered THEN 'delivered' WHEN coalesce(o.attempts, 0) > 0 THEN 'failed' ELSE 'never_sent' END AS state
+FROM r LEFT JOIN o USING (batch_id, pos)
+"""
+
+DELIVERY_FAILURES_BY_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses),
+k AS (SELECT kind, key, bool_or(coalesce(status_code NOT BETWEEN 400 AND 599, false)) AS recovered FROM d GROUP BY kind, key),
+f AS (SELECT * FROM d WHERE status_code IS NULL OR status_code BETWEEN 400 AND 599)
+SELECT kind, status_code, count(*) AS n_responses, count(DISTINCT key) AS n_keys,
+       count(DISTINCT CASE WHEN k.recovered THEN key END) AS n_recovered
+FROM f JOIN k USING (kind, key) GROUP BY kind, status_code
+"""
+
+DELIVERY_SUCCESS_RATE_HOURLY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM responses WHERE kind = 'observation')
+SELECT date_trunc('hour', attempted_at) AS window_start, count(*) AS attempts,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND status_code NOT BETWEEN 400 AND 599) AS ok,
+       count(*) FILTER (WHERE status_code BETWEEN 400 AND 599) AS http_failed,
+       count(*) FILTER (WHERE status_code IS NULL) AS transport_failed,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND status_code NOT BETWEEN 400 AND 599) / count(*) AS success_rate
+FROM d GROUP BY 1
+"""

@@ -2,31 +2,49 @@
 
 Gaps, sessions, late arrivals and renames all compare each reading with the
 previous one of the same sensor.  A window partitioned by sensor alone would
-put a hot sensor, possibly a third of all rows, in one task.  Instead the
-rows are range-partitioned on (sensor, order) into chunks of similar size,
-so a hot sensor's rows are cut into consecutive chunks:
+put a hot sensor, possibly a third of all rows, in one task.  Instead each
+key's rows are cut into consecutive chunks along the ordering column:
 
-1. within a chunk an ordinary window over (sensor, chunk) gives the previous
+1. the ordering column's range (one small min/max aggregate) is divided into
+   equal slices, and a row's chunk is its slice – a pure function of the
+   row, so recomputed tasks agree;
+2. within a chunk an ordinary window over (key, chunk) gives the previous
    row, running maxima and running counts;
-2. a small summary per (sensor, chunk) – first and last row, maximum,
-   count – carries those values across chunk borders with a window over
-   the summaries, which hold a few rows per chunk.
+3. a small summary per (key, chunk) – last row, maximum, count – carries
+   those values across chunk borders with a window over the summaries,
+   which hold at most one row per chunk.
 
-The result equals one ordered pass per sensor.
+The result equals one ordered pass per key.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 CHUNK = "_chunk"
+# Chunks per shuffle partition: a key spanning the whole range is cut into
+# this many pieces per task slot.
+CHUNKS_PER_PARTITION = 4
+
+
+def _order_number(df: DataFrame, column: str) -> Column:
+    kind = df.schema[column].dataType
+    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
+        return F.unix_micros(F.col(column).cast("timestamp"))
+    return F.col(column).cast("long")
 
 
 def _chunks(df: DataFrame, keys: list[str], order: list[str], n: int | None) -> DataFrame:
     spark = df.sparkSession
-    parts = n or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(parts, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    parts = n or CHUNKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    number = _order_number(df, order[0])
+    low, high = df.agg(F.min(number), F.max(number)).first()
+    if low is None:
+        return df.withColumn(CHUNK, F.lit(0))
+    width = max(1, (high - low) // parts + 1)
+    return df.withColumn(CHUNK, F.floor((number - F.lit(low)) / F.lit(width)).cast("int"))
 
 
 def previous_values(

@@ -62,3 +62,12 @@ def heavy_hitter_sensors(readings: DataFrame, share: float = 0.01) -> DataFrame:
     return counts.filter(F.col("est_count") >= F.lit(share * total)).select(
         "sensor_id", "est_count", (F.col("est_count") / F.lit(float(max(total, 1)))).alias("share")
     )
+
+
+# Reference SQL (DuckDB): the exact answer the heavy-hitter report must contain.
+HEAVY_HITTER_SENSORS_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings),
+c AS (SELECT sensor_id, count(*) AS est_count FROM r GROUP BY sensor_id)
+SELECT sensor_id, est_count, est_count / (SELECT count(*) FROM r) AS share
+FROM c WHERE est_count >= 0.01 * (SELECT count(*) FROM r)
+"""

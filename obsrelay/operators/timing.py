@@ -110,3 +110,54 @@ def sensor_metadata_changes(readings: DataFrame) -> DataFrame:
             "n_readings",
         )
     )
+
+
+# Reference SQL (DuckDB) for the timing jobs.
+LATE_READINGS_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, timestamp FROM readings),
+w AS (SELECT *, max(timestamp) OVER (PARTITION BY sensor_id ORDER BY batch_id, pos
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+      FROM r)
+SELECT batch_id, pos, sensor_id, timestamp, newest_before,
+       (epoch_us(newest_before) - epoch_us(timestamp)) / 1e6 AS lateness_seconds
+FROM w WHERE newest_before > timestamp
+"""
+
+READING_GAPS_SQL = """
+WITH t AS (SELECT observed_property, min(max_gap_seconds) AS threshold_seconds FROM sensor_rules
+           WHERE max_gap_seconds IS NOT NULL GROUP BY observed_property),
+i AS (SELECT DISTINCT sensor_id, observed_property, timestamp FROM readings),
+w AS (SELECT i.*, t.threshold_seconds,
+             lag(timestamp) OVER (PARTITION BY sensor_id, i.observed_property ORDER BY timestamp) AS gap_start
+      FROM i JOIN t USING (observed_property))
+SELECT sensor_id, observed_property, gap_start, timestamp AS gap_end,
+       (epoch_us(timestamp) - epoch_us(gap_start)) / 1e6 AS gap_seconds, threshold_seconds
+FROM w WHERE (epoch_us(timestamp) - epoch_us(gap_start)) / 1e6 > threshold_seconds
+"""
+
+SENSOR_ACTIVITY_SESSIONS_SQL = """
+WITH i AS (SELECT DISTINCT sensor_id, timestamp FROM readings),
+l AS (SELECT *, lag(timestamp) OVER (PARTITION BY sensor_id ORDER BY timestamp) AS prev FROM i),
+n AS (SELECT *, sum(CASE WHEN prev IS NULL OR (epoch_us(timestamp) - epoch_us(prev)) / 1e6 > 900 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY sensor_id ORDER BY timestamp) AS session_no FROM l)
+SELECT sensor_id, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS n_instants,
+       (epoch_us(max(timestamp)) - epoch_us(min(timestamp))) / 1e6 AS duration_seconds
+FROM n GROUP BY sensor_id, session_no
+"""
+
+SENSOR_METADATA_CHANGES_SQL = """
+WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, sensor_name, unit FROM readings),
+l AS (SELECT *, lag(sensor_name) OVER w AS prev_name, lag(unit) OVER w AS prev_unit,
+             row_number() OVER w AS rn
+      FROM r WINDOW w AS (PARTITION BY sensor_id ORDER BY batch_id, pos)),
+n AS (SELECT *, sum(CASE WHEN rn = 1 OR sensor_name IS DISTINCT FROM prev_name OR unit IS DISTINCT FROM prev_unit
+                         THEN 1 ELSE 0 END) OVER (PARTITION BY sensor_id ORDER BY batch_id, pos) AS version_no
+      FROM l)
+SELECT sensor_id, version_no::INTEGER AS version_no,
+       arg_min(sensor_name, batch_id::HUGEINT * 4294967296 + pos) AS sensor_name,
+       arg_min(unit, batch_id::HUGEINT * 4294967296 + pos) AS unit,
+       min(batch_id) AS from_batch_id,
+       arg_min(pos, batch_id::HUGEINT * 4294967296 + pos) AS from_pos,
+       count(*) AS n_readings
+FROM n GROUP BY sensor_id, version_no
+"""

@@ -132,3 +132,61 @@ def deliver_observations(
     answers = send_observations(spark, routed, endpoint, transport, path, tasks=tasks)
     unmapped = unmapped_readings(readings, registry, connector)
     return Delivery("live", endpoint, receipts_of(answers), unmapped, None)
+
+
+# Reference SQL (DuckDB): delivery through the offline digest server at the
+# rehearsal URL, stated from the digest rules.
+_SENT_SQL = """
+WITH m AS (
+  SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id FROM registry
+  WHERE datastream_id IS NOT NULL AND datastream_id <> '' GROUP BY sensor_id),
+r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings),
+s AS (SELECT r.*, m.datastream_id, md5('observation:' || batch_id || ':' || pos) AS h FROM r JOIN m USING (sensor_id))
+SELECT batch_id, pos, sensor_id, datastream_id,
+       CASE WHEN right(h, 1) = 'f' THEN 500 ELSE 201 END AS status_code,
+       right(h, 1) <> 'f' AS ok,
+       CASE WHEN right(h, 1) IN ('0', '1', '2', '3', '4', '5', '6', '7') THEN '{"@iot.id":"' || left(h, 16) || '"}'
+            WHEN right(h, 1) IN ('8', '9') THEN '{"id":"' || left(h, 16) || '"}'
+            WHEN right(h, 1) = 'f' THEN repeat('x', 500)
+            ELSE '' END AS body
+FROM s
+"""
+
+DELIVERED_RECEIPTS_SQL = _SENT_SQL
+
+DELIVERY_REPORT_SQL = f"""
+WITH sent AS ({_SENT_SQL}),
+m AS (SELECT DISTINCT sensor_id FROM registry WHERE datastream_id IS NOT NULL AND datastream_id <> ''),
+r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings)
+SELECT *, NULL::VARCHAR AS message FROM sent
+UNION ALL
+SELECT batch_id, pos, sensor_id, NULL::VARCHAR, NULL::INTEGER, false, NULL::VARCHAR,
+       'No datastream mapping available for this sensor.'
+FROM r WHERE sensor_id NOT IN (SELECT sensor_id FROM m)
+"""
+
+DELIVERY_SUMMARY_SQL = f"""
+WITH rep AS ({DELIVERY_REPORT_SQL})
+SELECT batch_id, 'live' AS mode, 'https://rehearsal.invalid/v1.1/Observations' AS endpoint,
+       count(status_code) AS sent, count(*) FILTER (WHERE message IS NULL AND ok) AS ok_count,
+       count(*) FILTER (WHERE status_code IS NOT NULL AND NOT ok) AS failed_count,
+       count(*) FILTER (WHERE message IS NOT NULL) AS unmapped_count
+FROM rep GROUP BY batch_id
+"""
+
+RETRY_UNTIL_DELIVERED_SQL = """
+WITH m AS (
+  SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id FROM registry
+  WHERE datastream_id IS NOT NULL AND datastream_id <> '' GROUP BY sensor_id),
+r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings),
+s AS (SELECT r.batch_id, r.pos, m.datastream_id,
+             right(md5('observation:' || batch_id || ':' || pos), 1) <> 'f' AS ok1,
+             right(md5('observation:' || batch_id || ':' || pos || ':2'), 1) <> 'f' AS ok2,
+             right(md5('observation:' || batch_id || ':' || pos || ':3'), 1) <> 'f' AS ok3
+      FROM r JOIN m USING (sensor_id))
+SELECT batch_id, pos, datastream_id,
+       CASE WHEN ok1 THEN 1 WHEN ok2 THEN 2 ELSE 3 END AS attempts,
+       CASE WHEN ok1 OR ok2 OR ok3 THEN 201 ELSE 500 END AS status_code,
+       ok1 OR ok2 OR ok3 AS ok
+FROM s
+"""

@@ -62,8 +62,9 @@ def attempt_key(key: Column, attempt: Column) -> Column:
     return F.when(attempt <= 1, key).otherwise(F.concat(key, F.lit(":"), attempt.cast("string")))
 
 
-def parent_requests(todo: DataFrame, connector: Connector, attempt: Column = F.lit(1)) -> DataFrame:
+def parent_requests(todo: DataFrame, connector: Connector, attempt: Column | None = None) -> DataFrame:
     """Thing, Sensor and ObservedProperty request rows for the sensors to register."""
+    attempt = F.lit(1) if attempt is None else attempt
     things = todo.select("thing_name").distinct().select(
         F.lit("thing").alias("_kind"), F.col("thing_name").alias("entity_key"), thing_body(connector).alias("_body"),
         F.lit(connector.endpoint_for("thing")).alias("_url"),
@@ -102,7 +103,8 @@ def parents_ready() -> Column:
     return F.col("thing_id").isNotNull() & F.col("sensor_ref_id").isNotNull() & F.col("property_id").isNotNull()
 
 
-def datastream_requests(ready: DataFrame, connector: Connector, attempt: Column = F.lit(1)) -> DataFrame:
+def datastream_requests(ready: DataFrame, connector: Connector, attempt: Column | None = None) -> DataFrame:
+    attempt = F.lit(1) if attempt is None else attempt
     rows = ready.select(
         F.lit("datastream").alias("_kind"),
         F.col("sensor_id").alias("entity_key"),
