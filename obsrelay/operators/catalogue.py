@@ -234,3 +234,54 @@ SELECT key,
        first_batch_id, first_pos
 FROM f
 """
+
+
+def registration_documents(readings: DataFrame, connector: Connector = Connector()) -> DataFrame:
+    """Per landed batch, the registration preview: the Thing and every entity list.
+
+    As in a single registration request, the batch's Thing is named by its
+    first reading, Sensors and Datastreams are listed per reading in
+    ``pos`` order, ObservedProperties once each in first-seen order, and the
+    five endpoint URLs are null when no server is configured.
+    """
+    rows = with_defaults(distinct_readings(readings), connector)
+    items = rows.select(
+        "batch_id",
+        "pos",
+        "thing_name",
+        "observed_property",
+        F.struct("sensor_id", *sensor_columns(connector)).alias("sensor"),
+        F.struct(
+            "sensor_id",
+            "sensor_name",
+            F.col("observed_property").alias("observed_property_key"),
+            *datastream_columns(connector),
+        ).alias("datastream"),
+    )
+    per_batch = items.groupBy("batch_id").agg(
+        F.array_sort(F.collect_list(F.struct("pos", "thing_name", "observed_property", "sensor", "datastream"))).alias("_items")
+    )
+    first_seen = F.array_distinct(F.col("_items.observed_property"))
+    endpoints = F.create_map(
+        *[
+            item
+            for key in ("thing", "sensor", "observed_property", "datastream", "observation")
+            for item in (
+                F.lit({"thing": "things", "sensor": "sensors", "observed_property": "observed_properties",
+                       "datastream": "datastreams", "observation": "observations"}[key]),
+                F.lit(connector.endpoint_for(key)).cast("string"),
+            )
+        ]
+    )
+    return per_batch.select(
+        "batch_id",
+        F.lit(connector.name).alias("connector"),
+        F.lit(connector.mode).alias("mode"),
+        F.struct(*thing_struct(F.col("_items")[0]["thing_name"], connector)).alias("thing"),
+        F.col("_items.sensor").alias("sensors"),
+        F.transform(first_seen, lambda key: F.struct(key.alias("key"), *property_columns(key, connector))).alias(
+            "observed_properties"
+        ),
+        F.col("_items.datastream").alias("datastreams"),
+        endpoints.alias("endpoints"),
+    )

@@ -56,6 +56,12 @@ def link_datastreams(spark: SparkSession, tables_dir: str, connector: Connector
     return catalogue.link_datastreams(rows, entity_id_maps(responses), connector)
 
 
+def registration_documents(spark: SparkSession, tables_dir: str, connector: Connector = Connector()) -> DataFrame:
+    """Per landed batch, the registration preview of its readings."""
+    (rows,) = _load(spark, tables_dir, "readings")
+    return catalogue.registration_documents(rows, connector)
+
+
 def register_entities(
     spark: SparkSession, tables_dir: str, connector: Connector = REHEARSAL, transport: Transport | None = None
 ) -> DataFrame:
