@@ -113,16 +113,13 @@ def reading_struct() -> Column:
     return F.struct(*READING_STRUCT_FIELDS)
 
 
-def bundle_documents(rows: DataFrame, connector: Connector) -> DataFrame:
-    """Group typed readings (defaults applied) per batch into preview documents.
+def document_item() -> Column:
+    """One reading of a preview document: its position, the reading and its payload."""
+    return F.struct("pos", reading_struct().alias("r"), preview_payload().alias("p"))
 
-    One row per batch_id with the readings and their preview payloads in
-    ``pos`` order.  A batch is bounded by what one request carries, so the
-    per-batch list stays small.
-    """
-    bundled = rows.groupBy("batch_id").agg(
-        F.array_sort(F.collect_list(F.struct("pos", reading_struct().alias("r"), preview_payload().alias("p")))).alias("_items")
-    )
+
+def document_columns(bundled: DataFrame, connector: Connector) -> DataFrame:
+    """Preview document columns from a per-batch ``_items`` list of :func:`document_item`."""
     return bundled.select(
         "batch_id",
         F.lit(connector.name).alias("connector"),
@@ -133,6 +130,17 @@ def bundle_documents(rows: DataFrame, connector: Connector) -> DataFrame:
     )
 
 
+def bundle_documents(rows: DataFrame, connector: Connector) -> DataFrame:
+    """Group typed readings (defaults applied) per batch into preview documents.
+
+    One row per batch_id with the readings and their preview payloads in
+    ``pos`` order.  A batch is bounded by what one request carries, so the
+    per-batch list stays small.
+    """
+    bundled = rows.groupBy("batch_id").agg(F.array_sort(F.collect_list(document_item())).alias("_items"))
+    return document_columns(bundled, connector)
+
+
 def preview_documents(readings: DataFrame, connector: Connector = Connector()) -> DataFrame:
     """Each landed batch's readings and preview payloads, in order, with connector details."""
     rows = with_defaults(distinct_readings(readings), connector)

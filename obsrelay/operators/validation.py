@@ -23,7 +23,7 @@ table with their failing positions, so they can be corrected and resubmitted.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
@@ -33,6 +33,7 @@ from obsrelay.functions.json import (
     member,
 )
 from obsrelay.functions.time import parse_epoch, parse_iso_text, parse_json_time
+from obsrelay.operators.registry import lookup_join
 from obsrelay.sources.envelopes import SHAPE_MALFORMED, envelope_elements, parse_envelopes
 
 TEXT_FIELDS = ("sensor_id", "sensor_name", "observed_property", "unit")
@@ -141,39 +142,76 @@ def validate_readings(envelopes: DataFrame, *keep: str) -> DataFrame:
     return check_elements(envelope_elements(parsed, *keep))
 
 
-def validate_envelopes(envelopes: DataFrame) -> DataFrame:
-    """Envelopes with the verdict on their elements, one row each.
+def checked_elements(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Every envelope's checked elements in one pass, plus one row per envelope without elements.
 
-    Adds ``shape``, ``n_readings``, ``n_invalid``, ``invalid_positions``
-    (0-based, ascending; both null when malformed) and ``accepted``.  The
-    per-element checks are counted per envelope with a partial aggregation;
-    since all elements of an envelope sit in the same task, the map side
-    already reduces them to one row per envelope before the shuffle.
+    Columns: batch_id, ``keep``, shape, n_readings, pos (null on the row of a
+    malformed or empty envelope), the typed reading fields and
+    ``error_fields``.  This is the table the envelope verdicts, the quarantine
+    and the accepted readings are all derived from.
     """
     parsed = parse_envelopes(envelopes)
-    verdicts = (
-        check_elements(envelope_elements(parsed).select("batch_id", "pos", "element"))
-        .groupBy("batch_id")
-        .agg(
-            F.array_sort(
-                F.collect_list(F.when(F.size("error_fields") > 0, F.col("pos")))
-            ).alias("invalid_positions")
-        )
+    rows = parsed.select(
+        "batch_id", *keep, "shape", "n_readings", F.posexplode_outer("elements").alias("pos", "element")
+    ).withColumn("pos", F.col("pos").cast("int"))
+    return check_elements(rows)
+
+
+def envelope_verdicts(checked: DataFrame, *keep: str) -> DataFrame:
+    """One verdict per envelope from :func:`checked_elements` output.
+
+    The grouping is a partial aggregation: an envelope's rows come from one
+    input row, so each task has already reduced them to one before the
+    shuffle.
+    """
+    invalid = F.when(F.col("pos").isNotNull() & (F.size("error_fields") > 0), F.col("pos"))
+    grouped = checked.groupBy("batch_id").agg(
+        F.first("shape").alias("shape"),
+        F.first("n_readings").alias("n_readings"),
+        *[F.first(k).alias(k) for k in keep],
+        F.array_sort(F.collect_list(invalid)).alias("invalid_positions"),
     )
     well_formed = F.col("shape") != SHAPE_MALFORMED
     return (
-        parsed.drop("elements")
-        .join(verdicts, "batch_id", "left")
-        .withColumn(
-            "invalid_positions",
-            F.when(well_formed, F.coalesce(F.col("invalid_positions"), F.array().cast("array<int>"))),
-        )
-        .withColumn("n_invalid", F.size("invalid_positions").cast("int"))
-        .withColumn("n_invalid", F.when(well_formed, F.col("n_invalid")))
+        grouped.withColumn("invalid_positions", F.when(well_formed, F.col("invalid_positions")))
+        .withColumn("n_invalid", F.when(well_formed, F.size("invalid_positions").cast("int")))
         .withColumn("accepted", well_formed & (F.col("n_invalid") == 0))
     )
 
 
+def validate_envelopes(envelopes: DataFrame, *keep: str) -> DataFrame:
+    """Envelopes with the verdict on their elements, one row each.
+
+    Columns: batch_id, ``keep``, shape, n_readings, invalid_positions
+    (0-based, ascending; null when malformed), n_invalid and accepted.
+    """
+    return envelope_verdicts(checked_elements(envelopes, *keep), *keep)
+
+
+def rejects_with_bodies(verdicts: DataFrame, envelopes: DataFrame) -> DataFrame:
+    """Rejected envelopes with reason, failing positions, arrival time and body as received."""
+    rejected = verdicts.filter(~F.col("accepted")).select(
+        "batch_id",
+        F.when(F.col("shape") == SHAPE_MALFORMED, F.lit("malformed")).otherwise(F.lit("invalid_readings")).alias("reason"),
+        "n_invalid",
+        "invalid_positions",
+    )
+    bodies = envelopes.select("batch_id", "received_at", "body")
+    return lookup_join(bodies, rejected, "batch_id", "inner").select(
+        "batch_id", "received_at", "reason", "n_invalid", "invalid_positions", "body"
+    )
+
+
+def accepted_rows(checked: DataFrame, verdicts: DataFrame, on_invalid: str = "envelope") -> DataFrame:
+    """Typed rows of accepted envelopes (or, with ``on_invalid='row'``, every valid row)."""
+    rows = checked.filter(F.col("pos").isNotNull())
+    if on_invalid == "envelope":
+        return rows.join(verdicts.filter("accepted").select("batch_id"), "batch_id", "left_semi")
+    if on_invalid == "row":
+        return rows.filter(F.size("error_fields") == 0)
+    raise ValueError("on_invalid must be 'envelope' or 'row'")
+
+
 def gate_batches(envelopes: DataFrame) -> DataFrame:
     """One verdict per envelope: accepted only when well formed with no invalid element."""
     checked = validate_envelopes(envelopes)
@@ -182,18 +220,7 @@ def gate_batches(envelopes: DataFrame) -> DataFrame:
 
 def quarantine_envelopes(envelopes: DataFrame) -> DataFrame:
     """Rejected envelopes with reason, failing positions and the body as received."""
-    checked = validate_envelopes(envelopes).filter(~F.col("accepted"))
-    reason = F.when(F.col("shape") == SHAPE_MALFORMED, F.lit("malformed")).otherwise(
-        F.lit("invalid_readings")
-    )
-    return checked.select(
-        "batch_id",
-        "received_at",
-        reason.alias("reason"),
-        "n_invalid",
-        "invalid_positions",
-        "body",
-    )
+    return rejects_with_bodies(validate_envelopes(envelopes), envelopes)
 
 
 def apply_defaults(readings: DataFrame, connector: Connector = Connector()) -> DataFrame:
@@ -218,12 +245,14 @@ def accepted_readings(
     ``on_invalid='envelope'`` (default) rejects a whole envelope when any of
     its elements is invalid; ``on_invalid='row'`` keeps the valid elements of
     well-formed envelopes and drops only the invalid ones.  ``keep`` names
-    envelope columns (``source``, ``received_at``) to carry along.
+    envelope columns (``source``, ``received_at``) to carry along.  An
+    envelope's verdict is a window over its own rows, which are bounded by
+    one request body, so no second pass over the input is needed.
     """
     rows = validate_readings(envelopes, *keep)
     if on_invalid == "envelope":
-        spoiled = rows.filter(F.size("error_fields") > 0).select("batch_id")
-        rows = rows.join(spoiled, "batch_id", "left_anti")
+        spoiled = F.max(F.size("error_fields") > 0).over(Window.partitionBy("batch_id"))
+        rows = rows.withColumn("_spoiled", spoiled).filter(~F.col("_spoiled")).drop("_spoiled")
     elif on_invalid == "row":
         rows = rows.filter(F.size("error_fields") == 0)
     else:

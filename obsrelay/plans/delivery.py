@@ -224,6 +224,23 @@ def retry_until_delivered(
     )
 
 
+def landed_readings(
+    envelopes: DataFrame, connector: Connector, out_path: str, on_invalid: str = "envelope"
+) -> DataFrame:
+    """Validate envelopes once, write checked elements and quarantine, return accepted readings.
+
+    The checked elements are written as a table, so the verdicts, the
+    quarantine and the accepted readings all read one validation pass.
+    """
+    spark = envelopes.sparkSession
+    validation.checked_elements(envelopes).write.mode("overwrite").parquet(f"{out_path}/checked")
+    checked = spark.read.parquet(f"{out_path}/checked")
+    verdicts = validation.envelope_verdicts(checked)
+    validation.rejects_with_bodies(verdicts, envelopes).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    rows = validation.accepted_rows(checked, verdicts, on_invalid).select("batch_id", "pos", *validation.READING_FIELDS)
+    return validation.apply_defaults(rows, connector)
+
+
 def forward_envelopes(
     envelopes: DataFrame,
     registry: DataFrame,
@@ -233,9 +250,7 @@ def forward_envelopes(
     on_invalid: str = "envelope",
 ) -> Delivery:
     """Validate envelopes, quarantine rejects, deliver accepted readings, write a summary."""
-    spark = envelopes.sparkSession
-    validation.quarantine_envelopes(envelopes).write.mode("errorifexists").parquet(f"{out_path}/quarantine")
-    rows = validation.accepted_readings(envelopes, connector, on_invalid)
+    rows = landed_readings(envelopes, connector, out_path, on_invalid)
     delivery = deliver(rows, registry, connector, transport, receipts_path=f"{out_path}/receipts")
     if delivery.receipts is not None:
         delivery.summary().write.mode("errorifexists").parquet(f"{out_path}/summary")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
 from obsrelay.operators import profiles, validation
-from obsrelay.operators.observations import bundle_documents
+from obsrelay.operators.observations import document_columns, document_item
 from obsrelay.session import prepare, run_path
 from obsrelay.sources import envelopes as envelope_source
 from obsrelay.sources.tables import read_table
@@ -43,7 +43,7 @@ def quarantine_envelopes(spark: SparkSession, tables_dir: str, quarantine_path:
 
 def bridge_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per sending bridge: envelopes arrived, accepted, malformed and invalid."""
-    return profiles.bridge_quality_report(validation.validate_envelopes(_envelopes(spark, tables_dir)))
+    return profiles.bridge_quality_report(validation.validate_envelopes(_envelopes(spark, tables_dir), "source"))
 
 
 def validation_error_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,19 +69,20 @@ def ingest_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def preview_envelopes(envelopes: DataFrame, connector: Connector = Connector()) -> DataFrame:
-    """Preview documents for accepted envelopes, empty ones included; nothing is sent."""
-    verdicts = validation.validate_envelopes(envelopes).filter("accepted").select("batch_id")
-    rows = validation.accepted_readings(envelopes, connector)
-    documents = bundle_documents(rows, connector)
-    empty = documents.limit(0)
-    return verdicts.join(documents, "batch_id", "left").select(
-        "batch_id",
-        F.lit(connector.name).alias("connector"),
-        F.lit(connector.mode).alias("mode"),
-        F.lit(connector.observations_endpoint).cast("string").alias("observations_endpoint"),
-        F.coalesce("readings", F.array().cast(empty.schema["readings"].dataType)).alias("readings"),
-        F.coalesce("payloads", F.array().cast(empty.schema["payloads"].dataType)).alias("payloads"),
+    """Preview documents for accepted envelopes, empty ones included; nothing is sent.
+
+    One pass: the checked elements are grouped per envelope, which gives the
+    verdict and the ordered documents together.
+    """
+    rows = validation.apply_defaults(validation.checked_elements(envelopes), connector)
+    present = F.col("pos").isNotNull()
+    grouped = rows.groupBy("batch_id").agg(
+        F.first("shape").alias("shape"),
+        F.max(present & (F.size("error_fields") > 0)).alias("_spoiled"),
+        F.array_sort(F.collect_list(F.when(present, document_item()))).alias("_items"),
     )
+    accepted = grouped.filter((F.col("shape") != envelope_source.SHAPE_MALFORMED) & ~F.col("_spoiled"))
+    return document_columns(accepted, connector)
 
 
 def ingest_preview(spark: SparkSession, tables_dir: str, connector: Connector = Connector()) -> DataFrame:

@@ -66,7 +66,15 @@ def read_envelopes(envelopes: DataFrame) -> DataFrame:
 
 
 def envelope_elements(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per element of every well-formed envelope, with its 0-based ``pos``."""
-    return parsed.select(
-        "batch_id", *keep, F.posexplode("elements").alias("pos", "element")
-    ).withColumn("pos", F.col("pos").cast("int"))
+    """One row per element of every well-formed envelope, with its 0-based ``pos``.
+
+    The outer explode followed by a filter on its own output keeps the
+    optimizer from inferring a filter on the parsed body and pushing it
+    below the repartition in :func:`spread`, which would parse every body a
+    second time in the scan stage.
+    """
+    return (
+        parsed.select("batch_id", *keep, F.posexplode_outer("elements").alias("pos", "element"))
+        .filter(F.col("pos").isNotNull())
+        .withColumn("pos", F.col("pos").cast("int"))
+    )

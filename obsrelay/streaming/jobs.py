@@ -30,6 +30,7 @@ from obsrelay.streaming.common import (
     run_until_caught_up,
     write_epoch,
 )
+from obsrelay.plans.delivery import landed_readings
 from obsrelay.plans.ingest import preview_envelopes
 
 # Spark's RocksDB-backed state store keeps large keyed state on local disk
@@ -102,8 +103,7 @@ def forward_stream(
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         spark = df.sparkSession
-        write_epoch(validation.quarantine_envelopes(df), f"{out}/quarantine", epoch_id)
-        rows = validation.accepted_readings(df, connector)
+        rows = landed_readings(df, connector, epoch_path(f"{out}/landing", epoch_id))
         _deliver_epoch(spark, rows, registry_reader(), connector, transport, out, epoch_id)
 
     run_until_caught_up(envelopes, checkpoint, batch)
