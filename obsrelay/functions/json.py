@@ -80,40 +80,26 @@ def as_double(value: Column) -> Column:
     return F.try_variant_get(value, "$", "double")
 
 
-def python_float_text(x: Column) -> Column:
-    """Render a double the way Python's ``str(float)`` does (``12.5``, ``1e+16``)."""
-    plain = F.regexp_replace(
-        F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"0+$", ""), r"\.$", ".0"
-    )
-    sci = x.cast("string")
-    mantissa = F.regexp_replace(F.regexp_extract(sci, r"^(-?[0-9.]+)E", 1), r"\.0$", "")
-    exponent = F.regexp_extract(sci, r"E(-?\d+)$", 1).cast("int")
-    scientific = F.concat(
-        mantissa,
-        F.lit("e"),
-        F.when(exponent < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exponent).cast("string"), 2, "0"),
-    )
-    magnitude = F.abs(x)
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(magnitude == float("inf"), F.when(x > 0, "inf").otherwise("-inf"))
-        .when((magnitude == 0) | ((magnitude >= 1e-4) & (magnitude < 1e16)), plain)
-        .otherwise(scientific)
-    )
+def decimal_text(value: Column) -> Column:
+    """A JSON number with a fraction as Python's ``str(float)`` shows it: ``12.50`` -> ``12.5``."""
+    text = as_string(value)
+    trimmed = F.regexp_replace(text, r"(\.\d*?)0+$", "$1")
+    return F.when(trimmed.endswith("."), F.concat(trimmed, F.lit("0"))).otherwise(trimmed)
 
 
-def scalar_text(value: Column) -> Column:
+def scalar_text(value: Column, kind: Column | None = None) -> Column:
     """A JSON scalar as Python's ``str()`` shows it; null for null, objects and arrays.
 
-    Strings stay as they are, integers keep their digits, other numbers take
-    the shortest form that reads back (``12.5``), booleans become ``True`` and
-    ``False``.
+    Strings stay as they are, integers keep their digits, numbers with a
+    fraction drop trailing zeros (``12.5``, ``3.0``), numbers in exponent form
+    use Spark's double rendering, booleans become ``True`` and ``False``.  ``kind`` is the value's ``schema_of_variant`` when already
+    computed.
     """
+    kind = json_type(value) if kind is None else kind
     return (
-        F.when(is_string(value), as_string(value))
-        .when(is_integer(value), as_string(value))
-        .when(is_number(value), python_float_text(as_double(value)))
-        .when(is_boolean(value), F.when(F.try_variant_get(value, "$", "boolean"), "True").otherwise("False"))
+        F.when(kind == "STRING", as_string(value))
+        .when(kind.rlike(_INTEGER_TYPE), as_string(value))
+        .when(kind.startswith("DECIMAL"), decimal_text(value))
+        .when(kind.rlike(_NUMBER_TYPE), as_double(value).cast("string"))
+        .when(kind == "BOOLEAN", F.when(F.try_variant_get(value, "$", "boolean"), "True").otherwise("False"))
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from obsrelay.functions.ids import resolve_id
+from obsrelay.functions.ids import with_server_id
 from obsrelay.functions.status import answered_ok, first_chars, is_error_status
 from obsrelay.operators.readings import distinct_readings
 
@@ -23,17 +23,14 @@ def distinct_responses(responses: DataFrame) -> DataFrame:
 
 def resolve_entity_ids(responses: DataFrame) -> DataFrame:
     """The server id each response gave: JSON body first, Location header second."""
-    return distinct_responses(responses).select(
-        "response_id", "kind", "key", resolve_id(F.col("body"), F.col("location")).alias("id")
-    )
+    rows = distinct_responses(responses).select("response_id", "kind", "key", "body", "location")
+    return with_server_id(rows).select("response_id", "kind", "key", "id")
 
 
 def entity_id_maps(responses: DataFrame) -> DataFrame:
     """Per (kind, key) the id from its latest response, even when that id is null."""
     rows = distinct_responses(responses.filter(F.col("kind").isin(*ENTITY_KINDS)))
-    resolved = rows.select(
-        "kind", "key", "attempted_at", "response_id", resolve_id(F.col("body"), F.col("location")).alias("id")
-    )
+    resolved = with_server_id(rows.select("kind", "key", "attempted_at", "response_id", "body", "location"))
     return (
         resolved.groupBy("kind", "key")
         .agg(F.max(F.struct("attempted_at", "response_id", "id")).alias("_last"))
@@ -43,10 +40,10 @@ def entity_id_maps(responses: DataFrame) -> DataFrame:
 
 def shape_receipts(responses: DataFrame) -> DataFrame:
     """Observation and datastream responses as receipts."""
-    rows = distinct_responses(responses.filter(F.col("kind").isin("observation", "datastream")))
-    datastream = F.when(F.col("kind") == "datastream", resolve_id(F.col("body"), F.col("location"))).otherwise(
-        F.col("datastream_id")
+    rows = with_server_id(
+        distinct_responses(responses.filter(F.col("kind").isin("observation", "datastream"))), out="_resolved"
     )
+    datastream = F.when(F.col("kind") == "datastream", F.col("_resolved")).otherwise(F.col("datastream_id"))
     return rows.select(
         "response_id",
         "kind",

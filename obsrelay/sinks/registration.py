@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
-from obsrelay.functions.ids import resolve_id
+from obsrelay.functions.ids import with_server_id
 from obsrelay.functions.status import first_chars, receipt_ok
 from obsrelay.operators.catalogue import CATALOGUE_FIELDS, datastream_body, property_body, sensor_body, thing_body
 from obsrelay.operators.readings import last_reading_per, with_defaults
@@ -52,9 +52,9 @@ def candidates(readings: DataFrame, registry: DataFrame, connector: Connector, s
     return per_sensor
 
 
-def taken_id(status: Column, response: Column, location: Column) -> Column:
+def taken_id(status: Column, resolved: Column) -> Column:
     """The server id of an answer, only when its status is below 400."""
-    return F.when(status.isNotNull() & (status < 400), resolve_id(response, location))
+    return F.when(status.isNotNull() & (status < 400), resolved)
 
 
 def attempt_key(key: Column, attempt: Column) -> Column:
@@ -115,15 +115,18 @@ def datastream_requests(ready: DataFrame, connector: Connector, attempt: Column
     return rows.withColumn("_key", attempt_key(F.col("entity_key"), F.col("attempt")))
 
 
-def entity_receipts(answers: DataFrame) -> DataFrame:
+def entity_receipts(answers: DataFrame, with_attempt: bool = False) -> DataFrame:
+    """Answers to entity requests as receipts: outcome, the id taken and the first 500 characters."""
     ok = receipt_ok(F.col("status_code"))
+    answers = with_server_id(answers, body="response", out="_resolved")
     return answers.select(
         F.col("_kind").alias("kind"),
         F.col("entity_key").alias("key"),
+        *(["attempt"] if with_attempt else []),
         F.lit(True).alias("requested"),
         "status_code",
         ok.alias("ok"),
-        F.when(ok, taken_id(F.col("status_code"), F.col("response"), F.col("location"))).alias("id"),
+        F.when(ok, taken_id(F.col("status_code"), F.col("_resolved"))).alias("id"),
         first_chars(F.col("response")).alias("body"),
     )
 
@@ -150,17 +153,12 @@ def register_entities(
     candidates(readings, registry, connector, skip_known).write.mode("errorifexists").parquet(f"{out_path}/candidates")
     todo = spark.read.parquet(f"{out_path}/candidates")
 
-    parent_answers = keep_receipts(
-        spark, send_requests(parent_requests(todo, connector), transport, ["_kind", "entity_key"]), f"{out_path}/parents"
-    )
-    parents = entity_receipts(parent_answers)
+    parent_answers = send_requests(parent_requests(todo, connector), transport, ["_kind", "entity_key"])
+    parents = keep_receipts(spark, entity_receipts(parent_answers), f"{out_path}/parents")
     with_links = linked(todo, parents.select("kind", "key", "id"))
-    ds_answers = keep_receipts(
-        spark,
-        send_requests(datastream_requests(with_links.filter(parents_ready()), connector), transport, ["entity_key"]),
-        f"{out_path}/datastreams",
-    )
-    datastreams = entity_receipts(ds_answers)
+    ready = datastream_requests(with_links.filter(parents_ready()), connector)
+    ds_answers = send_requests(ready, transport, ["entity_key"])
+    datastreams = keep_receipts(spark, entity_receipts(ds_answers), f"{out_path}/datastreams")
     held = with_links.filter(~parents_ready()).select(
         F.lit("datastream").alias("kind"),
         F.col("sensor_id").alias("key"),
@@ -241,14 +239,13 @@ def register_with_retries(
         requests = parent_rows.unionByName(stream_rows)
         if requests.isEmpty():
             break
-        answers = keep_receipts(
-            spark, send_requests(requests, transport, ["_kind", "entity_key"]), f"{out_path}/receipts/round={round_no}"
-        )
-        outcome = answers.select(
-            F.col("_kind").alias("kind"),
-            F.col("entity_key").alias("key"),
-            receipt_ok(F.col("status_code")).alias("_ok"),
-            taken_id(F.col("status_code"), F.col("response"), F.col("location")).alias("_id"),
+        answers = send_requests(requests, transport, ["_kind", "entity_key"])
+        receipts = keep_receipts(spark, entity_receipts(answers, with_attempt=True), f"{out_path}/receipts/round={round_no}")
+        outcome = receipts.select(
+            "kind",
+            "key",
+            F.col("ok").alias("_ok"),
+            F.col("id").alias("_id"),
             F.lit(True).alias("_tried"),
         )
         updated = state.join(outcome, ["kind", "key"], "left").select(
