@@ -29,8 +29,15 @@ READING_COLUMNS = (
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """One row per (batch_id, pos); landed copies are identical, so any one serves."""
-    return readings.dropDuplicates(["batch_id", "pos"])
+    """One row per (batch_id, pos).
+
+    A row landed twice is an identical copy, so removing exact duplicates of
+    the selected columns leaves one row per (batch_id, pos).  ``distinct``
+    groups on whole rows with a hash aggregate; keeping one row per key with
+    ``dropDuplicates`` would carry the other columns in ``first()``
+    aggregates, which fall back to sorting.
+    """
+    return readings.distinct()
 
 
 def arrival(prefix: str = "") -> Column:

@@ -5,7 +5,8 @@ previous one of the same sensor.  A window partitioned by sensor alone would
 put a hot sensor, possibly a third of all rows, in one task.  Instead each
 key's rows are cut into consecutive chunks along the ordering column:
 
-1. the ordering column's range (one small min/max aggregate) is divided into
+1. the input is checkpointed once, since it is read several times; the
+   ordering column's range (one small min/max aggregate) is divided into
    equal slices, and a row's chunk is its slice – a pure function of the
    row, so recomputed tasks agree;
 2. within a chunk an ordinary window over (key, chunk) gives the previous
@@ -23,6 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsrelay.session import materialize
+
 CHUNK = "_chunk"
 # Chunks per shuffle partition: a key spanning the whole range is cut into
 # this many pieces per task slot.
@@ -38,6 +41,7 @@ def _order_number(df: DataFrame, column: str) -> Column:
 
 def _chunks(df: DataFrame, keys: list[str], order: list[str], n: int | None) -> DataFrame:
     spark = df.sparkSession
+    df = materialize(df)
     parts = n or CHUNKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     number = _order_number(df, order[0])
     low, high = df.agg(F.min(number), F.max(number)).first()

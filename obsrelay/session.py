@@ -14,7 +14,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[int, str] = {}
 
@@ -44,6 +44,17 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a frame that several later passes read to the shared checkpoint folder.
+
+    ``checkpoint`` stores it reliably (unlike executor-local storage, it
+    survives a lost executor) and cuts the lineage, so the passes read the
+    written data instead of recomputing its shuffles.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "obsrelay", *parts])
 

@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
 from obsrelay.functions.status import first_chars, receipt_ok
-from obsrelay.operators.observations import observation_previews, observation_rows, routed_readings
-from obsrelay.operators.registry import unmapped_readings
-from obsrelay.session import run_path
+from obsrelay.operators.observations import observation_previews, observation_rows
+from obsrelay.operators.readings import distinct_readings, with_defaults
+from obsrelay.operators.registry import lookup_join, merge_registry
+from obsrelay.session import materialize, run_path
 from obsrelay.sinks.requests import keep_receipts, send_requests
 from obsrelay.sinks.transport import Transport
 
@@ -127,10 +128,17 @@ def deliver_observations(
     if endpoint is None or registry.isEmpty():
         mode = "preview" if endpoint is None else "live"
         return Delivery(mode, endpoint, None, None, observation_previews(readings, connector))
-    routed = routed_readings(readings, registry, connector)
+    # Route every reading once and keep the result: the send stage and the
+    # report read the same rows, and a re-run send task sees identical input.
+    current = merge_registry(registry).select("sensor_id", "datastream_id")
+    rows = with_defaults(distinct_readings(readings), connector)
+    looked_up = materialize(lookup_join(rows, current, "sensor_id", "left"))
+    routed = looked_up.filter(F.col("datastream_id").isNotNull())
     path = receipts_path or run_path(spark, "receipts", "observations")
     answers = send_observations(spark, routed, endpoint, transport, path, tasks=tasks)
-    unmapped = unmapped_readings(readings, registry, connector)
+    unmapped = looked_up.filter(F.col("datastream_id").isNull()).select(
+        "batch_id", "pos", "sensor_id", F.lit(False).alias("ok"), F.lit(connector.unmapped_message).alias("message")
+    )
     return Delivery("live", endpoint, receipts_of(answers), unmapped, None)
 
 
