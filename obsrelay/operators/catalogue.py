@@ -189,7 +189,7 @@ def link_datastreams(readings: DataFrame, id_maps: DataFrame, connector: Connect
     )
 
 
-# Reference SQL (DuckDB) for the catalogue, with the default connector options.
+# The catalogue jobs' results with the default connector options, stated in DuckDB SQL for the tests.
 _ORDER = "batch_id::HUGEINT * 4294967296 + pos"
 
 THING_ENTITIES_SQL = f"""

@@ -55,7 +55,7 @@ def gap_thresholds(rules: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the rule checks.
+# The rule checks' results stated in DuckDB SQL, for the tests.
 CHECK_UNITS_SQL = """
 WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, observed_property, unit FROM readings)
 SELECT batch_id, pos, sensor_id, observed_property, unit,

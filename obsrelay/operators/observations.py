@@ -147,7 +147,7 @@ def preview_documents(readings: DataFrame, connector: Connector = Connector()) -
     return bundle_documents(rows, connector)
 
 
-# Reference SQL (DuckDB) for the observation jobs.
+# The observation jobs' results stated in DuckDB SQL, for the tests.
 PHENOMENON_TIME_SQL = """
 strftime(make_timestamp(lu), '%Y-%m-%dT%H:%M:%S')
   || CASE WHEN lu % 1000000 <> 0 THEN '.' || lpad((lu % 1000000)::VARCHAR, 6, '0') ELSE '' END

@@ -188,7 +188,7 @@ def future_timestamps(valid: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the profiles.
+# The profiles' results stated in DuckDB SQL, for the tests.
 _ROW_ORDER = "batch_id::HUGEINT * 4294967296 + pos"
 
 SENSOR_INVENTORY_SQL = f"""

@@ -117,7 +117,7 @@ def duplicate_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the reading jobs.
+# The reading jobs' results stated in DuckDB SQL, for the tests.
 APPLY_DEFAULTS_SQL = """
 SELECT DISTINCT batch_id, pos, sensor_id, sensor_name, observed_property, unit, value, timestamp, tz,
        coalesce(quality, 'good') AS quality, coalesce(thing_name, 'Wastewater Treatment Demo') AS thing_name

@@ -148,7 +148,7 @@ def unregistered_sensors(readings: DataFrame, registry: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB, tables registered as views) for the registry jobs.
+# The same results stated in DuckDB SQL (tables registered as views), for the tests.
 USABLE_MAP_SQL = """
 SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id, max(version) AS version
 FROM registry

@@ -136,7 +136,7 @@ def delivery_success_rate_hourly(responses: DataFrame) -> DataFrame:
     return counts.withColumn("success_rate", F.col("ok") / F.col("attempts"))
 
 
-# Reference SQL (DuckDB) for the response-log jobs.
+# The response-log jobs' results stated in DuckDB SQL, for the tests.
 _JSON_ID = """
 CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
           AND coalesce(json_type(body, '$."@iot.id"'), 'NULL') <> 'NULL'

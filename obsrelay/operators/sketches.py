@@ -64,7 +64,7 @@ def heavy_hitter_sensors(readings: DataFrame, share: float = 0.01) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB): the exact answer the heavy-hitter report must contain.
+# The exact answer the heavy-hitter report must contain, stated in DuckDB SQL for the tests.
 HEAVY_HITTER_SENSORS_SQL = """
 WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings),
 c AS (SELECT sensor_id, count(*) AS est_count FROM r GROUP BY sensor_id)

@@ -112,7 +112,7 @@ def sensor_metadata_changes(readings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the timing jobs.
+# The timing jobs' results stated in DuckDB SQL, for the tests.
 LATE_READINGS_SQL = """
 WITH r AS (SELECT DISTINCT batch_id, pos, sensor_id, timestamp FROM readings),
 w AS (SELECT *, max(timestamp) OVER (PARTITION BY sensor_id ORDER BY batch_id, pos

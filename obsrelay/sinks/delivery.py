@@ -142,8 +142,8 @@ def deliver_observations(
     return Delivery("live", endpoint, receipts_of(answers), unmapped, None)
 
 
-# Reference SQL (DuckDB): delivery through the offline digest server at the
-# rehearsal URL, stated from the digest rules.
+# Delivery through the offline digest server at the rehearsal URL, stated in
+# DuckDB SQL from the digest rules, for the tests.
 _SENT_SQL = """
 WITH m AS (
   SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id FROM registry

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns exactly the rows DuckDB computes."""
+"""Every job with a DuckDB statement of its result returns exactly the rows DuckDB computes."""
 
 import pytest
 
