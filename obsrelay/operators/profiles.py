@@ -2,8 +2,9 @@
 
 All of them are aggregations with map-side combining, so a hot sensor or
 asset costs one partial row per task rather than a skewed shuffle.
-Distinct counts are exact (``count(DISTINCT ...)``), planned by Spark as two
-aggregation levels.
+Distinct counts are exact: ``count(DISTINCT ...)`` where a group may hold
+many values (two aggregation levels), ``size(collect_set(...))`` where it
+holds a handful, such as the properties of one sensor.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ def sensor_inventory(readings: DataFrame, registry: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
         F.max(F.struct("batch_id", "pos", "sensor_name")).alias("_last"),
-        F.count_distinct("observed_property").cast("int").alias("n_properties"),
+        F.size(F.collect_set("observed_property")).cast("int").alias("n_properties"),
     )
     current = merge_registry(registry).select("sensor_id", "datastream_id")
     return lookup_join(per_sensor, current, "sensor_id", "left").select(

@@ -16,8 +16,10 @@ from obsrelay.config import Connector
 from obsrelay.functions.json import strip_blanks
 from obsrelay.operators.readings import distinct_readings
 
-# Lookups at or below this many rows are broadcast to the readings side.
-BROADCAST_MAX_ROWS = 2_000_000
+# Lookups at or below this many rows are broadcast to the readings side.  A
+# registry row is a sensor id and a datastream id, well under 100 bytes, so
+# the bound keeps a broadcast to a few tens of megabytes per executor.
+BROADCAST_MAX_ROWS = 500_000
 
 
 def usable(datastream_id: Column) -> Column:
