@@ -11,6 +11,7 @@ from obsrelay.operators.responses import entity_id_maps
 from obsrelay.plans.delivery import REHEARSAL, transport_for
 from obsrelay.session import prepare, run_path
 from obsrelay.sinks import registration
+from obsrelay.sinks.requests import append_rows
 from obsrelay.sinks.transport import Transport
 from obsrelay.sources.tables import read_table
 
@@ -62,25 +63,40 @@ def registration_documents(spark: SparkSession, tables_dir: str, connector: Conn
     return catalogue.registration_documents(rows, connector)
 
 
-def register_entities(
-    spark: SparkSession, tables_dir: str, connector: Connector = REHEARSAL, transport: Transport | None = None
-) -> DataFrame:
-    """Register unregistered sensors' entities; one receipt per entity considered."""
+def _register(spark, tables_dir, connector, transport, registry_log_path) -> registration.Registration:
     rows, registry = _load(spark, tables_dir, "readings", "registry")
     done = registration.register_entities(
         rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration")
     )
-    return done.entities
+    if registry_log_path and done.new_registry_rows is not None:
+        append_rows(done.new_registry_rows, registry_log_path)
+    return done
+
+
+def register_entities(
+    spark: SparkSession,
+    tables_dir: str,
+    connector: Connector = REHEARSAL,
+    transport: Transport | None = None,
+    registry_log_path: str | None = None,
+) -> DataFrame:
+    """Register unregistered sensors' entities; one receipt per entity considered.
+
+    The new datastream ids are written as the next registry version; with
+    ``registry_log_path`` they are also appended to that registry log.
+    """
+    return _register(spark, tables_dir, connector, transport, registry_log_path).entities
 
 
 def register_catalogue(
-    spark: SparkSession, tables_dir: str, connector: Connector = REHEARSAL, transport: Transport | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    connector: Connector = REHEARSAL,
+    transport: Transport | None = None,
+    registry_log_path: str | None = None,
 ) -> DataFrame:
     """Register the catalogue and report the outcome per sensor considered."""
-    rows, registry = _load(spark, tables_dir, "readings", "registry")
-    done = registration.register_entities(
-        rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration")
-    )
+    done = _register(spark, tables_dir, connector, transport, registry_log_path)
     if done.sensors is None:
         return done.entities
     return done.sensors

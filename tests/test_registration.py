@@ -58,3 +58,16 @@ def test_retries_settle_every_entity(spark):
             assert digest_ok(kind, tries[-1]) and not any(digest_ok(kind, t) for t in tries[:-1])
         elif kind != "datastream" or row.attempts:
             assert row.attempts == 3
+
+
+def test_new_ids_append_to_the_registry_log(spark):
+    import tempfile
+
+    log = tempfile.mkdtemp(prefix="obsrelay-log-") + "/registry"
+    tables = data_dir("sf0.01")
+    rows = catalogue.register_catalogue(spark, tables, registry_log_path=log)
+    appended = spark.read.parquet(log)
+    ok = rows.filter(F.col("ok"))
+    assert appended.count() == ok.count() > 0
+    top = spark.read.parquet(f"{tables}/registry.parquet").agg(F.max("version")).first()[0]
+    assert {r.version for r in appended.select("version").distinct().collect()} == {top + 1}
