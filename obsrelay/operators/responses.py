@@ -207,3 +207,37 @@ SELECT date_trunc('hour', attempted_at) AS window_start, count(*) AS attempts,
        count(*) FILTER (WHERE status_code IS NOT NULL AND status_code NOT BETWEEN 400 AND 599) / count(*) AS success_rate
 FROM d GROUP BY 1
 """
+
+
+def delivery_latency_hourly(readings: DataFrame, responses: DataFrame) -> DataFrame:
+    """Seconds from measurement to first successful delivery, per UTC hour of measurement.
+
+    Each reading with a successful observation response counts once, at its
+    earliest success.  Percentiles are estimated with the same mergeable
+    summaries as the value quantiles; count, mean and maximum are exact.
+    """
+    rows = distinct_readings(readings.select("batch_id", "pos", "timestamp"))
+    ok = distinct_responses(responses.filter(F.col("kind") == "observation")).filter(answered_ok(F.col("status_code")))
+    first_ok = ok.groupBy("batch_id", "pos").agg(F.min("attempted_at").alias("delivered_at"))
+    latency = (F.unix_micros("delivered_at") - F.unix_micros("timestamp")) / F.lit(1e6)
+    joined = rows.join(first_ok, ["batch_id", "pos"]).select(
+        F.date_trunc("hour", "timestamp").alias("hour"), latency.alias("latency")
+    )
+    quantiles = F.percentile_approx("latency", [0.5, 0.95], 10_000)
+    return (
+        joined.groupBy("hour")
+        .agg(
+            F.count("*").alias("n_delivered"),
+            F.avg("latency").alias("mean_latency"),
+            quantiles.alias("_q"),
+            F.max("latency").alias("max_latency"),
+        )
+        .select(
+            "hour",
+            "n_delivered",
+            "mean_latency",
+            F.col("_q")[0].alias("p50_latency"),
+            F.col("_q")[1].alias("p95_latency"),
+            "max_latency",
+        )
+    )

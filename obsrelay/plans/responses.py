@@ -54,3 +54,9 @@ def delivery_success_rate_hourly(spark: SparkSession, tables_dir: str) -> DataFr
     """Observation delivery reliability per hour."""
     (responses,) = _load(spark, tables_dir, "responses")
     return response_ops.delivery_success_rate_hourly(responses)
+
+
+def delivery_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement-to-delivery latency per hour of measurement."""
+    readings, responses = _load(spark, tables_dir, "readings", "responses")
+    return response_ops.delivery_latency_hourly(readings, responses)

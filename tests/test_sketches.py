@@ -52,3 +52,30 @@ def test_distinct_sensor_estimates_within_five_percent(spark):
 def test_heavy_hitters_include_the_hot_sensor(spark):
     got = {r.sensor_id for r in reading_jobs.heavy_hitter_sensors(spark, data_dir("sf0.01")).collect()}
     assert "lift-station-pump-rpm-01" in got
+
+
+def test_delivery_latency_matches_exact_counts(spark):
+    import duckdb
+
+    from obsrelay.plans import responses as response_jobs
+
+    tables = data_dir("sf0.01")
+    got = {r.hour: r for r in response_jobs.delivery_latency_hourly(spark, tables).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    sql = f"""
+    WITH r AS (SELECT DISTINCT batch_id, pos, timestamp FROM read_parquet('{tables}/readings.parquet')),
+    o AS (SELECT batch_id, pos, min(attempted_at) AS delivered_at FROM (SELECT DISTINCT * FROM read_parquet('{tables}/responses.parquet'))
+          WHERE kind = 'observation' AND status_code IS NOT NULL AND status_code NOT BETWEEN 400 AND 599
+          GROUP BY batch_id, pos),
+    l AS (SELECT date_trunc('hour', timestamp) AS hour, (epoch_us(delivered_at) - epoch_us(timestamp)) / 1e6 AS s FROM r JOIN o USING (batch_id, pos))
+    SELECT hour, count(*), avg(s), max(s), list(s ORDER BY s) FROM l GROUP BY hour
+    """
+    want = con.execute(sql).fetchall()
+    assert len(got) == len(want)
+    for hour, n, mean, high, values in want:
+        row = got[hour.replace(tzinfo=None)]
+        assert row.n_delivered == n
+        assert abs(row.mean_latency - mean) < 1e-6 and abs(row.max_latency - high) < 1e-6
+        ranks = [i + 1 for i, v in enumerate(values) if abs(v - row.p50_latency) < 1e-9]
+        assert ranks and min(abs(r - max(1, math.ceil(0.5 * n))) for r in ranks) <= 0.01 * n
