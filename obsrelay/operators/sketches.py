@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
 from obsrelay.operators.readings import distinct_readings, with_defaults
+from obsrelay.session import materialize
 
 # Relative standard deviation of the HyperLogLog++ distinct counts.
 DISTINCT_RSD = 0.01
@@ -53,12 +54,13 @@ def heavy_hitter_sensors(readings: DataFrame, share: float = 0.01) -> DataFrame:
     """Sensors producing at least ``share`` of all readings.
 
     Counts per sensor are exact: a grouped count combines on the map side, so
-    it is as cheap as a sketch and needs no error margin.  The total is one
-    scalar computed first.
+    it is as cheap as a sketch and needs no error margin.  The per-sensor
+    counts (one row per sensor) are checkpointed, and the total is summed
+    from them, so the readings are read once.
     """
     rows = distinct_readings(readings.select("batch_id", "pos", "sensor_id"))
-    total = rows.count()
-    counts = rows.groupBy("sensor_id").agg(F.count("*").alias("est_count"))
+    counts = materialize(rows.groupBy("sensor_id").agg(F.count("*").alias("est_count")))
+    total = counts.agg(F.sum("est_count")).first()[0] or 0
     return counts.filter(F.col("est_count") >= F.lit(share * total)).select(
         "sensor_id", "est_count", (F.col("est_count") / F.lit(float(max(total, 1)))).alias("share")
     )

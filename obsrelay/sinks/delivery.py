@@ -107,10 +107,11 @@ def send_observations(
     receipts_path: str,
     key_suffix=None,
     tasks: int | None = None,
+    strict_order: bool = False,
 ) -> DataFrame:
     """Send routed readings and return the written answer table (one row per request)."""
     requests = observation_requests(routed, endpoint, key_suffix)
-    answers = send_requests(requests, transport, ["sensor_id", "batch_id", "pos"], tasks)
+    answers = send_requests(requests, transport, ["sensor_id", "batch_id", "pos"], tasks, strict_order)
     return keep_receipts(spark, answers, receipts_path)
 
 
@@ -121,8 +122,14 @@ def deliver_observations(
     transport: Transport,
     receipts_path: str | None = None,
     tasks: int | None = None,
+    strict_order: bool = False,
 ) -> Delivery:
-    """Send one observation per routed reading and keep a receipt per request."""
+    """Send one observation per routed reading and keep a receipt per request.
+
+    ``tasks`` bounds the requests in flight; ``strict_order`` sends each
+    sensor's readings from a single task (see
+    :func:`obsrelay.sinks.requests.send_requests`).
+    """
     spark = readings.sparkSession
     endpoint = connector.observations_endpoint
     if endpoint is None or registry.isEmpty():
@@ -135,7 +142,7 @@ def deliver_observations(
     looked_up = materialize(lookup_join(rows, current, "sensor_id", "left"))
     routed = looked_up.filter(F.col("datastream_id").isNotNull())
     path = receipts_path or run_path(spark, "receipts", "observations")
-    answers = send_observations(spark, routed, endpoint, transport, path, tasks=tasks)
+    answers = send_observations(spark, routed, endpoint, transport, path, tasks=tasks, strict_order=strict_order)
     unmapped = looked_up.filter(F.col("datastream_id").isNull()).select(
         "batch_id", "pos", "sensor_id", F.lit(False).alias("ok"), F.lit(connector.unmapped_message).alias("message")
     )

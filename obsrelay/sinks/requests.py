@@ -73,13 +73,26 @@ def send_requests(
     transport: Transport,
     order: list[str],
     tasks: int | None = None,
+    strict_order: bool = False,
 ) -> DataFrame:
-    """Answers for every request row, lazily; write them with :func:`keep_receipts`."""
+    """Answers for every request row, lazily; write them with :func:`keep_receipts`.
+
+    By default rows are range-partitioned on ``order``: every task sends a
+    contiguous, sorted range, so a key's requests go in order within each
+    range and a dominant key is split over several tasks that send side by
+    side.  ``strict_order=True`` hash-partitions on the first ordering column
+    instead, so each key's requests all go from one task, strictly in order;
+    a key holding a large share of the rows then makes that task the
+    longest.
+    """
     _ship_package()
     carried = [c for c in requests.columns if c not in ("_url", "_body")]
     spark = requests.sparkSession
     parts = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = requests.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    if strict_order:
+        ordered = requests.repartition(parts, order[0]).sortWithinPartitions(*order)
+    else:
+        ordered = requests.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     schema = T.StructType([f for f in requests.schema.fields if f.name in carried] + ANSWER_FIELDS)
     return ordered.mapInArrow(_sender(transport, carried), schema)
 

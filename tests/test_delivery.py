@@ -106,3 +106,13 @@ def test_retry_failed_uses_next_attempt(spark):
     joined = retried.join(last, ["batch_id", "pos"])
     assert joined.count() == retried.count() > 0
     assert joined.filter(F.col("attempt") != F.col("last") + 1).count() == 0
+
+
+def test_strict_order_gives_the_same_receipts(spark):
+    tables = data_dir("odd")
+    prepare(spark)
+    rows = spark.read.parquet(f"{tables}/readings.parquet")
+    reg = spark.read.parquet(f"{tables}/registry.parquet")
+    ranged = deliver_observations(rows, reg, SERVER, DigestTransport()).receipts
+    strict = deliver_observations(rows, reg, SERVER, DigestTransport(), strict_order=True).receipts
+    assert sorted(ranged.collect()) == sorted(strict.collect())
