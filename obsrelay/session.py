@@ -45,14 +45,17 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write a frame that several later passes read to the shared checkpoint folder.
+    """Write a frame that several later passes read as a table in the shared folder.
 
-    ``checkpoint`` stores it reliably (unlike executor-local storage, it
-    survives a lost executor) and cuts the lineage, so the passes read the
-    written data instead of recomputing its shuffles.
+    The table is computed once, stored where every executor can read it
+    (so it survives a lost executor) and read back, which cuts the lineage:
+    later passes read the written rows instead of recomputing their
+    shuffles.  Unlike an eager ``checkpoint()`` of an unpersisted frame, the
+    input is computed only once.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_path(df.sparkSession, "tables")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
