@@ -28,9 +28,20 @@ def validate_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validation.validate_readings(_envelopes(spark, tables_dir))
 
 
-def gate_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accept or reject each envelope as a whole."""
-    return validation.gate_batches(_envelopes(spark, tables_dir))
+def gate_batches(spark: SparkSession, tables_dir: str, reject_path: str | None = None) -> DataFrame:
+    """Accept or reject each envelope as a whole; rejected envelopes go to a reject table.
+
+    The verdicts are written once (to ``reject_path`` or a fresh folder under
+    the shared checkpoint folder, with the rejects and their bodies in
+    ``rejects``) and returned from the written table.
+    """
+    envelopes = _envelopes(spark, tables_dir)
+    path = reject_path or run_path(spark, "gate")
+    verdicts = validation.validate_envelopes(envelopes)
+    verdicts.write.mode("errorifexists").parquet(f"{path}/verdicts")
+    written = spark.read.parquet(f"{path}/verdicts")
+    validation.rejects_with_bodies(written, envelopes).write.mode("errorifexists").parquet(f"{path}/rejects")
+    return written.select("batch_id", "accepted", "n_readings", "n_invalid")
 
 
 def quarantine_envelopes(spark: SparkSession, tables_dir: str, quarantine_path: str | None = None) -> DataFrame:
