@@ -157,14 +157,15 @@ def resubmitted_envelopes(envelopes: DataFrame) -> DataFrame:
     Bodies are grouped by their SHA-256 digest and length, so the shuffle
     moves 40 bytes per envelope rather than the bodies themselves; one body
     resubmitted many times is a hot group, which the partial aggregation
-    collapses before the shuffle.
+    collapses before the shuffle; the repeated bodies are joined back
+    through the size-checked broadcast, so a hot group adds no skew.
     """
     keyed = envelopes.select("batch_id", F.sha2("body", 256).alias("_digest"), F.length("body").alias("_len"))
     groups = keyed.groupBy("_digest", "_len").agg(
         F.min("batch_id").alias("first_batch_id"), F.count("*").alias("copies")
     ).filter(F.col("copies") > 1)
     return (
-        keyed.join(groups, ["_digest", "_len"], "inner")
+        lookup_join(keyed, groups, ["_digest", "_len"], "inner")
         .filter(F.col("batch_id") > F.col("first_batch_id"))
         .select("batch_id", "first_batch_id", "copies")
     )

@@ -47,7 +47,7 @@ def registry_as_of(registry: DataFrame, version: int = 0) -> DataFrame:
     return merge_registry(registry, as_of_version=version)
 
 
-def lookup_join(big: DataFrame, lookup: DataFrame, on: str, how: str) -> DataFrame:
+def lookup_join(big: DataFrame, lookup: DataFrame, on: str | list[str], how: str) -> DataFrame:
     """Join a per-key lookup onto a large table, broadcasting it only when it is small.
 
     The lookup's row count is checked first (one small job over an already

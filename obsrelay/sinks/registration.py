@@ -26,7 +26,7 @@ from obsrelay.functions.ids import with_server_id
 from obsrelay.functions.status import first_chars, receipt_ok
 from obsrelay.operators.catalogue import CATALOGUE_FIELDS, datastream_body, property_body, sensor_body, thing_body
 from obsrelay.operators.readings import last_reading_per, with_defaults
-from obsrelay.operators.registry import merge_registry
+from obsrelay.operators.registry import lookup_join, merge_registry
 from obsrelay.sinks.requests import keep_receipts, send_requests
 from obsrelay.sinks.transport import Transport
 
@@ -88,15 +88,14 @@ def parent_requests(todo: DataFrame, connector: Connector, attempt: Column | Non
 def linked(todo: DataFrame, parent_ids: DataFrame) -> DataFrame:
     """Sensors to register with the ids their three parents got (null when none)."""
 
-    def ids(kind: str, name: str) -> DataFrame:
-        return parent_ids.filter(F.col("kind") == kind).select(F.col("key").alias(f"_{name}"), F.col("id").alias(name))
+    def ids(kind: str, key: str, name: str) -> DataFrame:
+        return parent_ids.filter(F.col("kind") == kind).select(F.col("key").alias(key), F.col("id").alias(name))
 
-    return (
-        todo.join(ids("thing", "thing_id"), F.col("thing_name") == F.col("_thing_id"), "left")
-        .join(ids("sensor", "sensor_ref_id"), F.col("sensor_id") == F.col("_sensor_ref_id"), "left")
-        .join(ids("observed_property", "property_id"), F.col("observed_property") == F.col("_property_id"), "left")
-        .drop("_thing_id", "_sensor_ref_id", "_property_id")
-    )
+    # Things and properties are few and shared by many sensors: their id maps
+    # go through the size-checked broadcast, so a common asset adds no skew.
+    with_sensor = todo.join(ids("sensor", "sensor_id", "sensor_ref_id"), "sensor_id", "left")
+    with_thing = lookup_join(with_sensor, ids("thing", "thing_name", "thing_id"), "thing_name", "left")
+    return lookup_join(with_thing, ids("observed_property", "observed_property", "property_id"), "observed_property", "left")
 
 
 def parents_ready() -> Column:
@@ -153,11 +152,11 @@ def register_entities(
     candidates(readings, registry, connector, skip_known).write.mode("errorifexists").parquet(f"{out_path}/candidates")
     todo = spark.read.parquet(f"{out_path}/candidates")
 
-    parent_answers = send_requests(parent_requests(todo, connector), transport, ["_kind", "entity_key"])
+    parent_answers = send_requests(parent_requests(todo, connector), transport, ["entity_key", "_kind"], strict_order=True)
     parents = keep_receipts(spark, entity_receipts(parent_answers), f"{out_path}/parents")
     with_links = linked(todo, parents.select("kind", "key", "id"))
     ready = datastream_requests(with_links.filter(parents_ready()), connector)
-    ds_answers = send_requests(ready, transport, ["entity_key"])
+    ds_answers = send_requests(ready, transport, ["entity_key"], strict_order=True)
     datastreams = keep_receipts(spark, entity_receipts(ds_answers), f"{out_path}/datastreams")
     held = with_links.filter(~parents_ready()).select(
         F.lit("datastream").alias("kind"),
@@ -239,7 +238,7 @@ def register_with_retries(
         requests = parent_rows.unionByName(stream_rows)
         if requests.isEmpty():
             break
-        answers = send_requests(requests, transport, ["_kind", "entity_key"])
+        answers = send_requests(requests, transport, ["entity_key", "_kind"], strict_order=True)
         receipts = keep_receipts(spark, entity_receipts(answers, with_attempt=True), f"{out_path}/receipts/round={round_no}")
         outcome = receipts.select(
             "kind",
