@@ -18,8 +18,6 @@ from obsrelay.config import Connector
 from obsrelay.functions.status import answered_ok, first_chars, receipt_ok
 from obsrelay.operators import validation
 from obsrelay.operators.observations import routed_readings
-from obsrelay.operators.readings import distinct_readings
-from obsrelay.operators.registry import lookup_join
 from obsrelay.operators.responses import distinct_responses
 from obsrelay.session import prepare, run_path
 from obsrelay.sinks.delivery import Delivery, deliver_observations as deliver, receipts_of, send_observations
@@ -123,7 +121,7 @@ def _log_rows(answers: DataFrame, attempt, next_id_base: int) -> DataFrame:
         "location",
         F.col("response").alias("body"),
         "error",
-    )
+    ).select(*RESPONSE_LOG_COLUMNS)
 
 
 def resume_delivery(

@@ -20,7 +20,6 @@ least once; replays skip what already has a successful receipt.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsrelay.sinks.transport import Transport
