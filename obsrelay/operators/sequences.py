@@ -5,10 +5,10 @@ previous one of the same sensor.  A window partitioned by sensor alone would
 put a hot sensor, possibly a third of all rows, in one task.  Instead each
 key's rows are cut into consecutive chunks along the ordering column:
 
-1. the input is checkpointed once, since it is read several times; the
-   ordering column's range (one small min/max aggregate) is divided into
-   equal slices, and a row's chunk is its slice – a pure function of the
-   row, so recomputed tasks agree;
+1. the rows are range-partitioned on (key, order) into chunks of similar
+   size, whatever the distribution, and written once with their chunk
+   number, since later passes read them several times and must agree on
+   the chunks;
 2. within a chunk an ordinary window over (key, chunk) gives the previous
    row, running maxima and running counts;
 3. a small summary per (key, chunk) – last row, maximum, count – carries
@@ -22,33 +22,28 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from obsrelay.session import materialize
 
 CHUNK = "_chunk"
-# Chunks per shuffle partition: a key spanning the whole range is cut into
-# this many pieces per task slot.
+# Chunks per shuffle partition: the rows are cut into this many ranges per
+# task slot, so a key holding all rows still spreads over every slot.
 CHUNKS_PER_PARTITION = 4
 
 
-def _order_number(df: DataFrame, column: str) -> Column:
-    kind = df.schema[column].dataType
-    if isinstance(kind, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(column).cast("timestamp"))
-    return F.col(column).cast("long")
-
-
 def _chunks(df: DataFrame, keys: list[str], order: list[str], n: int | None) -> DataFrame:
+    """Cut the rows into consecutive chunks of similar size along (keys, order).
+
+    A range partitioning on the keys and the ordering samples the data, so
+    chunks stay balanced however the rows are distributed: a dominant key,
+    even one reporting in bursts, is split into several consecutive chunks.
+    The chunk of a row is its range partition; chunks and rows are written
+    once as a table, so every later pass reads the same assignment.
+    """
     spark = df.sparkSession
-    df = materialize(df)
     parts = n or CHUNKS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    number = _order_number(df, order[0])
-    low, high = df.agg(F.min(number), F.max(number)).first()
-    if low is None:
-        return df.withColumn(CHUNK, F.lit(0))
-    width = max(1, (high - low) // parts + 1)
-    return df.withColumn(CHUNK, F.floor((number - F.lit(low)) / F.lit(width)).cast("int"))
+    ranged = df.repartitionByRange(parts, *keys, *order).withColumn(CHUNK, F.spark_partition_id())
+    return materialize(ranged)
 
 
 def previous_values(

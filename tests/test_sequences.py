@@ -37,3 +37,14 @@ def test_running_max_and_count_across_chunks(spark):
     want_n = sorted(df.select("key", "seq", F.sum(F.col("flag").cast("long")).over(upto).alias("n")).collect())
     got_n = sorted(running_count(df, ["key"], ["seq"], F.col("flag"), "n", n=7).select("key", "seq", "n").collect())
     assert got_n == want_n
+
+
+def test_a_dominant_key_is_cut_into_balanced_chunks(spark):
+    from obsrelay.operators.sequences import CHUNK, _chunks
+
+    df = frame(spark)
+    chunked = _chunks(df, ["key"], ["seq"], 8)
+    hot = chunked.filter(F.col("key") == "hot").groupBy(CHUNK).count().collect()
+    per_chunk = chunked.groupBy(CHUNK).count().collect()
+    assert len(hot) >= 4
+    assert max(r["count"] for r in per_chunk) <= 2 * df.count() / 8
