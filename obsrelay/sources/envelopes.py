@@ -59,10 +59,13 @@ def spread(df: DataFrame) -> DataFrame:
 
 def parse_envelopes(envelopes: DataFrame) -> DataFrame:
     """Envelopes with ``elements`` (array<variant>), ``shape`` and ``n_readings`` added."""
-    parsed = spread(envelopes).withColumn("elements", elements_of(F.col("body")))
-    return parsed.withColumn("shape", shape_of(F.col("elements"))).withColumn(
-        "n_readings", F.size("elements").cast("int")
-    ).withColumn("n_readings", F.when(F.col("elements").isNotNull(), F.col("n_readings")))
+    parsed = spread(envelopes).select("*", elements_of(F.col("body")).alias("elements"))
+    elements = F.col("elements")
+    return parsed.select(
+        "*",
+        shape_of(elements).alias("shape"),
+        F.when(elements.isNotNull(), F.size(elements).cast("int")).alias("n_readings"),
+    )
 
 
 def read_envelopes(envelopes: DataFrame) -> DataFrame:
