@@ -93,3 +93,22 @@ def test_gap_alerts_cover_batch_gaps_when_in_order(spark):
     tables = split_tables(spark, "sf0.001", "readings", parts=1)
     alerts = streams.stream_gap_alerts(spark, tables, files_per_trigger=1).drop("alert_epoch")
     assert rows(alerts) == rows(reading_jobs.reading_gaps(spark, tables))
+
+
+def test_preview_restart_neither_loses_nor_repeats(spark, env_tables):
+    base = run_path(spark, "test-preview-restart")
+    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    first = streams.stream_preview(spark, env_tables, out=out, checkpoint=checkpoint, files_per_trigger=1)
+    again = streams.stream_preview(spark, env_tables, out=out, checkpoint=checkpoint, files_per_trigger=1)
+    assert again.count() == again.select("batch_id").distinct().count() == first.count()
+
+
+def test_deliver_restart_sends_nothing_again(spark):
+    tables = split_tables(spark, "odd", "readings")
+    base = run_path(spark, "test-deliver-restart")
+    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    first = streams.stream_deliver_readings(spark, tables, out=out, checkpoint=checkpoint, files_per_trigger=1)
+    receipts = spark.read.parquet(f"{out}/receipts").count()
+    again = streams.stream_deliver_readings(spark, tables, out=out, checkpoint=checkpoint, files_per_trigger=1)
+    assert rows(again) == rows(first)
+    assert spark.read.parquet(f"{out}/receipts").count() == receipts
