@@ -112,3 +112,23 @@ def test_deliver_restart_sends_nothing_again(spark):
     again = streams.stream_deliver_readings(spark, tables, out=out, checkpoint=checkpoint, files_per_trigger=1)
     assert rows(again) == rows(first)
     assert spark.read.parquet(f"{out}/receipts").count() == receipts
+
+
+def test_forward_resumes_as_new_files_land(spark):
+    import glob
+    import os
+
+    full = split_tables(spark, "odd", "envelopes")
+    parts = sorted(glob.glob(f"{full}/envelopes.parquet/part-*.parquet"))
+    landing = tempfile.mkdtemp(prefix="obsrelay-landing-")
+    for name in ("readings", "registry", "registry_docs", "responses", "sensor_rules"):
+        shutil.copyfile(f"{full}/{name}.parquet", f"{landing}/{name}.parquet")
+    os.makedirs(f"{landing}/envelopes.parquet")
+    base = run_path(spark, "test-forward-landing")
+    out, checkpoint = f"{base}/out", f"{base}/checkpoint"
+    shutil.copyfile(parts[0], f"{landing}/envelopes.parquet/{os.path.basename(parts[0])}")
+    streams.stream_forward(spark, landing, out=out, checkpoint=checkpoint)
+    for part in parts[1:]:
+        shutil.copyfile(part, f"{landing}/envelopes.parquet/{os.path.basename(part)}")
+    resumed = streams.stream_forward(spark, landing, out=out, checkpoint=checkpoint)
+    assert rows(resumed) == rows(delivery.ingest_and_forward(spark, full))
