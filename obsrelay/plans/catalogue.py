@@ -63,10 +63,10 @@ def registration_documents(spark: SparkSession, tables_dir: str, connector: Conn
     return catalogue.registration_documents(rows, connector)
 
 
-def _register(spark, tables_dir, connector, transport, registry_log_path) -> registration.Registration:
+def _register(spark, tables_dir, connector, transport, registry_log_path, skip_known=True) -> registration.Registration:
     rows, registry = _load(spark, tables_dir, "readings", "registry")
     done = registration.register_entities(
-        rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration")
+        rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration"), skip_known
     )
     if registry_log_path and done.new_registry_rows is not None:
         append_rows(done.new_registry_rows, registry_log_path)
@@ -79,13 +79,15 @@ def register_entities(
     connector: Connector = REHEARSAL,
     transport: Transport | None = None,
     registry_log_path: str | None = None,
+    skip_known: bool = True,
 ) -> DataFrame:
     """Register unregistered sensors' entities; one receipt per entity considered.
 
     The new datastream ids are written as the next registry version; with
     ``registry_log_path`` they are also appended to that registry log.
+    ``skip_known=False`` registers every sensor again, known ones included.
     """
-    return _register(spark, tables_dir, connector, transport, registry_log_path).entities
+    return _register(spark, tables_dir, connector, transport, registry_log_path, skip_known).entities
 
 
 def register_catalogue(

@@ -256,12 +256,22 @@ def forward_envelopes(
 
 
 def ingest_and_forward(
-    spark: SparkSession, tables_dir: str, connector: Connector = REHEARSAL, transport: Transport | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    connector: Connector = REHEARSAL,
+    transport: Transport | None = None,
+    on_invalid: str = "envelope",
 ) -> DataFrame:
-    """Validate raw envelopes and deliver every accepted reading; one outcome per reading."""
+    """Validate raw envelopes and deliver every accepted reading; one outcome per reading.
+
+    ``on_invalid='row'`` delivers the valid readings of an envelope that also
+    holds invalid ones instead of rejecting it whole.
+    """
     envelopes, registry = _load(spark, tables_dir, "envelopes", "registry")
     out = run_path(spark, "forward")
-    delivery = forward_envelopes(envelopes, registry, connector, transport or transport_for(connector), out)
+    delivery = forward_envelopes(
+        envelopes, registry, connector, transport or transport_for(connector), out, on_invalid
+    )
     if delivery.receipts is None:
         return delivery.previews
     return delivery.report()

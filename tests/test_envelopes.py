@@ -125,3 +125,13 @@ def test_gate_and_quarantine_match_rules(spark, folder):
             row = quarantine[batch_id]
             assert row.reason == ("malformed" if shape == "malformed" else "invalid_readings")
             assert row.invalid_positions == invalid
+
+
+def test_forward_can_drop_only_invalid_readings(spark):
+    from obsrelay.plans import delivery
+
+    tables = data_dir("odd")
+    whole = delivery.ingest_and_forward(spark, tables).count()
+    rows_only = delivery.ingest_and_forward(spark, tables, on_invalid="row").count()
+    valid = validation.validate_readings(prepare(spark).read.parquet(f"{tables}/envelopes.parquet"))
+    assert rows_only == valid.filter("size(error_fields) = 0").count() >= whole
