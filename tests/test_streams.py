@@ -54,8 +54,16 @@ def test_running_validation_counts_equal_batch(spark, env_tables):
 
 
 def test_latency_windows_equal_batch_per_hour(spark, env_tables):
+    from obsrelay.operators import validation
+
     got = streams.stream_ingest_latency_windows(spark, env_tables, files_per_trigger=1)
     prepare(spark)
+    valid = validation.valid_elements(spark.read.parquet(f"{env_tables}/envelopes.parquet"), "source", "received_at")
+    latency = (F.unix_micros("received_at") - F.unix_micros("timestamp")) / F.lit(1e6)
+    want = valid.groupBy("source", F.date_trunc("hour", "received_at").alias("window_start")).agg(
+        F.count("*").alias("n_readings"), F.avg(latency).alias("mean_latency"), F.max(latency).alias("max_latency")
+    )
+    assert rows(got.select(*want.columns)) == rows(want)
     assert got.agg(F.sum("n_readings")).first()[0] == ingest.ingest_latency(spark, env_tables).agg(F.sum("n_readings")).first()[0]
 
 
