@@ -140,3 +140,23 @@ def test_forward_resumes_as_new_files_land(spark):
         shutil.copyfile(part, f"{landing}/envelopes.parquet/{os.path.basename(part)}")
     resumed = streams.stream_forward(spark, landing, out=out, checkpoint=checkpoint)
     assert rows(resumed) == rows(delivery.ingest_and_forward(spark, full))
+
+
+def test_last_seen_equals_batch_aggregate(spark, env_tables):
+    from obsrelay.operators import validation
+
+    got = streams.stream_sensor_last_seen(spark, env_tables, files_per_trigger=1)
+    prepare(spark)
+    accepted = validation.accepted_readings(spark.read.parquet(f"{env_tables}/envelopes.parquet"), keep=("received_at",))
+    want = accepted.groupBy("sensor_id").agg(
+        F.max(F.struct("timestamp", "batch_id", "pos", "value")).alias("_l"),
+        F.max("received_at").alias("last_received_at"),
+        F.count("*").alias("n_readings"),
+    ).select(
+        "sensor_id", F.col("_l.timestamp").alias("last_time"), F.col("_l.value").alias("last_value"),
+        "last_received_at", "n_readings",
+    )
+    assert rows(got.select(*want.columns)) == rows(want)
+    keys = ["sensor_id", "observed_property", "timestamp"]
+    deduped = streams.stream_dedupe_submissions(spark, env_tables, files_per_trigger=1)
+    assert rows(deduped.select(*keys)) == rows(accepted.select(*keys).distinct())
