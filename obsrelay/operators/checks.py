@@ -1,9 +1,9 @@
 """Plausibility checks against the sensor rules table.
 
 ``sensor_rules`` holds the accepted units, value ranges and longest normal
-silence per observed property.  It is a small reference table of fixed size
-(a handful of rows per property, independent of the feed volume), so it is
-broadcast.  Matching is exact: case and blanks count, units are never
+silence per observed property.  It is a small table of fixed size (a handful
+of rows per property, independent of the feed volume); it joins through the
+size-checked broadcast of :func:`obsrelay.operators.registry.lookup_join`.  Matching is exact: case and blanks count, units are never
 converted.
 """
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsrelay.operators.readings import distinct_readings
+from obsrelay.operators.registry import lookup_join
 
 
 def _rules(rules: DataFrame) -> DataFrame:
@@ -28,9 +29,7 @@ def check_units(readings: DataFrame, rules: DataFrame) -> DataFrame:
     pairs = _rules(rules).select("observed_property", "unit", F.lit(True).alias("_pair"))
     properties = rules.select("observed_property").distinct().withColumn("_known", F.lit(True))
     rows = distinct_readings(readings.select("batch_id", "pos", "sensor_id", "observed_property", "unit"))
-    joined = rows.join(F.broadcast(pairs), ["observed_property", "unit"], "left").join(
-        F.broadcast(properties), "observed_property", "left"
-    )
+    joined = lookup_join(lookup_join(rows, pairs, ["observed_property", "unit"], "left"), properties, "observed_property", "left")
     unit_ok = F.when(F.col("_pair"), F.lit(True)).when(F.col("_known"), F.lit(False))
     return joined.select("batch_id", "pos", "sensor_id", "observed_property", "unit", unit_ok.alias("unit_ok"))
 
@@ -39,7 +38,7 @@ def check_ranges(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Whether each reading's value lies in the plausible range of its (property, unit)."""
     bounds = _rules(rules).select("observed_property", "unit", "min_value", "max_value")
     rows = distinct_readings(readings.select("batch_id", "pos", "sensor_id", "observed_property", "unit", "value"))
-    joined = rows.join(F.broadcast(bounds), ["observed_property", "unit"], "inner")
+    joined = lookup_join(rows, bounds, ["observed_property", "unit"], "inner")
     in_range = (F.col("min_value") <= F.col("value")) & (
         F.col("max_value").isNull() | (F.col("value") <= F.col("max_value"))
     )

@@ -118,7 +118,7 @@ def unit_profile(readings: DataFrame, rules: DataFrame) -> DataFrame:
         F.count("*").alias("n_readings"), F.count_distinct("sensor_id").alias("n_sensors")
     )
     covered = rules.select("observed_property", "unit").distinct().withColumn("has_rule", F.lit(True))
-    return counts.join(F.broadcast(covered), ["observed_property", "unit"], "left").select(
+    return lookup_join(counts, covered, ["observed_property", "unit"], "left").select(
         "observed_property", "unit", "n_readings", "n_sensors", F.coalesce("has_rule", F.lit(False)).alias("has_rule")
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from obsrelay.operators.checks import gap_thresholds
 from obsrelay.operators.readings import distinct_readings
+from obsrelay.operators.registry import lookup_join
 from obsrelay.operators.sequences import previous_values, running_count, running_max_before
 
 
@@ -22,7 +23,7 @@ def reading_gaps(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Silences longer than the allowed reporting interval in each (sensor, property) series."""
     instants = readings.select("sensor_id", "observed_property", "timestamp").distinct()
     thresholds = gap_thresholds(rules)
-    series = instants.join(F.broadcast(thresholds), "observed_property", "inner")
+    series = lookup_join(instants, thresholds, "observed_property", "inner")
     ordered = previous_values(series, ["sensor_id", "observed_property"], ["timestamp"], ["timestamp"])
     gaps = ordered.select(
         "sensor_id",

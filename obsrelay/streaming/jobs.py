@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.operators import profiles, validation
 from obsrelay.operators.readings import with_defaults
-from obsrelay.operators.registry import merge_registry, unmapped_readings
+from obsrelay.operators.registry import lookup_join, merge_registry, unmapped_readings
 from obsrelay.operators.responses import success_counts
 from obsrelay.operators.sequences import previous_values
 from obsrelay.operators.checks import gap_thresholds
@@ -301,7 +301,7 @@ def gap_alert_stream(readings: DataFrame, rules: DataFrame, out: str, checkpoint
                 "sensor_id", "observed_property", "timestamp"
             )
             instants = instants.unionByName(last)
-        series = instants.join(F.broadcast(thresholds), "observed_property", "inner")
+        series = lookup_join(instants, thresholds, "observed_property", "inner")
         ordered = previous_values(series, ["sensor_id", "observed_property"], ["timestamp"], ["timestamp"])
         seconds = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(1e6)
         alerts = ordered.filter(seconds > F.col("threshold_seconds")).select(
