@@ -63,6 +63,3 @@ class Connector:
 
     def with_server(self, base_url: str | None) -> "Connector":
         return replace(self, base_url=base_url)
-
-
-DEFAULT = Connector()

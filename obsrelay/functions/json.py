@@ -60,14 +60,6 @@ def is_number(value: Column) -> Column:
     return json_type(value).rlike(_NUMBER_TYPE)
 
 
-def is_integer(value: Column) -> Column:
-    return json_type(value).rlike(_INTEGER_TYPE)
-
-
-def is_boolean(value: Column) -> Column:
-    return json_type(value) == F.lit("BOOLEAN")
-
-
 def is_object(value: Column) -> Column:
     return json_type(value).startswith("OBJECT")
 

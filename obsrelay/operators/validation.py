@@ -50,17 +50,6 @@ READING_FIELDS = (
     "quality",
     "thing_name",
 )
-READING_TYPES = {
-    "sensor_id": "string",
-    "sensor_name": "string",
-    "observed_property": "string",
-    "unit": "string",
-    "value": "double",
-    "timestamp": "timestamp",
-    "tz": "string",
-    "quality": "string",
-    "thing_name": "string",
-}
 _NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
 # Decimal number written as text, e.g. "1.5", " -2e3 ".
 _DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"

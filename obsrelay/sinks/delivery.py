@@ -27,7 +27,6 @@ from obsrelay.sinks.requests import keep_receipts, send_requests
 from obsrelay.sinks.transport import Transport
 
 RECEIPT_COLUMNS = ("batch_id", "pos", "sensor_id", "datastream_id", "status_code", "ok", "body")
-REPORT_COLUMNS = RECEIPT_COLUMNS + ("message",)
 
 
 @dataclass

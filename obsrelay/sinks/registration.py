@@ -30,11 +30,6 @@ from obsrelay.operators.registry import lookup_join, merge_registry
 from obsrelay.sinks.requests import keep_receipts, send_requests
 from obsrelay.sinks.transport import Transport
 
-ENTITY_RECEIPT_SCHEMA = (
-    "kind string, key string, requested boolean, status_code int, ok boolean, id string, body string"
-)
-
-
 @dataclass
 class Registration:
     mode: str
