@@ -13,14 +13,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsrelay.llm.rows import row_key
 from obsrelay.llm.words import hash_runs, hash_spans, text_slices, word_positions
+from obsrelay.session import materialize
 
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 _LONG_SENTENCE = 32
+_FILTER_SHIFT = np.uint64(43)
 
 
 def sentence_starts(
@@ -63,10 +66,11 @@ def spans(first: np.ndarray, row_ends: np.ndarray, n_words: int, min_words: int)
     return pairs[new, 0], pairs[new, 1]
 
 
-def sentence_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
+def sentence_spans(docs: DataFrame, min_words: int = 20, wanted: Broadcast | None = None) -> DataFrame:
     """(h, doc_id, row_key, start, stop, again) of every span; start and stop are byte positions in the text.
 
-    again: the same span stands earlier in the same row.
+    again: the same span stands earlier in the same row.  wanted: a bit table
+    as made by ``hash_filter``; spans that it rules out are left out.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,6 +90,9 @@ def sentence_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
             order = np.lexsort((a, h, rows))
             again = np.zeros(len(a), bool)
             again[order[1:]] = (h[order[1:]] == h[order[:-1]]) & (rows[order[1:]] == rows[order[:-1]])
+            if wanted is not None:
+                picked = (wanted.value[h >> _FILTER_SHIFT] >> (h & np.uint64(63))) & np.uint64(1) > 0
+                a, h, rows, stop, again = a[picked], h[picked], rows[picked], stop[picked], again[picked]
             taken = pa.array(rows)
             yield pa.record_batch({
                 "h": h.view(np.int64),
@@ -101,6 +108,20 @@ def sentence_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     )
 
 
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A table of 2**27 bits with one set for every h: 16 MB, however many there are.
+
+    What it rules out is surely not among the hashes; the fuller it is, the
+    less it rules out.
+    """
+    words = hashes.groupBy(F.shiftrightunsigned("h", int(_FILTER_SHIFT)).cast("int").alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")
+    ).toArrow()
+    table = np.zeros(1 << (64 - int(_FILTER_SHIFT)), np.uint64)
+    table[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return table
+
+
 def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """(doc_id, row_key, first_doc_id, start, stop): what has to go, overlapping spans merged.
 
@@ -109,9 +130,12 @@ def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     Rows that share a doc_id count as one document: what only they share
     stays.  start and stop are UTF-8 byte positions.
     """
-    found = sentence_spans(docs, min_words).withColumn("owner", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
-    shared = found.groupBy("h").agg(F.min("owner").alias("first_doc_id"), F.count("*").alias("n")).where("n > 1")
-    cuts = found.join(shared.drop("n"), "h").where("again or owner > first_doc_id")
+    owner = F.coalesce("doc_id", F.lit((1 << 63) - 1))
+    counted = sentence_spans(docs, min_words).groupBy("h").agg(F.min(owner).alias("first_doc_id"), F.count("*").alias("n"))
+    shared = materialize(counted.where("n > 1").drop("n"))
+    # Most spans occur once; the filter spares them the shuffle of the join.
+    wanted = docs.sparkSession.sparkContext.broadcast(hash_filter(shared))
+    cuts = sentence_spans(docs, min_words, wanted).join(shared, "h").where(F.col("again") | (owner > F.col("first_doc_id")))
     parts = F.array_sort(F.collect_list(F.struct("start", "stop", "first_doc_id")))
     merged = F.aggregate(
         "parts",
