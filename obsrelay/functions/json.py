@@ -5,9 +5,7 @@ explicit ``null`` and a value of the wrong JSON type stay distinguishable.
 Two details follow Python's json module, which is what the senders use:
 
 * bare ``NaN``, ``Infinity`` and ``-Infinity`` tokens are numbers, so a body
-  holding one is well formed.  Spark's parser rejects them; a body that fails
-  to parse and holds such a token is parsed again with each token replaced by
-  a small marker object, which every typed field then rejects as mistyped;
+  holding one is well formed;
 * a repeated member keeps its last value (``spark.sql.variant.allowDuplicateKeys``,
   set by :func:`obsrelay.session.prepare`).
 """
@@ -17,9 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A non-finite number token standing as a JSON value, outside any string.
-_NON_FINITE_TOKEN = r"([:\[,]\s*)(-?Infinity|NaN)(?=\s*[,\]}])"
-_NON_FINITE_MARKER = '$1{"non_finite":"$2"}'
+# Closes the array that a text is parsed in; no sender's text holds it.
+_END = "\\u0000end of text\\u0000"
 
 _INTEGER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\(\d+,0\))$"
 _NUMBER_TYPE = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -30,13 +27,20 @@ def strip_blanks(text: Column) -> Column:
 
 
 def parse_json_text(text: Column) -> Column:
-    """Parse JSON text into a VARIANT; null when the text is not JSON."""
-    body = strip_blanks(text)
-    repaired = F.try_parse_json(F.regexp_replace(body, _NON_FINITE_TOKEN, _NON_FINITE_MARKER))
-    return F.coalesce(
-        F.try_parse_json(body),
-        F.when(body.rlike("NaN|Infinity"), repaired),
+    """Parse JSON text into a VARIANT; null when the text as a whole is not one JSON value.
+
+    Spark's parser stops after the first value.  The text is therefore parsed
+    as the first of two array elements, so that a second document or stray
+    text behind it shows.
+    """
+    framed = F.from_json(
+        F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>", {"allowNonNumericNumbers": "true"}
+    )
+    closed = F.lit(_END.replace("\\u0000", "\0"))
+    whole = F.filter(
+        F.array(framed), lambda x: (F.size(x) == 2) & (F.try_variant_get(F.get(x, F.lit(1)), "$", "string") == closed)
     )
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def member(doc: Column, name: str) -> Column:

@@ -30,17 +30,30 @@ def parse_iso_text(text: Column) -> tuple[Column, Column]:
     """(instant, tz) of ISO 8601 date-time text; both null when it is not valid.
 
     Accepts ``T`` or a space between date and time, optional seconds and
-    fraction, and an offset of ``Z`` or ``+hh:mm``/``-hh:mm``; a time without
-    offset is read as UTC.  Only fixed-position checks and one parse with a
-    fixed pattern run per row.
+    fraction (cut to microseconds), and an offset of ``Z``, ``+hh:mm``,
+    ``+hhmm`` or ``+hh``, or the same with ``-``; a time without offset is read
+    as UTC.  Only fixed-position checks and one parse with a fixed pattern run
+    per row.
     """
     n = F.length(text)
     last = F.substring(text, -1, 1)
     has_z = last.isin("Z", "z")
     tail = F.substring(text, -6, 6)
     has_offset = F.substring(tail, 1, 1).isin("+", "-") & (F.substring(tail, 4, 1) == ":")
-    body = F.when(has_z, text.substr(F.lit(1), n - 1)).when(has_offset, text.substr(F.lit(1), n - 6)).otherwise(text)
-    offset = F.when(has_z, F.lit("+00:00")).when(has_offset, tail)
+    # Behind a clock time only: the end of a bare date looks the same.
+    has_basic = (n > 15) & F.substring(text, -5, 1).isin("+", "-") & F.substring(text, -4, 4).rlike(r"^\d{4}$")
+    has_hours = (n > 15) & F.substring(text, -3, 1).isin("+", "-") & F.substring(text, -2, 2).rlike(r"^\d{2}$")
+    cut = F.when(has_z, 1).when(has_offset, 6).when(has_basic, 5).when(has_hours, 3).otherwise(0)
+    body = text.substr(F.lit(1), n - cut)
+    # 'yyyy-MM-ddTHH:mm:ss.SSSSSS' has 26 characters; finer digits are dropped.
+    finer = (F.length(body) > 26) & F.substring(body, 20, 1).isin(".") & body.substr(F.lit(27), F.lit(64)).rlike(r"^\d+$")
+    body = F.when(finer, F.substring(body, 1, 26)).otherwise(body)
+    offset = (
+        F.when(has_z, F.lit("+00:00"))
+        .when(has_offset, tail)
+        .when(has_basic, F.concat(F.substring(text, -5, 3), F.lit(":"), F.substring(text, -2, 2)))
+        .when(has_hours, F.concat(F.substring(text, -3, 3), F.lit(":00")))
+    )
     separator_ok = F.substring(body, 11, 1).isin("T", " ")
     clock = F.concat(
         F.substring(body, 1, 10), F.lit(" "), body.substr(F.lit(12), F.lit(64)), F.coalesce(offset, F.lit("+00:00"))

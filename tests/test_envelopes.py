@@ -12,14 +12,14 @@ from tests.conftest import data_dir
 
 
 def envelopes(spark, bodies):
-    rows = [(i, "bridge", dt.datetime(2026, 4, 17, 10, 0), body) for i, body in enumerate(bodies)]
+    rows = [(i, "bridge", dt.datetime(2026, 3, 5, 6, 20), body) for i, body in enumerate(bodies)]
     return prepare(spark).createDataFrame(rows, "batch_id bigint, source string, received_at timestamp, body string")
 
 
 # A made-up pump reading for the tests.
 READING = (
-    '{"sensor_id": "pump-rpm-01", "sensor_name": "Pump RPM Sensor", "observed_property": "pump_speed", '
-    '"unit": "rpm", "value": 1450, "timestamp": "2026-04-17T10:00:00Z"%s}'
+    '{"sensor_id": "blower-7-amps", "sensor_name": "Blower 7, motor current", "observed_property": "motor_current", '
+    '"unit": "A", "value": 63.5, "timestamp": "2026-03-05T06:20:00Z"%s}'
 )
 
 
@@ -32,29 +32,35 @@ def test_shapes(spark):
         '{"readings": []}', "{}", '{"readings": {}}', "not json", '{"readings": [1', "[1]",
         '  {"readings": [{}]}  ', '{"readings": [{"value": NaN}], "extra": 1}', '{"readings": null}',
     ]
+    bodies += [one() + "\n" + one(), '{"readings": []} xyz', '{"readings": []}]', one(', "quality": "low, NaN, high", "x": NaN')]
     got = {r.batch_id: (r.shape, r.n_readings) for r in read_envelopes(envelopes(spark, bodies)).collect()}
     assert got == {
         0: ("empty", 0), 1: ("malformed", None), 2: ("malformed", None), 3: ("malformed", None),
         4: ("malformed", None), 5: ("malformed", None), 6: ("readings", 1), 7: ("readings", 1), 8: ("malformed", None),
+        9: ("malformed", None), 10: ("malformed", None), 11: ("malformed", None), 12: ("readings", 1),
     }
 
 
 @pytest.mark.parametrize(
     "extra,field,expected",
     [
-        ("", "value", 1450.0),
+        ("", "value", 63.5),
         (', "value": "1.5"', "value", 1.5),
         (', "value": "n/a"', "value", None),
         (', "value": "NaN"', "value", None),
         (', "value": true', "value", 1.0),
         (', "quality": null', "quality", None),
-        (', "unknown": [1, 2]', "sensor_id", "pump-rpm-01"),
+        (', "unknown": [1, 2]', "sensor_id", "blower-7-amps"),
         (', "sensor_id": 5', "sensor_id", None),
-        (', "timestamp": "2026-04-17 12:00:00+02:00"', "timestamp", dt.datetime(2026, 4, 17, 10, 0)),
-        (', "timestamp": 1776420000', "timestamp", dt.datetime(2026, 4, 17, 10, 0)),
-        (', "timestamp": 1776420000000', "timestamp", dt.datetime(2026, 4, 17, 10, 0)),
+        (', "timestamp": "2026-03-05 08:20:00+02:00"', "timestamp", dt.datetime(2026, 3, 5, 6, 20)),
+        (', "timestamp": 1772691600', "timestamp", dt.datetime(2026, 3, 5, 6, 20)),
+        (', "timestamp": 1772691600000', "timestamp", dt.datetime(2026, 3, 5, 6, 20)),
         (', "timestamp": "yesterday"', "timestamp", None),
-        (', "timestamp": "2026-04-17T10:00:00.120Z"', "timestamp", dt.datetime(2026, 4, 17, 10, 0, 0, 120000)),
+        (', "timestamp": "2026-03-05T08:20:00+0200"', "timestamp", dt.datetime(2026, 3, 5, 6, 20)),
+        (', "timestamp": "2026-03-05T01:20:00-05"', "timestamp", dt.datetime(2026, 3, 5, 6, 20)),
+        (', "timestamp": "2026-03-05T06:20:00.123456789Z"', "timestamp", dt.datetime(2026, 3, 5, 6, 20, 0, 123456)),
+        (', "timestamp": "2026-03-05"', "timestamp", None),
+        (', "timestamp": "2026-03-05T06:20:00.120Z"', "timestamp", dt.datetime(2026, 3, 5, 6, 20, 0, 120000)),
     ],
 )
 def test_field_rules(spark, extra, field, expected):
@@ -73,9 +79,9 @@ def test_repeated_member_keeps_last_value(spark):
 
 
 def test_bare_non_finite_number_fails_only_its_field(spark):
-    body = '{"readings": [' + (READING % "").replace('"value": 1450', '"value": NaN') + "]}"
+    body = '{"readings": [' + (READING % "").replace('"value": 63.5', '"value": NaN') + "]}"
     (row,) = validation.validate_readings(envelopes(spark, [body])).collect()
-    assert row.error_fields == ["value"] and row.sensor_id == "pump-rpm-01"
+    assert row.error_fields == ["value"] and row.sensor_id == "blower-7-amps"
 
 
 def test_defaults_apply_to_missing_not_to_present(spark):
