@@ -43,6 +43,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def finished_folder(spark: SparkSession, base: str) -> str | None:
+    """A folder directly under ``base`` whose write was completed, if there is one."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return None
+    for status in fs.listStatus(hadoop_path):
+        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            return status.getPath().toString()
+    return None
+
+
 def epochs_written(spark: SparkSession, base: str) -> list[int]:
     """Epochs with a completed output folder under ``base``."""
     jvm = spark.sparkContext._jvm

@@ -9,11 +9,14 @@ tables they write (running folds and receipts), never in driver memory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
 from obsrelay.operators import profiles, validation
+from obsrelay.operators.observations import observation_previews
 from obsrelay.operators.readings import with_defaults
 from obsrelay.operators.registry import lookup_join, merge_registry, unmapped_readings
 from obsrelay.operators.responses import success_counts
@@ -23,6 +26,8 @@ from obsrelay.sinks.delivery import Delivery, deliver_observations, receipts_of
 from obsrelay.sinks.transport import Transport
 from obsrelay.streaming.common import (
     epoch_path,
+    epochs_written,
+    finished_folder,
     latest_per_key,
     latest_snapshot,
     path_exists,
@@ -63,22 +68,57 @@ def _deliver_epoch(
     out: str,
     epoch_id: int,
 ) -> None:
-    """Deliver one micro-batch of typed readings, skipping what earlier epochs receipted."""
-    done = read_epochs(spark, f"{out}/report", _report_schema(), before=epoch_id)
-    if done is not None:
-        rows = rows.join(done.select("batch_id", "pos"), ["batch_id", "pos"], "left_anti")
-    receipts_path = epoch_path(f"{out}/receipts", epoch_id)
-    if path_exists(spark, receipts_path + "/_SUCCESS"):
-        answers = spark.read.parquet(receipts_path)
+    """Deliver one micro-batch of typed readings, or hold it while there is no server or registry.
+
+    Held readings are written with their previews and delivered, under their
+    own epoch, as soon as both are there.
+    """
+    if connector.observations_endpoint is None or registry.isEmpty():
+        write_epoch(rows, f"{out}/held", epoch_id)
+        write_epoch(observation_previews(rows, connector), f"{out}/previews", epoch_id)
+        return
+    _deliver_held(spark, registry, connector, transport, out, before=epoch_id)
+    _send_epoch(spark, rows, registry, connector, transport, out, epoch_id)
+
+
+def _deliver_held(
+    spark: SparkSession, registry: DataFrame, connector: Connector, transport: Transport, out: str, before: int | None = None
+) -> None:
+    """Deliver the epochs that were held and have no report yet."""
+    held = [e for e in epochs_written(spark, f"{out}/held") if before is None or e < before]
+    if not held or connector.observations_endpoint is None or registry.isEmpty():
+        return
+    for epoch in held:
+        if not path_exists(spark, epoch_path(f"{out}/report", epoch) + "/_SUCCESS"):
+            rows = spark.read.parquet(epoch_path(f"{out}/held", epoch))
+            _send_epoch(spark, rows, registry, connector, transport, out, epoch)
+
+
+def _send_epoch(
+    spark: SparkSession,
+    rows: DataFrame,
+    registry: DataFrame,
+    connector: Connector,
+    transport: Transport,
+    out: str,
+    epoch_id: int,
+) -> None:
+    """Send an epoch's readings and report on them; a replay reuses receipts that were written in full.
+
+    Every try writes to a folder of its own, so one that broke off while
+    sending does not stand in the way of the next.
+    """
+    tries = epoch_path(f"{out}/receipts", epoch_id)
+    finished = finished_folder(spark, tries)
+    if finished:
+        answers = spark.read.parquet(finished)
         report = Delivery(
             "live", connector.observations_endpoint, receipts_of(answers),
             _unmapped(rows, registry, connector), None,
         ).report()
     else:
-        delivery = deliver_observations(rows, registry, connector, transport, receipts_path=receipts_path)
-        if delivery.receipts is None:
-            return
-        report = delivery.report()
+        path = f"{tries}/try={uuid.uuid4().hex[:12]}"
+        report = deliver_observations(rows, registry, connector, transport, receipts_path=path).report()
     write_epoch(report, f"{out}/report", epoch_id)
 
 
@@ -106,6 +146,7 @@ def forward_stream(
         rows = landed_readings(df, connector, epoch_path(f"{out}/landing", epoch_id))
         _deliver_epoch(spark, rows, registry_reader(), connector, transport, out, epoch_id)
 
+    _deliver_held(envelopes.sparkSession, registry_reader(), connector, transport, out)
     run_until_caught_up(envelopes, checkpoint, batch)
 
 
@@ -117,13 +158,14 @@ def deliver_stream(
     out: str,
     checkpoint: str,
 ) -> None:
-    """Deliver typed readings as they land, once per (batch_id, pos) across epochs."""
+    """Deliver typed readings as they land, once per (batch_id, pos): the state store keeps the keys seen."""
+    spark = readings.sparkSession
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        rows = with_defaults(df.dropDuplicates(["batch_id", "pos"]), connector)
-        _deliver_epoch(df.sparkSession, rows, registry, connector, transport, out, epoch_id)
+        _deliver_epoch(df.sparkSession, with_defaults(df, connector), registry, connector, transport, out, epoch_id)
 
-    run_until_caught_up(readings, checkpoint, batch)
+    _deliver_held(spark, registry, connector, transport, out)
+    run_until_caught_up(readings.dropDuplicates(["batch_id", "pos"]), checkpoint, batch)
 
 
 def read_report(spark: SparkSession, out: str) -> DataFrame:
