@@ -15,11 +15,7 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.functions.json import strip_blanks
 from obsrelay.operators.readings import distinct_readings
-
-# Lookups at or below this many rows are broadcast to the readings side.  A
-# registry row is a sensor id and a datastream id, well under 100 bytes, so
-# the bound keeps a broadcast to a few tens of megabytes per executor.
-BROADCAST_MAX_ROWS = 500_000
+from obsrelay.session import materialize
 
 
 def usable(datastream_id: Column) -> Column:
@@ -48,18 +44,14 @@ def registry_as_of(registry: DataFrame, version: int = 0) -> DataFrame:
 
 
 def lookup_join(big: DataFrame, lookup: DataFrame, on: str | list[str], how: str) -> DataFrame:
-    """Join a per-key lookup onto a large table, broadcasting it only when it is small.
+    """Join a per-key lookup onto a large table.
 
-    The lookup's row count is checked first (one small job over an already
-    aggregated table); above ``BROADCAST_MAX_ROWS`` the join is left to the
-    planner and adaptive execution, which split a skewed key on the large
-    side.
+    The lookup is written once, so that Spark knows its real size when it
+    picks the join, and no side is computed again.
     """
     if lookup.isStreaming or big.isStreaming:
         return big.join(lookup, on, how)
-    if lookup.count() <= BROADCAST_MAX_ROWS:
-        return big.join(F.broadcast(lookup), on, how)
-    return big.join(lookup, on, how)
+    return big.join(materialize(lookup), on, how)
 
 
 def route_readings(readings: DataFrame, registry: DataFrame) -> DataFrame:

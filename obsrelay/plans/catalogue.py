@@ -110,9 +110,18 @@ def register_with_retries(
     connector: Connector = REHEARSAL,
     transport: Transport | None = None,
     max_attempts: int = 3,
+    registry_log_path: str | None = None,
 ) -> DataFrame:
-    """Register in rounds with retries; one row per entity."""
+    """Register in rounds with retries; one row per entity.
+
+    With ``registry_log_path`` the new datastream ids are also appended to that
+    registry log, as its next version.
+    """
     rows, registry = _load(spark, tables_dir, "readings", "registry")
-    return registration.register_with_retries(
-        rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration"), max_attempts
-    ).select("kind", "key", F.col("attempts").cast("int").alias("attempts"), "ok", "id")
+    out = run_path(spark, "registration")
+    done = registration.register_with_retries(
+        rows, registry, connector, transport or transport_for(connector), out, max_attempts
+    )
+    if registry_log_path and connector.server_root is not None:
+        append_rows(spark.read.parquet(f"{out}/registry-version"), registry_log_path)
+    return done.select("kind", "key", F.col("attempts").cast("int").alias("attempts"), "ok", "id")

@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.functions.status import answered_ok, first_chars, receipt_ok
 from obsrelay.operators import validation
-from obsrelay.operators.observations import routed_readings
-from obsrelay.operators.responses import distinct_responses
-from obsrelay.session import prepare, run_path
+from obsrelay.operators.observations import observation_previews, routed_readings
+from obsrelay.session import materialize, prepare, run_path
 from obsrelay.sinks.delivery import Delivery, deliver_observations as deliver, receipts_of, send_observations
 from obsrelay.sinks.requests import append_rows
 from obsrelay.sinks.transport import DigestTransport, HttpTransport, Transport
 from obsrelay.sources.tables import read_table
+from obsrelay.streaming.common import path_exists
 
 REHEARSAL = Connector(base_url="https://rehearsal.invalid/v1.1")
 RESPONSE_LOG_COLUMNS = (
@@ -124,6 +124,25 @@ def _log_rows(answers: DataFrame, attempt, next_id_base: int) -> DataFrame:
     ).select(*RESPONSE_LOG_COLUMNS)
 
 
+def _observation_log(spark: SparkSession, responses: DataFrame, log_path: str | None) -> DataFrame:
+    """Landed responses together with what earlier replays appended to the log, written once."""
+    if log_path and path_exists(spark, log_path):
+        responses = responses.select(*RESPONSE_LOG_COLUMNS).unionByName(spark.read.parquet(log_path))
+    return materialize(responses)
+
+
+def _tried(log: DataFrame) -> DataFrame:
+    """Per observation in the log: whether it ever arrived, and the number of its next attempt."""
+    return log.filter(F.col("kind") == "observation").groupBy("batch_id", "pos").agg(
+        F.coalesce(F.max(answered_ok(F.col("status_code"))), F.lit(False)).alias("_ever_ok"),
+        (F.coalesce(F.max("attempt"), F.lit(0)) + 1).cast("int").alias("attempt"),
+    )
+
+
+def _next_id(log: DataFrame) -> int:
+    return (log.agg(F.max("response_id")).first()[0] or 0) + 1
+
+
 def resume_delivery(
     spark: SparkSession,
     tables_dir: str,
@@ -131,15 +150,28 @@ def resume_delivery(
     transport: Transport | None = None,
     response_log_path: str | None = None,
 ) -> DataFrame:
-    """Send the routable readings without a successful receipt yet, once each."""
+    """Send the routable readings without a successful receipt yet, once each.
+
+    Receipts are appended to the log at ``response_log_path``, which later runs
+    read too, so they send only what is still missing.  Without a server
+    nothing is sent and the pending observations' previews are returned.
+    """
     readings, registry, responses = _load(spark, tables_dir, "readings", "registry", "responses")
-    obs = distinct_responses(responses.filter(F.col("kind") == "observation"))
-    delivered = obs.filter(answered_ok(F.col("status_code"))).select("batch_id", "pos").distinct()
-    pending = routed_readings(readings, registry, connector).join(delivered, ["batch_id", "pos"], "left_anti")
+    log = _observation_log(spark, responses, response_log_path)
+    pending = (
+        routed_readings(readings, registry, connector)
+        .join(_tried(log), ["batch_id", "pos"], "left")
+        .filter(~F.coalesce("_ever_ok", F.lit(False)))
+        .drop("_ever_ok")
+        .withColumn("attempt", F.coalesce("attempt", F.lit(1)))
+    )
+    if connector.observations_endpoint is None:
+        return observation_previews(pending, connector)
     path = run_path(spark, "receipts", "resume")
+    pending = materialize(pending)
     answers = send_observations(spark, pending, connector.observations_endpoint, transport or transport_for(connector), path)
-    next_id = (responses.agg(F.max("response_id")).first()[0] or 0) + 1
-    append_rows(_log_rows(answers, F.lit(1), next_id), response_log_path or run_path(spark, "response-log"))
+    numbered = answers.join(pending.select("batch_id", "pos", "attempt"), ["batch_id", "pos"])
+    append_rows(_log_rows(numbered, F.col("attempt"), _next_id(log)), response_log_path or run_path(spark, "response-log"))
     return receipts_of(answers)
 
 
@@ -150,25 +182,25 @@ def retry_failed_deliveries(
     transport: Transport | None = None,
     response_log_path: str | None = None,
 ) -> DataFrame:
-    """Resend, once each, observations that were tried but never succeeded."""
+    """Resend, once each, observations that were tried but never succeeded.
+
+    Reads and appends to the log at ``response_log_path`` as
+    :func:`resume_delivery` does.  Without a server nothing is sent and the
+    failed observations' previews are returned.
+    """
     readings, registry, responses = _load(spark, tables_dir, "readings", "registry", "responses")
-    obs = distinct_responses(responses.filter(F.col("kind") == "observation"))
-    tried = obs.groupBy("batch_id", "pos").agg(
-        F.max(answered_ok(F.col("status_code"))).alias("_ever_ok"), F.max("attempt").alias("_last_attempt")
-    )
-    failed = tried.filter(~F.coalesce(F.col("_ever_ok"), F.lit(False))).select(
-        "batch_id", "pos", (F.coalesce(F.col("_last_attempt"), F.lit(0)) + 1).alias("attempt")
-    )
+    log = _observation_log(spark, responses, response_log_path)
+    failed = _tried(log).filter(~F.col("_ever_ok")).drop("_ever_ok")
     pending = routed_readings(readings, registry, connector).join(failed, ["batch_id", "pos"], "inner")
+    if connector.observations_endpoint is None:
+        return observation_previews(pending, connector)
     path = run_path(spark, "receipts", "retry")
-    requests_in = pending
     answers = send_observations(
-        spark, requests_in, connector.observations_endpoint, transport or transport_for(connector), path,
+        spark, pending, connector.observations_endpoint, transport or transport_for(connector), path,
         key_suffix=F.col("attempt"),
     )
     attempts = answers.withColumn("attempt", F.element_at(F.split("_key", ":"), -1).cast("int"))
-    next_id = (responses.agg(F.max("response_id")).first()[0] or 0) + 1
-    append_rows(_log_rows(attempts, F.col("attempt"), next_id), response_log_path or run_path(spark, "response-log"))
+    append_rows(_log_rows(attempts, F.col("attempt"), _next_id(log)), response_log_path or run_path(spark, "response-log"))
     return attempts.select(
         "batch_id",
         "pos",
@@ -191,12 +223,16 @@ def retry_until_delivered(
 
     Each round is one Spark job over the readings still failing; its receipts
     are written before the next round reads them, so lineage stays one round
-    deep and no request is repeated by a recomputation.
+    deep and no request is repeated by a recomputation.  Without a server
+    nothing is sent and the previews are returned.
     """
     readings, registry = _load(spark, tables_dir, "readings", "registry")
     sender = transport or transport_for(connector)
     base = run_path(spark, "receipts", "rounds")
     pending = routed_readings(readings, registry, connector)
+    if connector.observations_endpoint is None:
+        return observation_previews(pending, connector)
+    pending = materialize(pending)
     rounds = []
     for attempt in range(1, max_attempts + 1):
         suffix = None if attempt == 1 else F.lit(attempt)

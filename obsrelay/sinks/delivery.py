@@ -106,7 +106,7 @@ def send_observations(
     receipts_path: str,
     key_suffix=None,
     tasks: int | None = None,
-    strict_order: bool = False,
+    strict_order: bool = True,
 ) -> DataFrame:
     """Send routed readings and return the written answer table (one row per request)."""
     requests = observation_requests(routed, endpoint, key_suffix)
@@ -121,12 +121,12 @@ def deliver_observations(
     transport: Transport,
     receipts_path: str | None = None,
     tasks: int | None = None,
-    strict_order: bool = False,
+    strict_order: bool = True,
 ) -> Delivery:
     """Send one observation per routed reading and keep a receipt per request.
 
-    ``tasks`` bounds the requests in flight; ``strict_order`` sends each
-    sensor's readings from a single task (see
+    ``tasks`` bounds the requests in flight; each sensor's readings
+    go out in order unless ``strict_order`` is off (see
     :func:`obsrelay.sinks.requests.send_requests`).
     """
     spark = readings.sparkSession

@@ -137,7 +137,13 @@ def register_entities(
     spark: SparkSession = readings.sparkSession
     if connector.server_root is None:
         todo = candidates(readings, registry, connector, skip_known)
-        preview = parent_requests(todo, connector).select(
+        none = F.lit(None).cast("string")
+        streams = todo.select(
+            F.lit("datastream").alias("_kind"), F.col("sensor_id").alias("entity_key"),
+            datastream_body(none, none, none, connector).alias("_body"),
+        )
+        parents = parent_requests(todo, connector).select("_kind", "entity_key", "_body")
+        preview = parents.unionByName(streams).select(
             F.col("_kind").alias("kind"), F.col("entity_key").alias("key"), F.lit(False).alias("requested"),
             F.lit(None).cast("int").alias("status_code"), F.lit(False).alias("ok"), F.lit(None).cast("string").alias("id"),
             F.col("_body").alias("body"),
@@ -195,9 +201,13 @@ def register_with_retries(
     for a Datastream only once its three parents have ids – and writes its
     receipts and the updated entity state before the next round reads them.
     The number of rounds is bounded by ``2 * max_attempts``.  Returns one row
-    per entity: kind, key, attempts, ok, id.
+    per entity: kind, key, attempts, ok, id.  Without a server nothing is
+    sent and every entity has no attempts.
     """
     spark: SparkSession = readings.sparkSession
+    if connector.server_root is None:
+        preview = register_entities(readings, registry, connector, transport, out_path, skip_known).entities
+        return preview.select("kind", "key", F.lit(0).alias("attempts"), "ok", "id")
     candidates(readings, registry, connector, skip_known).write.mode("errorifexists").parquet(f"{out_path}/candidates")
     todo = spark.read.parquet(f"{out_path}/candidates")
     bodies = parent_requests(todo, connector).select(

@@ -72,17 +72,14 @@ def send_requests(
     transport: Transport,
     order: list[str],
     tasks: int | None = None,
-    strict_order: bool = False,
+    strict_order: bool = True,
 ) -> DataFrame:
     """Answers for every request row, lazily; write them with :func:`keep_receipts`.
 
-    By default rows are range-partitioned on ``order``: every task sends a
-    contiguous, sorted range, so a key's requests go in order within each
-    range and a dominant key is split over several tasks that send side by
-    side.  ``strict_order=True`` hash-partitions on the first ordering column
-    instead, so each key's requests all go from one task, strictly in order;
-    a key holding a large share of the rows then makes that task the
-    longest.
+    Requests of one value of the first ordering column go out one after the
+    other, from one task.  ``strict_order=False`` gives that up where a value
+    with a large share of the rows would hold up the job: rows are then cut
+    into sorted ranges that are sent side by side.
     """
     _ship_package()
     carried = [c for c in requests.columns if c not in ("_url", "_body")]

@@ -1,5 +1,6 @@
 """Stream jobs end where the batch jobs are, across micro-batches and restarts."""
 
+import os
 import shutil
 import tempfile
 
@@ -44,6 +45,30 @@ def test_stream_forward_equals_batch_and_restart_sends_nothing(spark, env_tables
     assert spark.read.parquet(f"{out}/receipts").count() == receipts
 
 
+def test_forward_recovers_from_a_try_that_broke_off(spark, env_tables):
+    base = run_path(spark, "test-half-written")
+    half = f"{base}/out/receipts/epoch=0/try=broken"
+    spark.range(3).write.parquet(half)
+    os.remove(f"{half.removeprefix('file:')}/_SUCCESS")
+    got = streams.stream_forward(spark, env_tables, out=f"{base}/out", checkpoint=f"{base}/checkpoint", files_per_trigger=1)
+    assert rows(got) == rows(delivery.ingest_and_forward(spark, env_tables))
+
+
+def test_forward_holds_readings_until_the_registry_has_rows(spark, env_tables):
+    site = tempfile.mkdtemp(prefix="obsrelay-held-")
+    for name in os.listdir(env_tables):
+        os.symlink(f"{env_tables}/{name}", f"{site}/{name}")
+    os.remove(f"{site}/registry.parquet")
+    registry_rows = spark.read.parquet(f"{env_tables}/registry.parquet")
+    registry_rows.limit(0).write.parquet(f"{site}/registry.parquet")
+    base = run_path(spark, "test-held")
+    places = {"out": f"{base}/out", "checkpoint": f"{base}/checkpoint"}
+    assert streams.stream_forward(spark, site, **places).count() == 0
+    assert spark.read.parquet(f"{base}/out/previews").count() > 0
+    registry_rows.write.mode("append").parquet(f"{site}/registry.parquet")
+    assert rows(streams.stream_forward(spark, site, **places)) == rows(delivery.ingest_and_forward(spark, env_tables))
+
+
 def test_stream_preview_equals_batch(spark, env_tables):
     assert rows(streams.stream_preview(spark, env_tables, files_per_trigger=1)) == rows(ingest.ingest_preview(spark, env_tables))
 
@@ -124,7 +149,6 @@ def test_deliver_restart_sends_nothing_again(spark):
 
 def test_forward_resumes_as_new_files_land(spark):
     import glob
-    import os
 
     full = split_tables(spark, "odd", "envelopes")
     parts = sorted(glob.glob(f"{full}/envelopes.parquet/part-*.parquet"))
