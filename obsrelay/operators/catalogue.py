@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.functions.text import title_label
 from obsrelay.operators.readings import distinct_readings, first_reading_per, last_reading_per, with_defaults
-from obsrelay.operators.registry import lookup_join
+from obsrelay.session import materialize
 
 CATALOGUE_FIELDS = ("sensor_name", "observed_property", "unit", "thing_name")
 
@@ -168,16 +168,15 @@ def link_datastreams(readings: DataFrame, id_maps: DataFrame, connector: Connect
     never resolved leaves a null link.
     """
     per_sensor = last_reading_per(with_defaults(readings, connector), "sensor_id", *CATALOGUE_FIELDS)
+    id_maps = materialize(id_maps.select("kind", "key", "id"))
 
     def ids(kind: str, key: str, alias: str) -> DataFrame:
         return id_maps.filter(F.col("kind") == kind).select(F.col("key").alias(key), F.col("id").alias(alias))
 
-    # Asset and property id maps are small and shared by many sensors, so
-    # they go through the size-checked broadcast; sensor ids join by key.
-    with_sensor = per_sensor.join(ids("sensor", "sensor_id", "sensor_ref_id"), "sensor_id", "left")
-    with_thing = lookup_join(with_sensor, ids("thing", "thing_name", "thing_id"), "thing_name", "left")
-    linked = lookup_join(
-        with_thing, ids("observed_property", "observed_property", "observed_property_id"), "observed_property", "left"
+    linked = (
+        per_sensor.join(ids("sensor", "sensor_id", "sensor_ref_id"), "sensor_id", "left")
+        .join(ids("thing", "thing_name", "thing_id"), "thing_name", "left")
+        .join(ids("observed_property", "observed_property", "observed_property_id"), "observed_property", "left")
     )
     return linked.select(
         "sensor_id",

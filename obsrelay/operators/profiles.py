@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
-from obsrelay.operators.readings import distinct_readings, with_defaults
+from obsrelay.operators.readings import dedupe_readings, distinct_readings, with_defaults
 from obsrelay.operators.registry import lookup_join, merge_registry
+from obsrelay.session import materialize
 from obsrelay.sources.envelopes import SHAPE_MALFORMED
 
 
@@ -151,16 +152,53 @@ def validation_error_summary(validated_readings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_sensor_values(readings: DataFrame, connector: Connector = Connector()) -> DataFrame:
+    """Each sensor's measurements condensed to UTC hours, per property and unit.
+
+    Values that are NaN or infinite are left out, and of a measurement that
+    was submitted several times the earliest landed counts.  Units are never
+    converted: a sensor that changed its unit has rows for both.
+    """
+    columns = ("batch_id", "pos", "sensor_id", "observed_property", "timestamp", "unit", "value", "thing_name")
+    finite = readings.filter(F.abs("value") < F.lit(float("inf"))).select(*columns)
+    rows = with_defaults(dedupe_readings(finite, columns), connector)
+    hour = F.date_trunc("hour", "timestamp").alias("hour")
+    return (
+        rows.groupBy("sensor_id", "observed_property", "unit", hour)
+        .agg(
+            F.max(F.struct("timestamp", "thing_name", "value")).alias("_last"),
+            F.count("*").alias("n"),
+            F.min("value").alias("min_value"),
+            F.avg("value").alias("mean_value"),
+            F.max("value").alias("max_value"),
+        )
+        .select(
+            "sensor_id",
+            "observed_property",
+            "unit",
+            "hour",
+            F.col("_last.thing_name").alias("thing_name"),
+            "n",
+            "min_value",
+            "mean_value",
+            "max_value",
+            F.col("_last.value").alias("last_value"),
+        )
+    )
+
+
 def resubmitted_envelopes(envelopes: DataFrame) -> DataFrame:
     """Envelopes whose body repeats an earlier one byte for byte.
 
     Bodies are grouped by their SHA-256 digest and length, so the shuffle
     moves 40 bytes per envelope rather than the bodies themselves; one body
     resubmitted many times is a hot group, which the partial aggregation
-    collapses before the shuffle; the repeated bodies are joined back
-    through the size-checked broadcast, so a hot group adds no skew.
+    collapses before the shuffle.  Digests are written once, so no body is
+    read or hashed again when the repeated ones are joined back.
     """
-    keyed = envelopes.select("batch_id", F.sha2("body", 256).alias("_digest"), F.length("body").alias("_len"))
+    keyed = materialize(
+        envelopes.select("batch_id", F.sha2("body", 256).alias("_digest"), F.length("body").alias("_len"))
+    )
     groups = keyed.groupBy("_digest", "_len").agg(
         F.min("batch_id").alias("first_batch_id"), F.count("*").alias("copies")
     ).filter(F.col("copies") > 1)
@@ -263,3 +301,14 @@ WITH g AS (SELECT body, min(batch_id) AS first_batch_id, count(*) AS copies FROM
 SELECT e.batch_id, g.first_batch_id, g.copies FROM envelopes e JOIN g USING (body)
 WHERE e.batch_id > g.first_batch_id
 """
+
+HOURLY_SENSOR_VALUES_SQL = """
+WITH r AS (
+  SELECT sensor_id, observed_property, unit, value, timestamp, coalesce(thing_name, 'Wastewater Treatment Demo') AS thing_name
+  FROM readings WHERE isfinite(value)
+  QUALIFY row_number() OVER (PARTITION BY sensor_id, observed_property, timestamp ORDER BY batch_id, pos) = 1)
+SELECT sensor_id, observed_property, unit, date_trunc('hour', timestamp) AS hour,
+       arg_max(thing_name, timestamp) AS thing_name, count(*) AS n, min(value) AS min_value,
+       avg(value) AS mean_value, max(value) AS max_value, arg_max(value, timestamp) AS last_value
+FROM r GROUP BY ALL
+"""

@@ -77,20 +77,21 @@ def with_defaults(readings: DataFrame, connector: Connector = Connector()) -> Da
     return readings
 
 
-def dedupe_readings(readings: DataFrame) -> DataFrame:
+def dedupe_readings(readings: DataFrame, columns: tuple[str, ...] = READING_COLUMNS) -> DataFrame:
     """One reading per (sensor_id, observed_property, timestamp): the earliest landed.
 
     Repeated submissions of one measurement are delivered once.  The key
     includes the instant, so even a hot sensor spreads over many groups.
+    ``columns`` names the columns to return, batch_id and pos among them.
     """
-    cols = [c for c in READING_COLUMNS if c not in ("sensor_id", "observed_property", "timestamp")]
+    cols = [c for c in columns if c not in ("sensor_id", "observed_property", "timestamp")]
     rest = [c for c in cols if c not in ("batch_id", "pos")]
     first = (
         readings.groupBy("sensor_id", "observed_property", "timestamp")
         .agg(F.min(F.struct("batch_id", "pos", *rest)).alias("_first"))
     )
     return first.select(*[
-        F.col(f"_first.{c}").alias(c) if c in cols else F.col(c) for c in READING_COLUMNS
+        F.col(f"_first.{c}").alias(c) if c in cols else F.col(c) for c in columns
     ])
 
 

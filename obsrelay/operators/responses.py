@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsrelay.config import Connector
 from obsrelay.functions.ids import with_server_id
 from obsrelay.functions.status import answered_ok, first_chars, is_error_status
-from obsrelay.operators.readings import distinct_readings
+from obsrelay.operators.observations import LOCAL_MICROS_SQL, PHENOMENON_TIME_SQL, preview_payload
+from obsrelay.operators.readings import distinct_readings, with_defaults
 
 ENTITY_KINDS = ("thing", "sensor", "observed_property", "datastream")
 
@@ -102,6 +104,27 @@ def delivery_coverage(readings: DataFrame, responses: DataFrame) -> DataFrame:
     return joined.select("batch_id", "pos", "sensor_id", attempts.alias("attempts"), state.alias("state"))
 
 
+def published_observations(readings: DataFrame, responses: DataFrame, connector: Connector = Connector()) -> DataFrame:
+    """The observations that the server holds, with the ids it gave them.
+
+    One row per reading with a successful response; the latest of these names
+    the datastream and the observation (either may be null).  The ids are
+    read from that one response only.
+    """
+    accepted = responses.filter((F.col("kind") == "observation") & answered_ok(F.col("status_code")))
+    latest = (
+        accepted.groupBy("batch_id", "pos")
+        .agg(F.max(F.struct("attempted_at", "response_id", "datastream_id", "body", "location")).alias("_last"))
+        .select("batch_id", "pos", "_last.datastream_id", "_last.body", "_last.location")
+    )
+    rows = with_defaults(distinct_readings(readings), connector).select(
+        "batch_id", "pos", F.to_date("timestamp").alias("day"), preview_payload().alias("p")
+    )
+    return rows.join(with_server_id(latest, out="observation_id"), ["batch_id", "pos"]).select(
+        "batch_id", "pos", "day", "datastream_id", "observation_id", "p.*"
+    )
+
+
 def delivery_failures_by_status(responses: DataFrame) -> DataFrame:
     """Failed requests per (kind, status), with how many of their keys later succeeded."""
     rows = distinct_responses(responses)
@@ -241,3 +264,16 @@ def delivery_latency_hourly(readings: DataFrame, responses: DataFrame) -> DataFr
             "max_latency",
         )
     )
+
+PUBLISHED_OBSERVATIONS_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM readings),
+a AS (SELECT batch_id, pos, datastream_id, {_JSON_ID} AS observation_id FROM responses
+      WHERE kind = 'observation' AND status_code NOT BETWEEN 400 AND 599
+      QUALIFY row_number() OVER (PARTITION BY batch_id, pos ORDER BY attempted_at DESC, response_id DESC) = 1),
+l AS (SELECT *, {LOCAL_MICROS_SQL} AS lu FROM r JOIN a USING (batch_id, pos))
+SELECT batch_id, pos, timestamp::DATE AS day, datastream_id, observation_id, {PHENOMENON_TIME_SQL} AS phenomenonTime,
+       value AS result, coalesce(quality, 'good') AS resultQuality,
+       struct_pack(sensor_id := sensor_id, sensor_name := sensor_name, observed_property := observed_property,
+                   unit := unit, thing_name := coalesce(thing_name, 'Wastewater Treatment Demo')) AS parameters
+FROM l
+"""

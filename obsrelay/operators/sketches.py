@@ -1,6 +1,6 @@
 """Cheap summaries for the whole history: distinct counts, quantiles, hot keys.
 
-All are mergeable aggregates (HyperLogLog++, Greenwald-Khanna summaries,
+All are mergeable aggregates (HyperLogLog, Greenwald-Khanna summaries,
 counts) that combine on the map side, so they scale with the data and a hot
 sensor adds no skew.
 """
@@ -14,8 +14,9 @@ from obsrelay.config import Connector
 from obsrelay.operators.readings import distinct_readings, with_defaults
 from obsrelay.session import materialize
 
-# Relative standard deviation of the HyperLogLog++ distinct counts.
-DISTINCT_RSD = 0.01
+# Binary logarithm of the sketch's buckets: a relative standard error of 0.8 %,
+# and next to none for groups of up to some thousand sensors.
+DISTINCT_LG_BUCKETS = 14
 # Accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,7 +28,7 @@ def approx_distinct_sensors_daily(readings: DataFrame, connector: Connector = Co
     )
     return rows.groupBy("thing_name", F.to_date("timestamp").alias("day")).agg(
         F.count("*").alias("n_readings"),
-        F.approx_count_distinct("sensor_id", DISTINCT_RSD).alias("approx_sensors"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("sensor_id", DISTINCT_LG_BUCKETS)).alias("approx_sensors"),
     )
 
 

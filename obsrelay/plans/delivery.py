@@ -212,6 +212,57 @@ def retry_failed_deliveries(
     )
 
 
+def consolidate_datastreams(
+    spark: SparkSession,
+    tables_dir: str,
+    connector: Connector = REHEARSAL,
+    transport: Transport | None = None,
+    response_log_path: str | None = None,
+) -> DataFrame:
+    """Resend observations that stand only in a former datastream of their sensor to its current one.
+
+    Reads and appends to the log at ``response_log_path`` as
+    :func:`resume_delivery` does, so a second run sends only what failed in
+    the first.  Nothing is deleted from the server.  Without a server nothing
+    is sent and the previews of the observations to move are returned.
+    """
+    readings, registry, responses = _load(spark, tables_dir, "readings", "registry", "responses")
+    log = _observation_log(spark, responses, response_log_path)
+    stored = answered_ok(F.col("status_code")) & F.col("datastream_id").isNotNull()
+    held = log.filter(F.col("kind") == "observation").groupBy("batch_id", "pos").agg(
+        F.collect_set(F.when(stored, F.col("datastream_id"))).alias("_held"),
+        F.max(F.when(stored, F.struct("attempted_at", "response_id", "datastream_id"))).alias("_last"),
+        (F.max("attempt") + 1).cast("int").alias("attempt"),
+    )
+    pending = (
+        routed_readings(readings, registry, connector)
+        .join(held.filter(F.size("_held") > 0), ["batch_id", "pos"])
+        .filter(~F.array_contains("_held", F.col("datastream_id")))
+        .withColumn("former_id", F.col("_last.datastream_id"))
+        .drop("_held", "_last")
+    )
+    if connector.observations_endpoint is None:
+        return observation_previews(pending.drop("former_id", "attempt"), connector)
+    pending = materialize(pending)
+    answers = send_observations(
+        spark, pending, connector.observations_endpoint, transport or transport_for(connector),
+        run_path(spark, "receipts", "consolidate"), key_suffix=F.col("attempt"),
+    )
+    numbered = answers.join(pending.select("batch_id", "pos", "attempt", "former_id"), ["batch_id", "pos"])
+    append_rows(_log_rows(numbered, F.col("attempt"), _next_id(log)), response_log_path or run_path(spark, "response-log"))
+    return numbered.select(
+        "batch_id",
+        "pos",
+        "sensor_id",
+        "former_id",
+        "datastream_id",
+        "attempt",
+        "status_code",
+        receipt_ok(F.col("status_code")).alias("ok"),
+        first_chars(F.col("response")).alias("body"),
+    )
+
+
 def retry_until_delivered(
     spark: SparkSession,
     tables_dir: str,

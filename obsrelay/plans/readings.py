@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from obsrelay.config import Connector
-from obsrelay.operators import checks, observations, profiles, readings as reading_ops, sketches, timing
+from obsrelay.operators import checks, findings, observations, profiles, readings as reading_ops, sketches, timing
 from obsrelay.operators.readings import distinct_readings
 from obsrelay.operators.validation import apply_defaults as fill_defaults
 from obsrelay.session import prepare
@@ -153,3 +153,15 @@ def heavy_hitter_sensors(spark: SparkSession, tables_dir: str, share: float = 0.
     """Sensors producing a large share of all readings."""
     (rows,) = _load(spark, tables_dir, "readings")
     return sketches.heavy_hitter_sensors(rows, share)
+
+
+def hourly_sensor_values(spark: SparkSession, tables_dir: str, connector: Connector = Connector()) -> DataFrame:
+    """Each sensor's measurements condensed to hourly values."""
+    (rows,) = _load(spark, tables_dir, "readings")
+    return profiles.hourly_sensor_values(rows, connector)
+
+
+def sensor_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sensor, what the checks of units, ranges, timing, repeats and delivery found."""
+    rows, rules, responses = _load(spark, tables_dir, "readings", "sensor_rules", "responses")
+    return findings.sensor_validation_report(rows, rules, responses)

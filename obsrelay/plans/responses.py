@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from obsrelay.config import Connector
 from obsrelay.operators import responses as response_ops
-from obsrelay.session import prepare
+from obsrelay.session import prepare, run_path
 from obsrelay.sources.tables import read_table
 
+LICENCE = "Creative Commons Attribution 4.0 International (CC BY 4.0), https://creativecommons.org/licenses/by/4.0/"
+
 
 def _load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     prepare(spark)
@@ -60,3 +63,21 @@ def delivery_latency_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurement-to-delivery latency per hour of measurement."""
     readings, responses = _load(spark, tables_dir, "readings", "responses")
     return response_ops.delivery_latency_hourly(readings, responses)
+
+
+def publish_observations(
+    spark: SparkSession, tables_dir: str, connector: Connector = Connector(), out: str | None = None
+) -> DataFrame:
+    """Write the observations that the server accepted as an open dataset and return it.
+
+    ``{out}/observations`` holds the data, one folder per day, and
+    ``{out}/licence`` the text of its licence.  A new dataset needs a new
+    folder: an existing one is an error.
+    """
+    readings, responses = _load(spark, tables_dir, "readings", "responses")
+    out = out or run_path(spark, "published")
+    found = response_ops.published_observations(readings, responses, connector)
+    # Balanced files of whole days: large days are split, small ones share a task.
+    found.hint("rebalance", "day").write.partitionBy("day").parquet(f"{out}/observations")
+    spark.createDataFrame([(LICENCE,)], "value string").coalesce(1).write.text(f"{out}/licence")
+    return spark.read.schema(found.schema).parquet(f"{out}/observations").select(*found.columns)

@@ -10,9 +10,11 @@ how many newly landed files one micro-batch takes.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from obsrelay.config import Connector
 from obsrelay.plans.delivery import REHEARSAL, transport_for
+from obsrelay.plans.ingest import preview_envelopes
 from obsrelay.session import prepare, run_path
 from obsrelay.sinks.transport import Transport
 from obsrelay.sources.tables import read_table, stream_table
@@ -25,6 +27,12 @@ def _paths(spark: SparkSession, name: str, out: str | None, checkpoint: str | No
     return out or f"{base}/out", checkpoint or f"{base}/checkpoint"
 
 
+def _written(spark: SparkSession, out: str, schema: str | StructType) -> DataFrame:
+    """All rows that a stream has written, or none of this schema."""
+    rows = read_epochs(spark, out)
+    return spark.createDataFrame([], schema) if rows is None else rows.drop("epoch")
+
+
 def stream_preview(
     spark: SparkSession, tables_dir: str, connector: Connector = Connector(), out: str | None = None, checkpoint: str | None = None, files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -32,8 +40,8 @@ def stream_preview(
     prepare(spark)
     out, checkpoint = _paths(spark, "preview", out, checkpoint)
     jobs.preview_stream(stream_table(spark, tables_dir, "envelopes", files_per_trigger), out, checkpoint, connector)
-    rows = read_epochs(spark, out)
-    return rows.drop("epoch") if rows is not None else None
+    nothing = preview_envelopes(read_table(spark, tables_dir, "envelopes").limit(0), connector)
+    return _written(spark, out, nothing.schema)
 
 
 def stream_forward(
@@ -145,8 +153,10 @@ def stream_dedupe_submissions(spark: SparkSession, tables_dir: str, out: str | N
     prepare(spark)
     out, checkpoint = _paths(spark, "dedupe", out, checkpoint)
     jobs.dedupe_submission_stream(stream_table(spark, tables_dir, "envelopes", files_per_trigger), out, checkpoint)
-    rows = read_epochs(spark, out)
-    return rows.drop("epoch") if rows is not None else None
+    return _written(
+        spark, out,
+        "sensor_id string, observed_property string, timestamp timestamp, batch_id bigint, pos int, value double, unit string",
+    )
 
 
 def stream_gap_alerts(spark: SparkSession, tables_dir: str, out: str | None = None, checkpoint: str | None = None, files_per_trigger: int | None = None) -> DataFrame:
@@ -156,5 +166,4 @@ def stream_gap_alerts(spark: SparkSession, tables_dir: str, out: str | None = No
     jobs.gap_alert_stream(
         stream_table(spark, tables_dir, "readings", files_per_trigger), read_table(spark, tables_dir, "sensor_rules"), out, checkpoint
     )
-    rows = read_epochs(spark, f"{out}/alerts")
-    return rows.drop("epoch") if rows is not None else None
+    return _written(spark, f"{out}/alerts", jobs.GAP_ALERT_SCHEMA)

@@ -204,3 +204,26 @@ SELECT batch_id, pos, datastream_id,
        ok1 OR ok2 OR ok3 AS ok
 FROM s
 """
+
+CONSOLIDATED_RECEIPTS_SQL = """
+WITH m AS (
+  SELECT sensor_id, arg_max(datastream_id, version) AS datastream_id FROM registry
+  WHERE datastream_id IS NOT NULL AND datastream_id <> '' GROUP BY sensor_id),
+r AS (SELECT DISTINCT batch_id, pos, sensor_id FROM readings),
+o AS (SELECT * FROM responses WHERE kind = 'observation'),
+k AS (SELECT * FROM o WHERE status_code NOT BETWEEN 400 AND 599 AND datastream_id IS NOT NULL),
+f AS (SELECT batch_id, pos, datastream_id AS former_id FROM k
+      QUALIFY row_number() OVER (PARTITION BY batch_id, pos ORDER BY attempted_at DESC, response_id DESC) = 1),
+n AS (SELECT batch_id, pos, max(attempt) + 1 AS attempt FROM o GROUP BY batch_id, pos),
+s AS (SELECT *, md5('observation:' || batch_id || ':' || pos || ':' || attempt) AS h
+      FROM r JOIN m USING (sensor_id) JOIN f USING (batch_id, pos) JOIN n USING (batch_id, pos)
+      WHERE NOT EXISTS (SELECT 1 FROM k WHERE k.batch_id = r.batch_id AND k.pos = r.pos AND k.datastream_id = m.datastream_id))
+SELECT batch_id, pos, sensor_id, former_id, datastream_id, attempt,
+       CASE WHEN right(h, 1) = 'f' THEN 500 ELSE 201 END AS status_code,
+       right(h, 1) <> 'f' AS ok,
+       CASE WHEN right(h, 1) IN ('0', '1', '2', '3', '4', '5', '6', '7') THEN '{"@iot.id":"' || left(h, 16) || '"}'
+            WHEN right(h, 1) IN ('8', '9') THEN '{"id":"' || left(h, 16) || '"}'
+            WHEN right(h, 1) = 'f' THEN repeat('x', 500)
+            ELSE '' END AS body
+FROM s
+"""

@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import http.client
 import json
+import select
 import urllib.parse
 from dataclasses import dataclass, field
 
@@ -56,7 +57,11 @@ class HttpTransport(Transport):
         if key not in self._connections:
             cls = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
             self._connections[key] = cls(netloc, timeout=self.timeout)
-        return self._connections[key]
+        conn = self._connections[key]
+        if conn.sock is not None and select.select([conn.sock], [], [], 0)[0]:
+            # Readable without a request: the server has closed the idle connection.  The next request opens it anew.
+            conn.close()
+        return conn
 
     def post(self, url: str, body: str, kind: str, key: str) -> Answer:
         parts = urllib.parse.urlsplit(url)

@@ -18,7 +18,7 @@ jobs run continuously with a processing-time trigger.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,19 +56,22 @@ def finished_folder(spark: SparkSession, base: str) -> str | None:
     return None
 
 
-def epochs_written(spark: SparkSession, base: str) -> list[int]:
-    """Epochs with a completed output folder under ``base``."""
+def _finished_epochs(spark: SparkSession, base: str) -> Iterator[int]:
+    """Epochs with a completed output folder under ``base``, newest first, each checked when it is asked for."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
-        return []
-    found = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith(f"{EPOCH}=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
+        return
+    names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
+    for epoch in sorted((int(n.split("=", 1)[1]) for n in names if n.startswith(f"{EPOCH}=")), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(epoch_path(base, epoch), "_SUCCESS")):
+            yield epoch
+
+
+def epochs_written(spark: SparkSession, base: str) -> list[int]:
+    """Epochs with a completed output folder under ``base``."""
+    return sorted(_finished_epochs(spark, base))
 
 
 def read_epochs(spark: SparkSession, base: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
@@ -84,10 +87,8 @@ def read_epochs(spark: SparkSession, base: str, schema: str | None = None, befor
 
 def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
     """The state snapshot written by the latest epoch (before ``before``)."""
-    epochs = [e for e in epochs_written(spark, base) if before is None or e < before]
-    if not epochs:
-        return None
-    return spark.read.parquet(epoch_path(base, epochs[-1]))
+    newest = next((e for e in _finished_epochs(spark, base) if before is None or e < before), None)
+    return None if newest is None else spark.read.parquet(epoch_path(base, newest))
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:

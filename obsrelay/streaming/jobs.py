@@ -22,6 +22,7 @@ from obsrelay.operators.registry import lookup_join, merge_registry, unmapped_re
 from obsrelay.operators.responses import success_counts
 from obsrelay.operators.sequences import previous_values
 from obsrelay.operators.checks import gap_thresholds
+from obsrelay.session import materialize
 from obsrelay.sinks.delivery import Delivery, deliver_observations, receipts_of
 from obsrelay.sinks.transport import Transport
 from obsrelay.streaming.common import (
@@ -43,6 +44,12 @@ from obsrelay.plans.ingest import preview_envelopes
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _keep_state_on_disk(spark: SparkSession) -> None:
+    """Choose the RocksDB state store, unless the session has chosen one."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def preview_stream(envelopes: DataFrame, out: str, checkpoint: str, connector: Connector = Connector()) -> None:
     """Preview documents for accepted envelopes, written per micro-batch."""
 
@@ -198,29 +205,24 @@ def validation_error_stream(envelopes: DataFrame, out: str, checkpoint: str) ->
 
 
 def success_rate_stream(responses: DataFrame, out: str, checkpoint: str) -> None:
-    """Hourly observation delivery counts, each response counted once across epochs.
+    """Hourly observation delivery counts, each response counted once however often it was logged.
 
-    Seen response ids are kept per epoch, partitioned by hour, so the
-    duplicate check of a micro-batch prunes to the hours it touches.
+    Seen response ids live in the state store, so a micro-batch reads no
+    earlier one's output but the latest counts.
     """
+    _keep_state_on_disk(responses.sparkSession)
+    rows = (
+        responses.filter(F.col("kind") == "observation")
+        .dropDuplicates(["response_id"])
+        .select(F.date_trunc("hour", "attempted_at").alias("window_start"), "status_code")
+    )
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        spark = df.sparkSession
-        rows = (
-            df.filter(F.col("kind") == "observation")
-            .dropDuplicates(["response_id"])
-            .withColumn("window_start", F.date_trunc("hour", "attempted_at"))
-        )
-        seen = read_epochs(spark, f"{out}/seen", before=epoch_id)
-        if seen is not None:
-            rows = rows.join(seen.select("response_id", "window_start"), ["response_id", "window_start"], "left_anti")
-        rows.select("response_id", "window_start").write.mode("overwrite").partitionBy("window_start").parquet(
-            epoch_path(f"{out}/seen", epoch_id)
-        )
-        partial = success_counts(rows, F.col("window_start"))
-        _fold(spark, f"{out}/counts", epoch_id, partial, ["window_start"], ["attempts", "ok", "http_failed", "transport_failed"])
+        partial = success_counts(df, F.col("window_start"))
+        counts = ["attempts", "ok", "http_failed", "transport_failed"]
+        _fold(df.sparkSession, f"{out}/counts", epoch_id, partial, ["window_start"], counts)
 
-    run_until_caught_up(responses, checkpoint, batch)
+    run_until_caught_up(rows, checkpoint, batch)
 
 
 def read_success_rates(spark: SparkSession, out: str) -> DataFrame:
@@ -308,9 +310,7 @@ def dedupe_submission_stream(
     no late copy slips through, and the RocksDB provider keeps the keys on
     disk when the session has not chosen another one.
     """
-    spark = envelopes.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    _keep_state_on_disk(envelopes.sparkSession)
     rows = validation.accepted_readings_by_row(envelopes, connector)
     kept = rows.dropDuplicates(["sensor_id", "observed_property", "timestamp"]).select(
         "sensor_id", "observed_property", "timestamp", "batch_id", "pos", "value", "unit"
@@ -322,41 +322,79 @@ def dedupe_submission_stream(
     run_until_caught_up(kept, checkpoint, batch)
 
 
+GAP_ALERT_SCHEMA = (
+    "sensor_id string, observed_property string, gap_start timestamp, gap_end timestamp, "
+    "gap_seconds double, threshold_seconds bigint, alert_epoch bigint"
+)
+
+
 def gap_alert_stream(readings: DataFrame, rules: DataFrame, out: str, checkpoint: str) -> None:
     """Alerts for silences longer than the allowed interval, raised as readings land.
 
-    Per (sensor, property) series the latest instant seen so far is kept in
-    an epoch-versioned table.  Each micro-batch orders its new instants after
-    that one (with the skew-safe ordered scan) and raises an alert for every
-    step longer than the series' threshold.  Instants older than the latest
-    seen cannot open a new silence and raise nothing.
+    A (sensor, property) series is silent when its newest instant lies further
+    behind the newest instant of the whole feed than its threshold.  That
+    raises one alert without a ``gap_end``; if the sensor reports again, the
+    silence is reported once more with its end.  Instants older than a
+    series' newest raise nothing.
+
+    One row per series is kept in an epoch-versioned table; only the series
+    of a micro-batch are put in order.
     """
-    thresholds = gap_thresholds(rules)
+    series = ["sensor_id", "observed_property"]
+    thresholds = materialize(gap_thresholds(rules).withColumn("threshold_seconds", F.col("threshold_seconds").cast("long")))
 
-    def batch(df: DataFrame, epoch_id: int) -> None:
-        spark = df.sparkSession
-        last = latest_snapshot(spark, f"{out}/last", before=epoch_id)
-        instants = df.select("sensor_id", "observed_property", "timestamp").distinct()
-        if last is not None:
-            newer = instants.join(last.withColumnRenamed("timestamp", "_last"), ["sensor_id", "observed_property"], "left")
-            instants = newer.filter(F.col("_last").isNull() | (F.col("timestamp") > F.col("_last"))).select(
-                "sensor_id", "observed_property", "timestamp"
-            )
-            instants = instants.unionByName(last)
-        series = lookup_join(instants, thresholds, "observed_property", "inner")
-        ordered = previous_values(series, ["sensor_id", "observed_property"], ["timestamp"], ["timestamp"])
-        seconds = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(1e6)
-        alerts = ordered.filter(seconds > F.col("threshold_seconds")).select(
-            "sensor_id",
-            "observed_property",
+    def alert(rows: DataFrame, end, seconds, epoch_id: int) -> DataFrame:
+        return rows.select(
+            *series,
             F.col("prev_timestamp").alias("gap_start"),
-            F.col("timestamp").alias("gap_end"),
+            end.cast("timestamp").alias("gap_end"),
             seconds.alias("gap_seconds"),
             "threshold_seconds",
             F.lit(epoch_id).cast("long").alias("alert_epoch"),
         )
-        write_epoch(alerts, f"{out}/alerts", epoch_id)
-        newest = instants.groupBy("sensor_id", "observed_property").agg(F.max("timestamp").alias("timestamp"))
-        write_epoch(newest, f"{out}/last", epoch_id)
+
+    def batch(df: DataFrame, epoch_id: int) -> None:
+        spark = df.sparkSession
+        instants = materialize(df.select(*series, "timestamp").distinct())
+        last = latest_snapshot(spark, f"{out}/last", before=epoch_id)
+        if last is None:
+            last = spark.createDataFrame([], instants.schema.add("alerted", "boolean"))
+        newer = (
+            instants.join(last.select(*series, F.col("timestamp").alias("_last")), series, "left")
+            .filter(F.col("_last").isNull() | (F.col("timestamp") > F.col("_last")))
+            .drop("_last")
+        )
+        touched = last.join(instants.select(*series).distinct(), series, "left_semi").drop("alerted")
+        ordered = previous_values(
+            newer.unionByName(touched).join(thresholds, "observed_property"), series, ["timestamp"], ["timestamp"]
+        )
+        seconds = (F.unix_micros("timestamp") - F.unix_micros("prev_timestamp")) / F.lit(1e6)
+        ended = alert(ordered.filter(seconds > F.col("threshold_seconds")), F.col("timestamp"), seconds, epoch_id)
+
+        # A later instant ends a series' silence, so its mark goes with the older one.
+        newest = (
+            last.unionByName(instants.withColumn("alerted", F.lit(False)))
+            .groupBy(*series)
+            .agg(F.max(F.struct("timestamp", "alerted")).alias("_n"))
+            .select(*series, "_n.timestamp", "_n.alerted")
+        )
+        newest = materialize(newest)
+        feed_end = F.lit(newest.agg(F.max(F.unix_micros("timestamp"))).first()[0])
+        behind = (feed_end - F.unix_micros("timestamp")) / F.lit(1e6)
+        silent = (
+            newest.filter(~F.col("alerted"))
+            .join(thresholds, "observed_property")
+            .filter(behind > F.col("threshold_seconds"))
+            .withColumn("_behind", behind)
+            .withColumnRenamed("timestamp", "prev_timestamp")
+        )
+        open_ones = materialize(alert(silent, F.lit(None), F.col("_behind"), epoch_id))
+        write_epoch(ended.unionByName(open_ones), f"{out}/alerts", epoch_id)
+        marked = newest.join(open_ones.select(*series, F.lit(True).alias("_new")), series, "left")
+        write_epoch(
+            marked.select(*series, "timestamp", (F.col("alerted") | F.coalesce("_new", F.lit(False))).alias("alerted")),
+            f"{out}/last",
+            epoch_id,
+        )
 
     run_until_caught_up(readings, checkpoint, batch)

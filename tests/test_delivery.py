@@ -116,3 +116,12 @@ def test_strict_order_gives_the_same_receipts(spark):
     ranged = deliver_observations(rows, reg, SERVER, DigestTransport()).receipts
     strict = deliver_observations(rows, reg, SERVER, DigestTransport(), strict_order=True).receipts
     assert sorted(ranged.collect()) == sorted(strict.collect())
+
+
+def test_moving_histories_twice_sends_only_what_failed(spark):
+    log = run_path(spark, "test-consolidate")
+    first = delivery_jobs.consolidate_datastreams(spark, data_dir("sf0.001"), response_log_path=log)
+    failed = {(r.batch_id, r.pos, r.attempt + 1) for r in first.where("not ok").collect()}
+    assert first.count() > len(failed) > 0
+    second = delivery_jobs.consolidate_datastreams(spark, data_dir("sf0.001"), response_log_path=log)
+    assert {(r.batch_id, r.pos, r.attempt) for r in second.collect()} == failed

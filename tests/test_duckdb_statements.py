@@ -2,7 +2,7 @@
 
 import pytest
 
-from obsrelay.operators import catalogue, checks, observations, profiles, readings, registry, responses, sketches, timing
+from obsrelay.operators import catalogue, checks, findings, observations, profiles, readings, registry, responses, sketches, timing
 from obsrelay.plans import catalogue as catalogue_jobs
 from obsrelay.plans import delivery as delivery_jobs
 from obsrelay.plans import readings as reading_jobs
@@ -56,6 +56,10 @@ CASES = {
     "deliver_observations": (delivery_jobs.deliver_observations, delivery_sink.DELIVERED_RECEIPTS_SQL),
     "delivery_report": (delivery_jobs.delivery_report, delivery_sink.DELIVERY_REPORT_SQL),
     "delivery_summary": (delivery_jobs.delivery_summary, delivery_sink.DELIVERY_SUMMARY_SQL),
+    "consolidate_datastreams": (delivery_jobs.consolidate_datastreams, delivery_sink.CONSOLIDATED_RECEIPTS_SQL),
+    "publish_observations": (response_jobs.publish_observations, responses.PUBLISHED_OBSERVATIONS_SQL),
+    "hourly_sensor_values": (reading_jobs.hourly_sensor_values, profiles.HOURLY_SENSOR_VALUES_SQL),
+    "sensor_validation_report": (reading_jobs.sensor_validation_report, findings.SENSOR_VALIDATION_REPORT_SQL),
     "retry_until_delivered": (delivery_jobs.retry_until_delivered, delivery_sink.RETRY_UNTIL_DELIVERED_SQL),
 }
 

@@ -1,5 +1,6 @@
 """Stream jobs end where the batch jobs are, across micro-batches and restarts."""
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -125,7 +126,26 @@ def test_success_rates_and_registry_streams(spark):
 def test_gap_alerts_cover_batch_gaps_when_in_order(spark):
     tables = split_tables(spark, "sf0.001", "readings", parts=1)
     alerts = streams.stream_gap_alerts(spark, tables, files_per_trigger=1).drop("alert_epoch")
-    assert rows(alerts) == rows(reading_jobs.reading_gaps(spark, tables))
+    assert rows(alerts.where("gap_end is not null")) == rows(reading_jobs.reading_gaps(spark, tables))
+
+
+def test_a_sensor_that_stops_for_good_raises_one_alert(spark):
+    # Made-up readings: "quiet" stops at 10:00, "busy" goes on in three further files.
+    base = run_path(spark, "test-silence")
+    rules = [("level", "m", 0.0, None, 600)]
+    prepare(spark).createDataFrame(
+        rules, "observed_property string, unit string, min_value double, max_value double, max_gap_seconds int"
+    ).write.parquet(f"{base}/tables/sensor_rules.parquet")
+    schema = "sensor_id string, observed_property string, timestamp timestamp"
+    day = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    out = None
+    for sensors, minutes in ((("quiet", "busy"), 600), (("busy",), 609), (("busy",), 615), (("busy",), 620), (("quiet",), 622)):
+        landed = [(s, "level", day + dt.timedelta(minutes=minutes)) for s in sensors]
+        spark.createDataFrame(landed, schema).coalesce(1).write.mode("append").parquet(f"{base}/tables/readings.parquet")
+        out = streams.stream_gap_alerts(spark, f"{base}/tables", out=f"{base}/out", checkpoint=f"{base}/checkpoint")
+        found = [(r.sensor_id, r.gap_end is None, r.gap_seconds) for r in out.orderBy("alert_epoch").collect()]
+        open_alert, end_alert = ("quiet", True, 900.0), ("quiet", False, 1320.0)
+        assert found == {600: [], 609: [], 615: [open_alert], 620: [open_alert], 622: [open_alert, end_alert]}[minutes]
 
 
 def test_preview_restart_neither_loses_nor_repeats(spark, env_tables):

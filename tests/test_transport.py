@@ -3,6 +3,7 @@
 import hashlib
 import json
 import pickle
+import socket
 
 from obsrelay.config import Connector
 from obsrelay.plans.delivery import transport_for
@@ -34,6 +35,15 @@ def test_http_transport_ships_settings_without_connections():
     assert copy.token == "test-token-not-real" and copy.timeout == 3.0 and copy._connections == {}
 
 
+def test_idle_connection_that_the_server_closed_is_opened_anew():
+    transport = HttpTransport()
+    conn = transport._connection("http", "example.invalid")
+    conn.sock, far_end = socket.socketpair()
+    assert transport._connection("http", "example.invalid").sock is not None
+    far_end.close()
+    assert transport._connection("http", "example.invalid").sock is None
+
+
 def test_transport_choice_by_server():
     assert isinstance(transport_for(Connector(base_url="https://rehearsal.invalid/v1.1")), DigestTransport)
     assert isinstance(transport_for(Connector(base_url="https://sta.example.org/v1.1")), HttpTransport)
