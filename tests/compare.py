@@ -27,7 +27,7 @@ def norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 6)
+        return round(value, 9)
     if isinstance(value, dt.datetime):
         if value.tzinfo is not None:
             value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
