@@ -69,16 +69,15 @@ def observation_previews(readings: DataFrame, connector: Connector = Connector()
 
 
 def observation_body(datastream_id: Column) -> Column:
-    """JSON text of the observation that is sent to the server."""
-    return F.to_json(
-        F.struct(
-            F.col("phenomenonTime"),
-            F.col("result"),
-            F.col("resultQuality"),
-            F.struct(datastream_id.alias("@iot.id")).alias("Datastream"),
-            F.col("parameters"),
-        )
+    """JSON text of the observation that is sent to the server; an unknown datastream is an explicit null."""
+    content = F.struct(
+        F.col("phenomenonTime"),
+        F.col("result"),
+        F.col("resultQuality"),
+        F.struct(datastream_id.alias("@iot.id")).alias("Datastream"),
+        F.col("parameters"),
     )
+    return F.when(datastream_id.isNull(), F.to_json(content, {"ignoreNullFields": "false"})).otherwise(F.to_json(content))
 
 
 def observation_rows(routed: DataFrame, *carry: str) -> DataFrame:

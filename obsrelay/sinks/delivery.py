@@ -122,16 +122,19 @@ def deliver_observations(
     receipts_path: str | None = None,
     tasks: int | None = None,
     strict_order: bool = True,
+    preview_if_unregistered: bool = True,
 ) -> Delivery:
     """Send one observation per routed reading and keep a receipt per request.
 
     ``tasks`` bounds the requests in flight; each sensor's readings
     go out in order unless ``strict_order`` is off (see
-    :func:`obsrelay.sinks.requests.send_requests`).
+    :func:`obsrelay.sinks.requests.send_requests`).  With
+    ``preview_if_unregistered`` off, an empty registry makes every reading
+    unmapped instead of giving previews.
     """
     spark = readings.sparkSession
     endpoint = connector.observations_endpoint
-    if endpoint is None or registry.isEmpty():
+    if endpoint is None or (preview_if_unregistered and registry.isEmpty()):
         mode = "preview" if endpoint is None else "live"
         return Delivery(mode, endpoint, None, None, observation_previews(readings, connector))
     # Route every reading once and keep the result: the send stage and the

@@ -109,6 +109,17 @@ def datastream_requests(ready: DataFrame, connector: Connector, attempt: Column
     return rows.withColumn("_key", attempt_key(F.col("entity_key"), F.col("attempt")))
 
 
+def planned_entities(todo: DataFrame, connector: Connector) -> DataFrame:
+    """(kind, key, body) of all entities to register; the Datastreams' parents have no ids yet."""
+    none = F.lit(None).cast("string")
+    streams = todo.select(
+        F.lit("datastream").alias("_kind"), F.col("sensor_id").alias("entity_key"),
+        datastream_body(none, none, none, connector).alias("_body"),
+    )
+    parents = parent_requests(todo, connector).select("_kind", "entity_key", "_body")
+    return parents.unionByName(streams).withColumnsRenamed({"_kind": "kind", "entity_key": "key", "_body": "body"})
+
+
 def entity_receipts(answers: DataFrame, with_attempt: bool = False) -> DataFrame:
     """Answers to entity requests as receipts: outcome, the id taken and the first 500 characters."""
     ok = receipt_ok(F.col("status_code"))
@@ -137,16 +148,9 @@ def register_entities(
     spark: SparkSession = readings.sparkSession
     if connector.server_root is None:
         todo = candidates(readings, registry, connector, skip_known)
-        none = F.lit(None).cast("string")
-        streams = todo.select(
-            F.lit("datastream").alias("_kind"), F.col("sensor_id").alias("entity_key"),
-            datastream_body(none, none, none, connector).alias("_body"),
-        )
-        parents = parent_requests(todo, connector).select("_kind", "entity_key", "_body")
-        preview = parents.unionByName(streams).select(
-            F.col("_kind").alias("kind"), F.col("entity_key").alias("key"), F.lit(False).alias("requested"),
-            F.lit(None).cast("int").alias("status_code"), F.lit(False).alias("ok"), F.lit(None).cast("string").alias("id"),
-            F.col("_body").alias("body"),
+        preview = planned_entities(todo, connector).select(
+            "kind", "key", F.lit(False).alias("requested"), F.lit(None).cast("int").alias("status_code"),
+            F.lit(False).alias("ok"), F.lit(None).cast("string").alias("id"), "body",
         )
         return Registration("preview", preview, None, None)
 
