@@ -2,7 +2,7 @@
 
 Each source gets a target number of words.  Of all document rates that reach
 the targets, the mix uses those nearest to "every document once" in relative
-entropy.  They are exponentially tilted: exp(lambda * size ** tilt), with one
+entropy, a document weighing size ** (1 - tilt).  They are exponentially tilted: exp(lambda * size ** tilt), with one
 lambda a source, and never above the largest number of copies.  Newton steps on
 the convex dual find all lambdas at once, from a distributed table of how often
 each size occurs.  Rates then become whole copies whose words add up.

@@ -10,6 +10,7 @@ every pair within the radius meets in at least one table: no link is missed.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Iterator
 from itertools import accumulate
 
@@ -24,6 +25,9 @@ from obsrelay.llm.rows import repeat_rows, row_key
 from obsrelay.llm.words import text_slices
 from obsrelay.session import materialize
 
+# A seed whose order of bit positions has little in common with the plain one.
+_SECOND_ORDER = 11
+
 
 def shingle_hashes(text: str, width: int) -> list[int]:
     """XXH64 (seed 42) of every run of ``width`` words, A-Z lower-cased; of the whole if it is shorter."""
@@ -72,54 +76,92 @@ def fingerprints(docs: DataFrame, width: int = 4) -> DataFrame:
     )
 
 
-def cover_masks(radius: int) -> list[int]:
-    """Bit masks such that any two words within the radius agree under at least one of them."""
+def cover_masks(radius: int, shuffle: int | None = None) -> list[int]:
+    """Bit masks such that any two words within the radius agree under at least one of them.
+
+    shuffle: seed of another order of the bit positions, for a second family.
+    """
     vectors = (1 << (radius + 1)) - 1
     places = [i % vectors + 1 for i in range(64)]
+    if shuffle is not None:
+        random.Random(shuffle).shuffle(places)
     masks = [sum(1 << i for i, v in enumerate(places) if (v & t).bit_count() % 2) for t in range(1, vectors + 1)]
     return [m - (1 << 64) if m >> 63 else m for m in masks]
 
 
-def near_links(points: DataFrame, radius: int = 4) -> DataFrame:
+def near_links(points: DataFrame, radius: int = 4, large: int = 1 << 16) -> DataFrame:
     """Links (a, b) that connect all fingerprints within the radius, directly or through others.
 
     points holds distinct fingerprints.  A bucket with n members gives fewer
-    than n links, not all its pairs.
+    than n links, not all its pairs.  No task holds a bucket of more than about
+    ``large`` members: these go to a second family of tables, whose keys also
+    hold the bits of the first.  At radius 4 both leave at most 20 bits open.
     """
     keys = F.array(*(
-        F.struct(F.lit(t).alias("t"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("k"))
+        F.struct(F.lit(t).cast("long").alias("t"), F.col("fingerprint").bitwiseAND(F.lit(mask)).alias("k"))
         for t, mask in enumerate(cover_masks(radius))
     ))
+    found = materialize(_links_in_buckets(points.select("fingerprint", F.inline(keys)), radius, large))
+    second = cover_masks(radius, _SECOND_ORDER)
+    finer = F.array(*(
+        F.struct(
+            (F.col("t") * len(second) + u).alias("t"),
+            F.col("k").bitwiseOR(F.col("a").bitwiseAND(F.lit(mask))).alias("k"),
+        )
+        for u, mask in enumerate(second)
+    ))
+    crowded = found.where("b is null").select(F.col("a").alias("fingerprint"), F.inline(finer))
+    links = found.where("b is not null").select("a", "b")
+    return links.union(_links_in_buckets(crowded, radius, None).select("a", "b")).distinct()
+
+
+def _links_in_buckets(members: DataFrame, radius: int, large: int | None) -> DataFrame:
+    """Links (a, b) within the buckets (t, k); members of too large a bucket come back as (a, null, t, k)."""
+
+    def rows(links: np.ndarray) -> pa.RecordBatch:
+        none = pa.nulls(len(links), pa.int64())
+        return pa.record_batch({"a": links[:, 0], "b": links[:, 1], "t": none, "k": none})
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = None
+        held, crowded = np.zeros((3, 0), np.int64), None
         for batch in batches:
-            t, k, x = (batch.column(c).to_numpy() for c in ("t", "k", "fingerprint"))
-            if held is not None:
-                t, k, x = (np.concatenate(pair) for pair in zip(held, (t, k, x), strict=True))
-            if not len(t):
+            part = np.stack([batch.column(c).to_numpy() for c in ("t", "k", "fingerprint")])
+            if crowded is not None:
+                # Rows are in order, so what belongs to the crowded bucket comes first.
+                more = int(((part[0] == crowded[0]) & (part[1] == crowded[1])).sum())
+                yield _members(part[:, :more])
+                if more < part.shape[1]:
+                    crowded = None
+                part = part[:, more:]
+            held = np.concatenate([held, part], axis=1)
+            if not held.shape[1]:
                 continue
-            last = len(t) - 1 - int(np.argmax(((t != t[-1]) | (k != k[-1]))[::-1])) if ((t != t[-1]) | (k != k[-1])).any() else -1
-            held = t[last + 1 :], k[last + 1 :], x[last + 1 :]
-            if last >= 0:
-                yield _bucket_links(t[: last + 1], k[: last + 1], x[: last + 1], radius)
-        if held is not None:
-            yield _bucket_links(*held, radius)
+            closed = np.flatnonzero((held[:2] != held[:2, -1:]).any(axis=0))
+            begin = int(closed[-1]) + 1 if len(closed) else 0
+            if begin:
+                yield rows(_bucket_links(*held[:, :begin], radius))
+            held = held[:, begin:]
+            if large is not None and held.shape[1] > large:
+                yield _members(held)
+                held, crowded = held[:, :0], held[:2, 0]
+        if held.shape[1]:
+            yield rows(_bucket_links(*held, radius))
 
     return (
-        points.select("fingerprint", F.inline(keys))
-        .repartition("t", "k")
-        .sortWithinPartitions("t", "k", "fingerprint")
-        .mapInArrow(link, "a long, b long")
-        .distinct()
+        members.repartition("t", "k").sortWithinPartitions("t", "k", "fingerprint").mapInArrow(link, "a long, b long, t long, k long")
     )
 
 
+def _members(bucket: np.ndarray) -> pa.RecordBatch:
+    t, k, x = bucket
+    return pa.record_batch({"a": x, "b": pa.nulls(len(x), pa.int64()), "t": t, "k": k})
+
+
 def _distance(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64))
 
 
-def _bucket_links(t: np.ndarray, k: np.ndarray, x: np.ndarray, radius: int) -> pa.RecordBatch:
+def _bucket_links(t: np.ndarray, k: np.ndarray, x: np.ndarray, radius: int) -> np.ndarray:
     """Links within each run of equal (t, k)."""
     first = np.flatnonzero(np.concatenate(([True], (t[1:] != t[:-1]) | (k[1:] != k[:-1]))))
     sizes = np.diff(np.append(first, len(t)))
@@ -128,8 +170,7 @@ def _bucket_links(t: np.ndarray, k: np.ndarray, x: np.ndarray, radius: int) -> p
     found = [np.stack([x[pairs], x[pairs + 1]], axis=1)[near]]
     for at, size in zip(first[sizes > 2], sizes[sizes > 2], strict=True):
         found.append(_spanning_links(x[at : at + size], radius))
-    links = np.concatenate(found)
-    return pa.record_batch({"a": links[:, 0], "b": links[:, 1]})
+    return np.concatenate(found)
 
 
 def _spanning_links(x: np.ndarray, radius: int) -> np.ndarray:

@@ -18,7 +18,7 @@ from obsrelay.llm.mixing import mix_sources, mixing_rates
 from obsrelay.llm.packing import pack_documents, plan_pieces, word_tokenizer
 from obsrelay.llm.quality import judge_quality
 from obsrelay.llm.repeated_sentences import remove_repeated_sentences, repeated_spans
-from obsrelay.llm.simhash import cover_masks, keep_one_of_each_group, near_copy_groups
+from obsrelay.llm.simhash import cover_masks, keep_one_of_each_group, near_copy_groups, near_links
 from obsrelay.llm.suffix_tree_scoring import score_documents
 from obsrelay.llm.url_rules import judge_urls
 from obsrelay.llm.vector_search import top_matches
@@ -114,6 +114,30 @@ def test_components_match_union_find(spark):
     assert all((roots[a] == roots[b]) == (group[a] is group[b]) for a, b in itertools.combinations(roots, 2))
 
 
+def test_crowded_buckets_lose_no_link(spark):
+    rng = random.Random(8)
+    centers = [rng.getrandbits(64) for _ in range(6)]
+    points = {0, *centers} | {c ^ sum({1 << rng.randrange(64) for _ in range(rng.randint(1, 7))}) for c in centers for _ in range(60)}
+    points |= {c & ~0xFFFFF | rng.getrandbits(20) for c in centers[:2] for _ in range(200)}
+    signed = [p - 2**64 if p >> 63 else p for p in points]
+    table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+
+    def groups(links):
+        group = {p: {p} for p in signed}
+        for a, b in links:
+            if group[a] is not group[b]:
+                group[a] |= group[b]
+                for x in group[b]:
+                    group[x] = group[a]
+        return {frozenset(g) for g in group.values()}
+
+    near = [(a, b) for a, b in itertools.combinations(signed, 2) if ((a ^ b) & (2**64 - 1)).bit_count() <= 4]
+    for large in (2, 40, 1 << 16):
+        links = [tuple(r) for r in near_links(table, 4, large).collect()]
+        assert groups(links) == groups(near)
+        assert all(((a ^ b) & (2**64 - 1)).bit_count() <= 4 for a, b in links)
+
+
 def test_near_copies_share_a_group(docs, none):
     rows = near_copy_groups(docs).collect()
     ids = {}
