@@ -154,10 +154,10 @@ def pack_documents(
     """Pack all rows of docs (doc_id, text) into sequences of at most ``longest`` tokens.
 
     A document's tokens are its ids followed by end_id; a null or empty text
-    is end_id alone.  Returns one row per piece: doc_id, start, length,
-    ids_crc32 (of the ids as little-endian unsigned 32-bit numbers),
-    doc_tokens, sequence_id, offset, sequence_length (the tier: a power of
-    two), and step_group.  Rows that repeat a doc_id are packed one by one;
+    is end_id alone.  Returns one row per piece: doc_id, start, length, ids
+    (the piece's tokens), ids_crc32 (of the ids as little-endian unsigned
+    32-bit numbers), doc_tokens, sequence_id, offset, sequence_length (the
+    tier: a power of two), and step_group.  Rows that repeat a doc_id are packed one by one;
     other columns are ignored.  The tokenizer file must be at the same path on
     every executor; by default it is ``$TOKENIZER_DIR/word_bpe_49k.json``.
     """
@@ -177,14 +177,15 @@ def pack_documents(
                 lengths = np.array([len(x) for x in ids])
                 doc, start, length, at, offset, sizes = plan_pieces(lengths, longest, shortest)
                 groups = _step_groups(sizes, max(1, held // step_tokens))
+                pieces = [ids[d][a : a + n] for d, a, n in zip(doc.tolist(), start.tolist(), length.tolist(), strict=True)]
                 yield pa.record_batch({
                     "doc_id": pa.concat_arrays(names).take(pa.array(doc)),
                     "start": start,
                     "length": length,
-                    "ids_crc32": pa.array(
-                        (zlib.crc32(ids[d][a : a + n]) for d, a, n in zip(doc.tolist(), start.tolist(), length.tolist(), strict=True)),
-                        pa.int64(),
+                    "ids": pa.ListArray.from_arrays(
+                        np.append(0, np.cumsum(length)).astype(np.int32), np.concatenate(pieces).view(np.int32)
                     ),
+                    "ids_crc32": pa.array(map(zlib.crc32, pieces), pa.int64()),
                     "doc_tokens": lengths[doc],
                     "sequence_id": sequence + at,
                     "offset": offset,
@@ -196,7 +197,7 @@ def pack_documents(
 
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
         pack,
-        "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
+        "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, sequence_id long, offset long,"
         " sequence_length long, step_group long",
     )
 

@@ -41,8 +41,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's tokens laid out in training sequences of up to 2048."""
-    return pack_documents(read_table(spark, tables_dir, "documents"))
+    """Where every document's tokens lie in training sequences of up to 2048, with a digest of each piece."""
+    return pack_documents(read_table(spark, tables_dir, "documents")).drop("ids")
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

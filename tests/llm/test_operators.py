@@ -170,6 +170,10 @@ def test_pieces_cover_all_tokens_once(docs, texts, none):
     text = next(t for i, t, *_ in texts if i == whole.doc_id)
     ids = [*tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, 1]
     assert whole.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes())
+    long = sorted((p for p in pieces if p.doc_id == 7), key=lambda p: p.start)
+    text = next(t for i, t, *_ in texts if i == 7)
+    assert [i for p in long for i in p.ids] == [*tokenizer.encode(text).tolist(), 1]
+    assert all(len(p.ids) == p.length and p.ids_crc32 == zlib.crc32(np.array(p.ids, "<u4").tobytes()) for p in pieces)
     assert pack_documents(none).count() == 0
 
 
