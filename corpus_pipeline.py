@@ -22,10 +22,16 @@ from obsrelay.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """Documents in a language that the labelled ones teach; texts without letters go.
+
+    Where no language is labelled, every text with letters stays.
+    """
     found = identify_languages(docs.withColumn("held_out", fold(4) == 2))
     rejected = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("row_key").alias("row_key_")).distinct()
-    kept = docs.withColumn("row_key_", row_key()).join(materialize(rejected), "row_key_", "left_anti")
+    unread = materialize(rejected)
+    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+    keyed = docs.withColumn("key_", row_key())
+    kept = keyed.join(unread, (F.col("key_") == F.col("row_key_")) & ~lettered, "left_anti")
     return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 

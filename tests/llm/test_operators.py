@@ -10,7 +10,9 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from obsrelay.llm.components import connected_components
 from obsrelay.llm.language import identify_languages
 from obsrelay.llm.license_scan import scan_licenses
@@ -205,6 +207,15 @@ def test_languages_of_held_out_texts(docs, none):
     assert identify_languages(none.selectExpr("*", "false as held_out")).count() == 0
 
 
+def test_unlabelled_texts_stay_if_they_have_letters(spark, docs, texts):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = known_language(spark, unlabelled, "")
+    assert kept.columns == docs.columns
+    lettered = [str(i) for i, t, *_ in texts if re.search("[a-z]", t or "", re.I)]
+    assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(lettered)
+    assert sorted(str(r.doc_id) for r in known_language(spark, docs, "").collect()) == sorted(lettered)
+
+
 def test_license_notices_are_found_where_they_stand(spark, none):
     text = "Été – released under the MIT license. More words here."
     rows = [(1, text), (2, "Released a book under the bridge"), (3, None), (4, "")]
