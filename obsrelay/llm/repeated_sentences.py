@@ -5,6 +5,11 @@ just long enough to hold ``min_words`` words and at least two sentences; one
 such span starts at each sentence and one ends at each.  Spans are hashed and
 joined over the whole corpus, and every sentence under a repeated span that is
 not the span's first occurrence goes.  Single common sentences stay.
+
+A passage may also start and end inside sentences of another text.  So runs of
+33 words are compared as well.  They start at the word with the smallest hash
+of every nine neighbours, which depends on nothing but these words: wherever a
+passage of 50 words stands, the same two such runs or more lie within it.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from obsrelay.session import materialize
 
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 _LONG_SENTENCE = 32
+_RUN = _LONG_SENTENCE + 1
+_WINDOW = 9
 _FILTER_SHIFT = np.uint64(43)
 
 
@@ -66,6 +73,25 @@ def spans(first: np.ndarray, row_ends: np.ndarray, n_words: int, min_words: int)
     return pairs[new, 0], pairs[new, 1]
 
 
+def runs(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """First words of the runs to compare, in all rows; bounds: the rows' first words and the last one's end.
+
+    A row's first and last words are in a run too, so that nothing is left of
+    a text that is repeated as a whole.
+    """
+    begins, ends = bounds[:-1], bounds[1:]
+    whole = ends - begins >= _RUN
+    found = [begins[whole], ends[whole] - _RUN]
+    if len(hashes) >= _WINDOW:
+        smallest = np.arange(len(hashes) - _WINDOW + 1)
+        row_ends = np.repeat(ends, ends - begins)
+        inside = smallest + _WINDOW <= row_ends[smallest]
+        at = smallest + np.lib.stride_tricks.sliding_window_view(hashes, _WINDOW).argmin(axis=1)
+        at = at[inside]
+        found.append(at[at + _RUN <= row_ends[at]])
+    return np.unique(np.concatenate(found))
+
+
 def sentence_spans(docs: DataFrame, min_words: int = 20, wanted: Broadcast | None = None) -> DataFrame:
     """(h, doc_id, row_key, start, stop, again) of every span; start and stop are byte positions in the text.
 
@@ -83,6 +109,9 @@ def sentence_spans(docs: DataFrame, min_words: int = 20, wanted: Broadcast | Non
             first = sentence_starts(data, words, ends, hashes, bounds)
             rows = np.searchsorted(bounds, first, side="right") - 1
             a, b = spans(first, bounds[rows + 1], len(words), min_words)
+            begins = runs(hashes, bounds)
+            both = np.unique(np.append(a, begins) << 32 | np.append(b, begins + _RUN))
+            a, b = both >> 32, both & 0xFFFFFFFF
             h = hash_runs(hashes, a, b)
             rows = np.searchsorted(bounds, a, side="right") - 1
             # A span reaches to the next sentence's first byte, so that what stays keeps its own spacing.

@@ -98,6 +98,23 @@ def test_repeated_passages_stay_in_the_first_document_only(spark, docs, none):
     assert remove_repeated_sentences(none).count() == 0
 
 
+def test_passages_spliced_into_sentences_are_found_wherever_they_stand(spark):
+    rows, spliced = [], []
+    for i in range(120):
+        passage = prose(1000 + i, 51).replace(".", "" if i % 2 else ".").split()
+        for copy in range(2):
+            around = prose(2000 + 2 * i + copy, 60 + i % 13).replace(".", "").split()
+            at = 20 + (7 * i + 5 * copy) % 30
+            rows.append((2 * i + copy, " ".join(around[:at] + passage + around[at:])))
+        spliced.append((2 * i + 1, around[:at], around[at:]))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r.doc_id: r.text.split() for r in remove_repeated_sentences(table).collect()}
+    assert all(left[i] == text.split() for i, text in rows if i % 2 == 0)
+    for i, before, after in spliced:
+        assert left[i][: len(before)] == before and left[i][-len(after) :] == after
+        assert len(left[i]) <= len(before) + len(after) + 51 - 33
+
+
 def test_masks_cover_all_small_differences():
     masks = [m & (2**64 - 1) for m in cover_masks(2)]
     assert all(any(not m & (1 << a | 1 << b) for m in masks) for a, b in itertools.combinations(range(64), 2))
