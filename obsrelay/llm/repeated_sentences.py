@@ -120,7 +120,7 @@ def sentence_spans(docs: DataFrame, min_words: int = 20, wanted: Broadcast | Non
             again = np.zeros(len(a), bool)
             again[order[1:]] = (h[order[1:]] == h[order[:-1]]) & (rows[order[1:]] == rows[order[:-1]])
             if wanted is not None:
-                picked = (wanted.value[h >> _FILTER_SHIFT] >> (h & np.uint64(63))) & np.uint64(1) > 0
+                picked = may_hold(wanted.value, h)
                 a, h, rows, stop, again = a[picked], h[picked], rows[picked], stop[picked], again[picked]
             taken = pa.array(rows)
             yield pa.record_batch({
@@ -151,6 +151,11 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     return table
 
 
+def may_hold(table: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """Whether each hash may be among those that ``hash_filter`` made the table of."""
+    return (table[h >> _FILTER_SHIFT] >> (h & np.uint64(63))) & np.uint64(1) > 0
+
+
 def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """(doc_id, row_key, first_doc_id, start, stop): what has to go, overlapping spans merged.
 

@@ -7,62 +7,34 @@ likelihood-ratio test); it then keeps its own discounted probabilities for
 those words and leaves the rest of its mass to the shorter context.  A
 document is scored word by word from the longest suffix that is a state.
 
-Counts cover every training document.  Word counts stay a distributed table of
-any size.  Only words and word sequences that make up at least ``min_share``
-of all training tokens can form states, so each level of the tree has at most
-``1 / min_share`` entries however large the corpus is; that bound is what lets
-the tree be sent to the executors.
+Every word sequence that occurs ``least`` times can form a state, however large
+the corpus is, so the tree is a distributed table.  A text's score is a sum
+over the words and sequences in it: each brings what it changes against the
+shorter context.  These values are joined to the documents by sequence; only
+the most frequent ones, a fixed number, are sent to the executors beforehand,
+which spares the join most of its rows.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from obsrelay.llm.repeated_sentences import hash_filter, may_hold
 from obsrelay.llm.words import Tally, add_up, mix, text_slices, word_hashes
 from obsrelay.session import materialize
 
 END = np.uint64(0x5851F42D4C957F2D)
-_ID_BITS = np.uint64(22)
-_ID_MASK = np.uint64((1 << 22) - 1)
 _SPREAD = 0xD1342543DE82EF95
 _NONE = np.uint64(0)
-
-
-@dataclass
-class Lexicon:
-    """The frequent words, ordered by hash."""
-
-    hashes: np.ndarray
-    counts: np.ndarray
-
-    def ids(self, tokens: np.ndarray) -> np.ndarray:
-        """Place of each token in the lexicon plus one, or 0 for a token outside it."""
-        if not len(self.hashes):
-            return np.zeros(len(tokens), np.uint64)
-        at = np.minimum(np.searchsorted(self.hashes, tokens), len(self.hashes) - 1)
-        return np.where(self.hashes[at] == tokens, at + 1, 0).astype(np.uint64)
-
-
-@dataclass
-class Level:
-    """Sequences of one length: what their last word scores, and what the state they lead to leaves over."""
-
-    keys: np.ndarray
-    log_p: np.ndarray
-    log_rest: np.ndarray
-
-    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        if not len(self.keys):
-            return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return at, (self.keys[at] == keys) & (keys != _NONE)
+_SENT_AHEAD = 1_500_000
+_SLOTS = 1 << 22
 
 
 def tokens_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -77,17 +49,16 @@ def tokens_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return tokens, np.append(0, ends + 1)
 
 
-def first_level(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Keys of all pairs of neighbours; 0 where a row begins or a word is not in the lexicon."""
-    before = np.append(_NONE, ids[:-1])
-    before[bounds[:-1]] = 0
-    return np.where((before > 0) & (ids > 0), (mix(before) & ~_ID_MASK) | ids, _NONE)
-
-
-def next_level(keys: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Keys of sequences one word longer, from the keys that end one token earlier."""
-    before = np.append(_NONE, keys[:-1])
-    return np.where((before > 0) & (ids > 0) & (keys > 0), (mix(before) & ~_ID_MASK) | ids, _NONE)
+def sequence_keys(tokens: np.ndarray, bounds: np.ndarray, depth: int) -> Iterator[np.ndarray]:
+    """Keys of the sequences of 1, 2, ... depth + 1 words that end at each token; 0 where a row has too few before it."""
+    keys = tokens
+    yield keys
+    for _ in range(depth):
+        before = np.append(_NONE, keys[:-1])
+        before[bounds[:-1]] = 0
+        with np.errstate(over="ignore"):
+            keys = np.where(before > 0, mix(before * np.uint64(_SPREAD) + tokens), _NONE)
+        yield keys
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -108,8 +79,8 @@ def _count_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"h": keys.view(np.int64), "c": counts.astype(np.int64)})
 
 
-def sequence_counts(docs: DataFrame, lexicon, depth: int, buckets: int, least: int) -> DataFrame:
-    """(level, k, c): word sequences of 2 to depth + 1 frequent words that occur at least ``least`` times.
+def sequence_counts(docs: DataFrame, depth: int, buckets: int, least: int) -> DataFrame:
+    """(level, k, c): word sequences of 2 to depth + 1 words that occur at least ``least`` times.
 
     Every task counts its own sequences and sends sorted runs of keys, a
     column block per bucket instead of a row per sequence.  A bucket holds an
@@ -137,10 +108,8 @@ def sequence_counts(docs: DataFrame, lexicon, depth: int, buckets: int, least: i
         tallies = [Tally() for _ in range(depth)]
         for part in text_slices(batches):
             tokens, bounds = tokens_of(part.column("text"))
-            ids = lexicon.value.ids(tokens)
-            keys = None
-            for level, tally in enumerate(tallies, 1):
-                keys = first_level(ids, bounds) if keys is None else next_level(keys, ids)
+            longer = list(sequence_keys(tokens, bounds, depth))[1:]
+            for level, (tally, keys) in enumerate(zip(tallies, longer, strict=True), 1):
                 for found in tally.add(keys[keys > 0]):
                     yield from blocks(level, *found)
         for level, tally in enumerate(tallies, 1):
@@ -171,64 +140,87 @@ def _unplanes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def build_tree(
-    lexicon: Lexicon, total: int, distinct: int, found: list[tuple[np.ndarray, np.ndarray]], evidence: float
-) -> tuple[np.ndarray, list[Level]]:
-    """The retained states from sequence counts per level, each ordered by key.
+def sequence_links(docs: DataFrame, depth: int, wanted: Broadcast) -> DataFrame:
+    """(k, context, suffix): for each sequence that the filter lets pass, its keys without the last and the first word."""
 
-    Returns log10 of the mass that each lexicon word's state leaves to the
-    root (0 where the word is no state), and the levels.
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sent = np.zeros(_SLOTS, np.uint64)
+        for part in text_slices(batches):
+            tokens, bounds = tokens_of(part.column("text"))
+            shorter = None
+            for keys in sequence_keys(tokens, bounds, depth):
+                if shorter is not None:
+                    at = np.flatnonzero((keys > 0) & may_hold(wanted.value, keys))
+                    at = at[sent[keys[at] % np.uint64(_SLOTS)] != keys[at]]
+                    found, first = np.unique(keys[at], return_index=True)
+                    at = at[first]
+                    sent[found % np.uint64(_SLOTS)] = found
+                    yield pa.record_batch({
+                        "k": found.view(np.int64), "context": shorter[at - 1].view(np.int64), "suffix": shorter[at].view(np.int64)
+                    })
+                shorter = keys
+
+    links = docs.select("text").mapInArrow(find, "k long, context long, suffix long")
+    return links.groupBy("k").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix"))
+
+
+def tree_values(words: DataFrame, sequences: DataFrame, depth: int, space: float, evidence: float) -> DataFrame:
+    """(k, n, value, base, known): what each occurrence of a word or sequence adds to a text's log10 probability.
+
+    words: (h, c); sequences: (level, k, c, context, suffix).  A word's base is
+    its frequency against that of an unknown word; known is 1 for words.
     """
-    root = (lexicon.counts + 0.5) / (total + 0.5 * (distinct + 1))
-    contexts = mix(np.arange(1, len(root) + 1, dtype=np.uint64)) & ~_ID_MASK
-    context_counts, levels, rests = lexicon.counts, [], []
-    for keys, counts in found:
-        order = np.argsort(contexts)
-        place = order[np.minimum(np.searchsorted(contexts[order], keys & ~_ID_MASK), len(order) - 1)] if len(order) else np.zeros(0, int)
-        seen = context_counts[place]
-        ids = (keys & _ID_MASK).astype(np.int64) - 1
-        shorter = root[ids]
-        if levels:
-            last = (contexts_from[place] & _ID_MASK).astype(np.uint64)
-            below = (mix(last) & ~_ID_MASK) | (ids + 1).astype(np.uint64)
-            at, hit = levels[0].find(below)
-            backed = shorter * 10.0 ** rests[0][last.astype(np.int64) - 1]
-            shorter = np.where(hit & ~np.isnan(levels[0].log_p[at]), 10.0 ** levels[0].log_p[at], backed) if len(levels[0].keys) else backed
-        expected = seen * shorter
-        gain = counts * np.log(np.maximum(counts, 1) / expected) - (counts - expected)
-        kept = (counts > expected) & (gain > evidence)
-        p = np.where(kept, (counts - 0.5) / np.maximum(seen, counts), 0.0)
-        own = np.bincount(place[kept], p[kept], len(contexts))
-        taken = np.bincount(place[kept], shorter[kept], len(contexts))
-        rest = np.where(own > 0, np.log10(np.maximum(1 - own, 1e-9) / np.maximum(1 - taken, 1e-9)), 0.0)
-        rests.append(rest)
-        if levels:
-            levels[-1].log_rest = rest
-        levels.append(Level(keys, np.where(kept, np.log10(np.maximum(p, 1e-300)), np.nan), np.zeros(len(keys))))
-        contexts, contexts_from, context_counts = mix(keys) & ~_ID_MASK, keys, counts
-    return rests[0] if rests else np.zeros(len(root)), levels
-
-
-def score_tokens(ids: np.ndarray, bounds: np.ndarray, root: np.ndarray, rest: np.ndarray, levels: list[Level]) -> np.ndarray:
-    """log10 probability of each token; root is 0 where a token's own frequency is added later."""
-    scores, keys = root, None
-    left = np.append(0.0, rest)[np.append(_NONE, ids[:-1]).astype(np.int64)]
-    left[bounds[:-1]] = 0
-    for level in levels:
-        keys = first_level(ids, bounds) if keys is None else next_level(keys, ids)
-        at, hit = level.find(keys)
-        scores = scores + left
-        if len(level.keys):
-            own = np.where(hit, level.log_p[at], np.nan)
-            scores = np.where(np.isnan(own), scores, own)
-            left = np.append(0.0, np.where(hit, level.log_rest[at], 0.0)[:-1])
-            left[bounds[:-1]] = 0
-    return scores
-
-
-def score_documents(
-    docs: DataFrame, depth: int = 2, min_share: float = 2.5e-7, evidence: float = 10.0
-) -> DataFrame:
+    root = F.log10((F.col("c") + 0.5) / F.lit(space))
+    shorter = words.select(F.col("h").alias("k"), F.col("c").alias("n"), root.alias("score"))
+    gained = F.col("score") - F.lit(math.log10(0.5 / space))
+    parts = [shorter.select("k", "n", gained.alias("value"), gained.alias("base"), F.lit(1).alias("known"))]
+    expected = F.col("seen") * F.pow(F.lit(10.0), "less")
+    gain = F.col("n") * F.log(F.col("n") / expected) - (F.col("n") - expected)
+    for level in range(1, depth + 1):
+        tested = materialize(
+            sequences.where(F.col("level") == level).withColumnRenamed("c", "n")
+            .join(shorter.select(F.col("k").alias("context"), F.col("n").alias("seen")), "context")
+            .join(shorter.select(F.col("k").alias("suffix"), F.col("score").alias("less")), "suffix")
+            .select(
+                "k", "context", "n", "less",
+                F.when((F.col("n") > expected) & (gain > evidence), (F.col("n") - 0.5) / F.greatest("seen", "n")).alias("p"),
+            )
+        )
+        left = F.greatest(1 - F.sum("p"), F.lit(1e-9)) / F.greatest(1 - F.sum(F.pow(F.lit(10.0), "less")), F.lit(1e-9))
+        rests = materialize(tested.where("p is not null").groupBy("context").agg(F.log10(left).alias("rest")))
+        backed = F.col("less") + F.coalesce("rest", F.lit(0.0))
+        shorter = materialize(
+            tested.join(rests, "context", "left").select(
+                "k", "n", F.coalesce(F.log10("p"), backed).alias("score"), (F.log10("p") - backed).alias("value")
+            )
+        )
+        none = [F.lit(0.0).alias("base"), F.lit(0).alias("known")]
+        parts.append(shorter.where("value is not null").select("k", "n", "value", *none))
+        parts.append(rests.select(F.col("context").alias("k"), F.lit(0).cast("long").alias("n"), F.col("rest").alias("value"), *none))
+    every = parts[0]
+    for part in parts[1:]:
+        every = every.unionByName(part)
+    return every.groupBy("k").agg(
+        F.max("n").alias("n"), F.sum("value").alias("value"), F.sum("base").alias("base"), F.max("known").alias("known")
+    )
+
+
+def most_frequent(values: DataFrame, most: int) -> tuple[np.ndarray, ...]:
+    """Keys in order, value, base and known of the most frequent entries, at most so many."""
+    power = F.floor(F.log2(F.greatest("n", F.lit(1)))).cast("int")
+    least, held = 64, 0
+    for row in sorted(values.groupBy(power.alias("power")).count().collect(), reverse=True):
+        held += row["count"]
+        if held > most:
+            break
+        least = row["power"]
+    table = values.where(power >= least).drop("n").toArrow()
+    keys = table["k"].to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], *(table[c].to_numpy()[order] for c in ("value", "base", "known"))
+
+
+def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: float = 10.0) -> DataFrame:
     """Score every row of docs (doc_id, text, held_out) by a tree learned from the rows not held out.
 
     Returns doc_id, held_out, n_tokens, n_known (tokens seen in training),
@@ -246,66 +238,67 @@ def score_documents(
     train = docs.where(~F.col("held_out"))
     counts = materialize(word_counts(train))
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
-    least = max(2, math.ceil(total * min_share))
-    frequent = counts.where(F.col("c") >= least).toArrow()
-    order = np.argsort(frequent["h"].to_numpy().view(np.uint64))
-    lexicon = Lexicon(
-        frequent["h"].to_numpy().view(np.uint64)[order], frequent["c"].to_numpy().astype(np.float64)[order]
-    )
-    shared_lexicon = spark.sparkContext.broadcast(lexicon)
-    buckets = max(4, math.ceil(total / 1_500_000))
-    sequences = sequence_counts(train, shared_lexicon, depth, buckets, least).toArrow() if total else None
-    found = []
-    for level in range(1, depth + 1) if total else ():
-        mine = sequences["level"].to_numpy() == level
-        keys, seen = sequences["k"].to_numpy()[mine].view(np.uint64), sequences["c"].to_numpy()[mine]
-        order = np.argsort(keys)
-        found.append((keys[order], seen[order].astype(np.float64)))
-    tree = spark.sparkContext.broadcast(build_tree(lexicon, total, distinct, found, evidence))
-    space = total + 0.5 * (distinct + 1)
+    space = float(total + 0.5 * (distinct + 1))
+    spark_context = spark.sparkContext
+    found = materialize(sequence_counts(train, depth, max(4, math.ceil(total / 1_500_000)), least))
+    wanted = spark_context.broadcast(hash_filter(found.select(F.col("k").alias("h"))))
+    sequences = found.join(sequence_links(train, depth, wanted), "k")
+    values = materialize(tree_values(counts, sequences, depth, space, evidence))
+    ahead = spark_context.broadcast(most_frequent(values, _SENT_AHEAD))
+    valued = spark_context.broadcast(hash_filter(values.select(F.col("k").alias("h"))))
+    unknown = math.log10(0.5 / space)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, (rest, levels) = shared_lexicon.value, tree.value
-        frequency = np.append(0.0, np.log10((words.counts + 0.5) / space))
+        frequent, *columns = ahead.value
         for part in text_slices(batches):
             tokens, bounds = tokens_of(part.column("text"))
-            ids = words.ids(tokens)
-            base = frequency[ids.astype(np.int64)]
-            scores = score_tokens(ids, bounds, base, rest, levels)
-            rows = part.num_rows
-            rare = np.flatnonzero(ids == 0)
-            owner = np.repeat(np.arange(rows), np.diff(bounds))[rare]
+            rows, sizes = part.num_rows, np.diff(bounds)
+            owner = np.repeat(np.arange(rows), sizes)
+            sums = [sizes * unknown, sizes * unknown, np.zeros(rows)]
+            rare, owners = [], []
+            for keys in sequence_keys(tokens, bounds, depth):
+                open_ = (keys > 0) & may_hold(valued.value, keys)
+                if len(frequent):
+                    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
+                    hit = open_ & (frequent[at] == keys)
+                    sums = [x + np.bincount(owner[hit], c[at[hit]], rows) for x, c in zip(sums, columns, strict=True)]
+                    open_ &= ~hit
+                rare.append(keys[open_])
+                owners.append(owner[open_])
+            rare, owners = np.concatenate(rare), np.concatenate(owners)
             uid = part.column("uid").to_numpy()
             none = np.zeros(len(rare))
             yield pa.record_batch({
-                "uid": np.append(uid, uid[owner]),
+                "uid": np.append(uid, uid[owners]),
                 "doc_id": pa.concat_arrays([part.column("doc_id"), pa.nulls(len(rare), pa.int64())]),
                 "held_out": pa.concat_arrays([part.column("held_out"), pa.nulls(len(rare), pa.bool_())]),
-                # A document's own row needs no count; a key of its own spreads these rows over the join.
-                "h": np.append(mix(uid.astype(np.uint64)), tokens[rare]).view(np.int64),
+                # A document's own row needs no value; a key of its own spreads these rows over the join.
+                "k": np.append(mix(uid.astype(np.uint64)), rare).view(np.int64),
                 "rare": np.append(np.zeros(rows, np.int32), np.ones(len(rare), np.int32)),
-                "n_tokens": np.append(np.diff(bounds), none.astype(np.int64)),
-                "n_known": np.append(np.add.reduceat((ids > 0).astype(np.int64), bounds[:-1]), none.astype(np.int64)),
-                "base_score": np.append(np.add.reduceat(base, bounds[:-1]), none),
-                "score": np.append(np.add.reduceat(scores, bounds[:-1]), none),
+                "n_tokens": np.append(sizes, none.astype(np.int64)),
+                "n_known": np.append(sums[2], none).astype(np.int64),
+                "base_score": np.append(sums[1], none),
+                "score": np.append(sums[0], none),
             })
 
     scored = docs.withColumn("uid", F.monotonically_increasing_id()).mapInArrow(
         score,
-        "uid long, doc_id long, held_out boolean, h long, rare int, n_tokens long, n_known long, base_score double, score double",
+        "uid long, doc_id long, held_out boolean, k long, rare int, n_tokens long, n_known long, base_score double, score double",
     )
-    known = F.col("rare") * F.when(F.col("c").isNotNull(), 1).otherwise(0)
-    own = F.col("rare") * F.log10((F.coalesce("c", F.lit(0)) + 0.5) / F.lit(float(space)))
+
+    def joined(column: str):
+        return F.when(F.col("rare") == 1, F.coalesce(column, F.lit(0))).otherwise(0)
+
     return (
-        scored.join(counts, "h", "left")
+        scored.join(values, "k", "left")
         .groupBy("uid")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("held_out").alias("held_out"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + known).alias("n_known"),
-            F.sum(F.col("base_score") + own).alias("base_score"),
-            F.sum(F.col("score") + own).alias("score"),
+            F.sum(F.col("n_known") + joined("known")).alias("n_known"),
+            F.sum(F.col("base_score") + joined("base")).alias("base_score"),
+            F.sum(F.col("score") + joined("value")).alias("score"),
         )
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"), "base_score", "score")
     )

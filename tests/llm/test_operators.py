@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import known_language
+from obsrelay.llm import suffix_tree_scoring
 from obsrelay.llm.components import connected_components
 from obsrelay.llm.language import identify_languages
 from obsrelay.llm.license_scan import scan_licenses
@@ -84,6 +85,40 @@ def test_base_scores_match_word_frequencies_and_the_tree_gains_on_copies(docs, t
     assert score_documents(none.selectExpr("*", "false as held_out")).count() == 0
 
 
+@pytest.mark.parametrize("ahead", [0, 1_000_000])
+def test_scores_match_a_tree_of_all_contexts_seen_twice(spark, monkeypatch, ahead):
+    monkeypatch.setattr(suffix_tree_scoring, "_SENT_AHEAD", ahead)
+    said = [prose(i, 30) for i in range(60)]
+    rows = [(i, t + " " + said[i // 2], i % 7 == 3) for i, t in enumerate(said)]
+    tokens = {i: [*WORD.findall(t.lower()), "<end>"] for i, t, _ in rows}
+    seen = Counter(
+        tuple(tokens[i][a : a + n]) for i, _, out in rows if not out for n in (1, 2, 3) for a in range(len(tokens[i]) - n + 1)
+    )
+    words = {k[0]: c for k, c in seen.items() if len(k) == 1}
+    space = sum(words.values()) + 0.5 * (len(words) + 1)
+    own, rest = {}, {}
+
+    def p(run):
+        if len(run) == 1:
+            return (words.get(run[0], 0) + 0.5) / space
+        return own[run] if run in own else rest.get(run[:-1], 1.0) * p(run[1:])
+
+    for n in (2, 3):
+        sums = {}
+        for run, c in seen.items():
+            if len(run) == n and c >= 2:
+                context, less = seen[run[:-1]], p(run[1:])
+                if c > context * less and c * math.log(c / (context * less)) - (c - context * less) > 10:
+                    sums.setdefault(run[:-1], []).append((run, (c - 0.5) / context, less))
+        for context, found in sums.items():
+            own |= {run: mine for run, mine, _ in found}
+            rest[context] = max(1 - sum(x[1] for x in found), 1e-9) / max(1 - sum(x[2] for x in found), 1e-9)
+    assert min(seen[run] for run in own) == 2
+    want = {i: sum(math.log10(p(tuple(ws[max(0, k - 2) : k + 1]))) for k in range(len(ws))) for i, ws in tokens.items()}
+    got = score_documents(spark.createDataFrame(rows, "doc_id long, text string, held_out boolean")).collect()
+    assert {r.doc_id: r.score for r in got} == pytest.approx(want)
+
+
 def test_repeated_passages_stay_in_the_first_document_only(spark, docs, none):
     passage, own = prose(100, 60), [prose(i, 50) for i in (101, 102, 103)]
     rows = [(1, own[0] + " " + passage), (2, passage + ". " + own[1]), (3, own[2]), (4, None)]
