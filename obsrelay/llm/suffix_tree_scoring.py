@@ -242,7 +242,7 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
     spark_context = spark.sparkContext
     found = materialize(sequence_counts(train, depth, max(4, math.ceil(total / 1_500_000)), least))
     wanted = spark_context.broadcast(hash_filter(found.select(F.col("k").alias("h"))))
-    sequences = found.join(sequence_links(train, depth, wanted), "k")
+    sequences = materialize(found.join(sequence_links(train, depth, wanted), "k"))
     values = materialize(tree_values(counts, sequences, depth, space, evidence))
     ahead = spark_context.broadcast(most_frequent(values, _SENT_AHEAD))
     valued = spark_context.broadcast(hash_filter(values.select(F.col("k").alias("h"))))
