@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsrelay.llm.filter_audit import audit_filters
 from obsrelay.llm.language import identify_languages
 from obsrelay.llm.license_scan import scan_licenses
 from obsrelay.llm.mixing import mixing_rates
 from obsrelay.llm.packing import pack_documents
+from obsrelay.llm.periodic_runs import collapse_runs
 from obsrelay.llm.quality import judge_quality
 from obsrelay.llm.repeated_sentences import repeated_spans
 from obsrelay.llm.simhash import near_copy_groups
 from obsrelay.llm.suffix_tree_scoring import score_documents
 from obsrelay.llm.url_rules import UrlRule, judge_urls
 from obsrelay.llm.vector_search import top_matches
+from obsrelay.llm.web_archive import read_archive, write_archive
+from obsrelay.session import run_path
 from obsrelay.sources.tables import read_table
 
 
@@ -89,3 +93,33 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """License notices in all documents, with how much of the notice is there and where."""
     return scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each language in every order they could run in."""
+    return audit_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def run_summaries(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, with digests of all its runs and of its text without repetitions."""
+    longest = F.array_max(
+        F.transform("runs", lambda r: F.struct(r["length"], (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return collapse_runs(docs).withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        "longest.length",
+        (-F.col("longest.period")).alias("period"),
+        F.floor(1000 * F.col("longest.length") / -F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crawled page's archive record, read back from an archive that keeps each payload once."""
+    archive = run_path(spark, "archives")
+    write_archive(read_table(spark, tables_dir, "pages"), archive)
+    return read_archive(spark, archive).drop("headers")

@@ -29,3 +29,17 @@ def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
     return out.withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_").cast("int")))).select(
         *(F.col(f"`{c}`") for c in docs.columns)
     )
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, uses: str) -> DataFrame:
+    """rows with the columns of lookup, which has every key once and how many rows use it.
+
+    Keys that more than one row in 10,000 uses are fewer than 10,000; they are
+    broadcast, so that no task gets all rows of one of them.  The others are
+    shuffled.
+    """
+    total = lookup.agg(F.sum(uses)).first()[0] or 0
+    often = F.col(uses) > max(total / 10_000, 1)
+    frequent = F.broadcast(lookup.where(often))
+    rest = rows.join(frequent.select(key), key, "left_anti").join(lookup.where(~often), key)
+    return rows.join(frequent, key).unionByName(rest)
