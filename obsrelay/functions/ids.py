@@ -5,43 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from obsrelay.functions.json import is_json_null, is_object, member, parse_json_text, scalar_text
+from obsrelay.functions.json import member, parse_json_text, scalar_text
 
 # A parenthesised group that ends the Location header, e.g. Things('ab12').
 _FINAL_GROUP = r"\(([^)]+)\)$"
 
 
-def id_from_body(body: Column) -> Column:
-    """``@iot.id``, else ``id``, of a JSON object body; null when neither is usable."""
-    doc = parse_json_text(body)
-    iot = member(doc, "@iot.id")
-    plain = member(doc, "id")
-    usable_iot = iot.isNotNull() & ~is_json_null(iot)
-    usable_plain = plain.isNotNull() & ~is_json_null(plain)
-    return F.when(is_object(doc), F.when(usable_iot, scalar_text(iot)).when(usable_plain, scalar_text(plain)))
-
-
 def id_from_location(location: Column) -> Column:
     group = F.regexp_extract(location, _FINAL_GROUP, 1)
     return F.when(location.rlike(_FINAL_GROUP), F.regexp_replace(group, r"^'+|'+$", ""))
 
 
-def has_body_id(body: Column) -> Column:
-    doc = parse_json_text(body)
-    iot = member(doc, "@iot.id")
-    plain = member(doc, "id")
-    return is_object(doc) & (
-        (iot.isNotNull() & ~is_json_null(iot)) | (plain.isNotNull() & ~is_json_null(plain))
-    )
-
-
-def resolve_id(body: Column, location: Column) -> Column:
-    """The id a server gave: from the JSON body first, the Location header second."""
-    return F.when(has_body_id(body), id_from_body(body)).otherwise(id_from_location(location))
-
-
 def with_server_id(df: DataFrame, body: str = "body", location: str = "location", out: str = "id") -> DataFrame:
-    """Add ``out``, the server id of each answer, as :func:`resolve_id` does.
+    """Add ``out``, the id a server gave: from the JSON body first, the Location header second.
+
+    In an object body ``@iot.id`` counts before ``id``; one that is null counts as missing.
 
     Staged projections parse each body once and type each id member once,
     instead of repeating the parse in every branch of one expression.

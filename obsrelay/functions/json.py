@@ -34,7 +34,8 @@ def parse_json_text(text: Column) -> Column:
     text behind it shows.
     """
     framed = F.from_json(
-        F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>", {"allowNonNumericNumbers": "true"}
+        F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<variant>",
+        {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"},
     )
     closed = F.lit(_END.replace("\\u0000", "\0"))
     whole = F.filter(

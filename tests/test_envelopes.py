@@ -72,6 +72,14 @@ def test_field_rules(spark, extra, field, expected):
     assert (expected is None) == (field in row.error_fields)
 
 
+def test_text_that_only_looks_like_json_is_malformed(spark):
+    # Made-up bodies as a sender prints them that forgets to encode its dictionary.
+    printed = [one().replace('"', "'"), "{'readings': []}", '{"readings": [], \'x\': 1}', "{readings: []}"]
+    env = envelopes(spark, [*printed, one(', "note": "it\'s fine"')])
+    assert [r.shape for r in read_envelopes(env).orderBy("batch_id").collect()] == ["malformed"] * 4 + ["readings"]
+    assert [r.batch_id for r in validation.accepted_readings(env).collect()] == [4]
+
+
 def test_repeated_member_keeps_last_value(spark):
     body = one(', "value": 2, "value": 3')
     (row,) = validation.validate_readings(envelopes(spark, [body])).collect()

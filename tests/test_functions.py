@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from obsrelay.functions.ids import resolve_id
+from obsrelay.functions.ids import with_server_id
 from obsrelay.functions.text import title_label
 from obsrelay.functions.time import render_time
 from obsrelay.session import prepare
@@ -50,9 +50,10 @@ def test_render_time(spark, instant, tz, text):
         ("", "https://s/Things(17)", "17"),
         ('{"id": 12.5}', None, "12.5"),
         ('{"other": 1}', None, None),
+        ("{'id': 5}", "https://s/Things(9)", "9"),
         (None, None, None),
     ],
 )
-def test_resolve_id(spark, body, location, expected):
+def test_server_id(spark, body, location, expected):
     df = prepare(spark).createDataFrame([(body, location)], "body string, location string")
-    assert df.select(resolve_id(F.col("body"), F.col("location"))).first()[0] == expected
+    assert with_server_id(df).first().id == expected
