@@ -29,6 +29,9 @@ class Connector:
     observed_properties_path: str = "/ObservedProperties"
     datastreams_path: str = "/Datastreams"
     observations_path: str = "/Observations"
+    # Requests that one sending task has open at once, and how long their receipts may wait to be written.
+    in_flight: int = 1
+    commit_seconds: float = 5.0
 
     @property
     def mode(self) -> str:

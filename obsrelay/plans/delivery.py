@@ -169,7 +169,7 @@ def resume_delivery(
         return observation_previews(pending, connector)
     path = run_path(spark, "receipts", "resume")
     pending = materialize(pending)
-    answers = send_observations(spark, pending, connector.observations_endpoint, transport or transport_for(connector), path)
+    answers = send_observations(spark, pending, connector, transport or transport_for(connector), path)
     numbered = answers.join(pending.select("batch_id", "pos", "attempt"), ["batch_id", "pos"])
     append_rows(_log_rows(numbered, F.col("attempt"), _next_id(log)), response_log_path or run_path(spark, "response-log"))
     return receipts_of(answers)
@@ -196,7 +196,7 @@ def retry_failed_deliveries(
         return observation_previews(pending, connector)
     path = run_path(spark, "receipts", "retry")
     answers = send_observations(
-        spark, pending, connector.observations_endpoint, transport or transport_for(connector), path,
+        spark, pending, connector, transport or transport_for(connector), path,
         key_suffix=F.col("attempt"),
     )
     attempts = answers.withColumn("attempt", F.element_at(F.split("_key", ":"), -1).cast("int"))
@@ -245,7 +245,7 @@ def consolidate_datastreams(
         return observation_previews(pending.drop("former_id", "attempt"), connector)
     pending = materialize(pending)
     answers = send_observations(
-        spark, pending, connector.observations_endpoint, transport or transport_for(connector),
+        spark, pending, connector, transport or transport_for(connector),
         run_path(spark, "receipts", "consolidate"), key_suffix=F.col("attempt"),
     )
     numbered = answers.join(pending.select("batch_id", "pos", "attempt", "former_id"), ["batch_id", "pos"])
@@ -288,7 +288,7 @@ def retry_until_delivered(
     for attempt in range(1, max_attempts + 1):
         suffix = None if attempt == 1 else F.lit(attempt)
         answers = send_observations(
-            spark, pending, connector.observations_endpoint, sender, f"{base}/attempt={attempt}", key_suffix=suffix
+            spark, pending, connector, sender, f"{base}/attempt={attempt}", key_suffix=suffix
         )
         rounds.append(answers.select("batch_id", "pos", "datastream_id", "status_code", F.lit(attempt).alias("attempt")))
         failed = answers.filter(~receipt_ok(F.col("status_code"))).select("batch_id", "pos")

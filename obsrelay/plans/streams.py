@@ -18,7 +18,7 @@ from obsrelay.plans.ingest import preview_envelopes
 from obsrelay.session import prepare, run_path
 from obsrelay.sinks.transport import Transport
 from obsrelay.sources.tables import read_table, stream_table
-from obsrelay.streaming import jobs
+from obsrelay.streaming import holding, jobs
 from obsrelay.streaming.common import latest_snapshot, read_epochs
 
 
@@ -67,6 +67,29 @@ def stream_forward(
     return jobs.read_report(spark, out)
 
 
+def stream_hold_and_forward(
+    spark: SparkSession,
+    tables_dir: str,
+    connector: Connector = REHEARSAL,
+    transport: Transport | None = None,
+    out: str | None = None,
+    checkpoint: str | None = None,
+    files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Forward envelopes as they land; hold readings until the registry, read as a stream too, knows their sensor."""
+    prepare(spark)
+    out, checkpoint = _paths(spark, "hold-and-forward", out, checkpoint)
+    holding.hold_and_forward_stream(
+        stream_table(spark, tables_dir, "envelopes", files_per_trigger),
+        stream_table(spark, tables_dir, "registry", files_per_trigger),
+        connector,
+        transport or transport_for(connector),
+        out,
+        checkpoint,
+    )
+    return holding.read_outcomes(spark, out)
+
+
 def stream_deliver_readings(
     spark: SparkSession,
     tables_dir: str,

@@ -23,7 +23,7 @@ from obsrelay.operators.observations import observation_previews, observation_ro
 from obsrelay.operators.readings import distinct_readings, with_defaults
 from obsrelay.operators.registry import lookup_join, merge_registry
 from obsrelay.session import materialize, run_path
-from obsrelay.sinks.requests import keep_receipts, send_requests
+from obsrelay.sinks.requests import send_requests
 from obsrelay.sinks.transport import Transport
 
 RECEIPT_COLUMNS = ("batch_id", "pos", "sensor_id", "datastream_id", "status_code", "ok", "body")
@@ -101,17 +101,18 @@ def receipts_of(answers: DataFrame) -> DataFrame:
 def send_observations(
     spark: SparkSession,
     routed: DataFrame,
-    endpoint: str,
+    connector: Connector,
     transport: Transport,
     receipts_path: str,
     key_suffix=None,
     tasks: int | None = None,
     strict_order: bool = True,
 ) -> DataFrame:
-    """Send routed readings and return the written answer table (one row per request)."""
-    requests = observation_requests(routed, endpoint, key_suffix)
-    answers = send_requests(requests, transport, ["sensor_id", "batch_id", "pos"], tasks, strict_order)
-    return keep_receipts(spark, answers, receipts_path)
+    """Send routed readings without a receipt under ``receipts_path`` yet; return all receipts there, one per request."""
+    requests = observation_requests(routed, connector.observations_endpoint, key_suffix)
+    return send_requests(
+        requests, transport, ["sensor_id", "batch_id", "pos"], receipts_path, connector, tasks, strict_order
+    )
 
 
 def deliver_observations(
@@ -126,9 +127,10 @@ def deliver_observations(
 ) -> Delivery:
     """Send one observation per routed reading and keep a receipt per request.
 
-    ``tasks`` bounds the requests in flight; each sensor's readings
-    go out in order unless ``strict_order`` is off (see
-    :func:`obsrelay.sinks.requests.send_requests`).  With
+    ``tasks`` times the connector's ``in_flight`` bounds the requests open at once; each
+    sensor's readings go out in order unless ``strict_order`` is off (see
+    :func:`obsrelay.sinks.requests.send_requests`).  A run that broke off is
+    continued by another with the same ``receipts_path``.  With
     ``preview_if_unregistered`` off, an empty registry makes every reading
     unmapped instead of giving previews.
     """
@@ -144,7 +146,7 @@ def deliver_observations(
     looked_up = materialize(lookup_join(rows, current, "sensor_id", "left"))
     routed = looked_up.filter(F.col("datastream_id").isNotNull())
     path = receipts_path or run_path(spark, "receipts", "observations")
-    answers = send_observations(spark, routed, endpoint, transport, path, tasks=tasks, strict_order=strict_order)
+    answers = send_observations(spark, routed, connector, transport, path, None, tasks, strict_order)
     unmapped = looked_up.filter(F.col("datastream_id").isNull()).select(
         "batch_id", "pos", "sensor_id", F.lit(False).alias("ok"), F.lit(connector.unmapped_message).alias("message")
     )

@@ -27,7 +27,8 @@ from obsrelay.functions.status import first_chars, receipt_ok
 from obsrelay.operators.catalogue import CATALOGUE_FIELDS, datastream_body, property_body, sensor_body, thing_body
 from obsrelay.operators.readings import last_reading_per, with_defaults
 from obsrelay.operators.registry import lookup_join, merge_registry
-from obsrelay.sinks.requests import keep_receipts, send_requests
+from obsrelay.session import materialize
+from obsrelay.sinks.requests import send_requests
 from obsrelay.sinks.transport import Transport
 
 @dataclass
@@ -157,12 +158,12 @@ def register_entities(
     candidates(readings, registry, connector, skip_known).write.mode("errorifexists").parquet(f"{out_path}/candidates")
     todo = spark.read.parquet(f"{out_path}/candidates")
 
-    parent_answers = send_requests(parent_requests(todo, connector), transport, ["entity_key", "_kind"], strict_order=True)
-    parents = keep_receipts(spark, entity_receipts(parent_answers), f"{out_path}/parents")
+    parent_answers = send_requests(parent_requests(todo, connector), transport, ["entity_key", "_kind"], f"{out_path}/parents", connector)
+    parents = materialize(entity_receipts(parent_answers))
     with_links = linked(todo, parents.select("kind", "key", "id"))
     ready = datastream_requests(with_links.filter(parents_ready()), connector)
-    ds_answers = send_requests(ready, transport, ["entity_key"], strict_order=True)
-    datastreams = keep_receipts(spark, entity_receipts(ds_answers), f"{out_path}/datastreams")
+    ds_answers = send_requests(ready, transport, ["entity_key"], f"{out_path}/datastreams", connector)
+    datastreams = materialize(entity_receipts(ds_answers))
     held = with_links.filter(~parents_ready()).select(
         F.lit("datastream").alias("kind"),
         F.col("sensor_id").alias("key"),
@@ -247,8 +248,8 @@ def register_with_retries(
         requests = parent_rows.unionByName(stream_rows)
         if requests.isEmpty():
             break
-        answers = send_requests(requests, transport, ["entity_key", "_kind"], strict_order=True)
-        receipts = keep_receipts(spark, entity_receipts(answers, with_attempt=True), f"{out_path}/receipts/round={round_no}")
+        answers = send_requests(requests, transport, ["entity_key", "_kind"], f"{out_path}/receipts/round={round_no}", connector)
+        receipts = materialize(entity_receipts(answers, with_attempt=True))
         outcome = receipts.select(
             "kind",
             "key",

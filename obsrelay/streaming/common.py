@@ -26,6 +26,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 EPOCH = "epoch"
 
+# Spark's RocksDB-backed state store keeps large keyed state on local disk
+# with checkpointed changelogs instead of executor memory.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Choose the RocksDB state store, unless the session has chosen one."""
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
 
 def epoch_path(base: str, epoch_id: int) -> str:
     return f"{base}/{EPOCH}={epoch_id}"
@@ -43,19 +53,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def finished_folder(spark: SparkSession, base: str) -> str | None:
-    """A folder directly under ``base`` whose write was completed, if there is one."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    for status in fs.listStatus(hadoop_path):
-        if status.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            return status.getPath().toString()
-    return None
-
-
 def _finished_epochs(spark: SparkSession, base: str) -> Iterator[int]:
     """Epochs with a completed output folder under ``base``, newest first, each checked when it is asked for."""
     jvm = spark.sparkContext._jvm

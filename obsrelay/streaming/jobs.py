@@ -9,8 +9,6 @@ tables they write (running folds and receipts), never in driver memory.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,17 +16,17 @@ from obsrelay.config import Connector
 from obsrelay.operators import profiles, validation
 from obsrelay.operators.observations import observation_previews
 from obsrelay.operators.readings import with_defaults
-from obsrelay.operators.registry import lookup_join, merge_registry, unmapped_readings
+from obsrelay.operators.registry import merge_registry
 from obsrelay.operators.responses import success_counts
 from obsrelay.operators.sequences import previous_values
 from obsrelay.operators.checks import gap_thresholds
 from obsrelay.session import materialize
-from obsrelay.sinks.delivery import Delivery, deliver_observations, receipts_of
+from obsrelay.sinks.delivery import deliver_observations
 from obsrelay.sinks.transport import Transport
 from obsrelay.streaming.common import (
     epoch_path,
     epochs_written,
-    finished_folder,
+    keep_state_on_disk,
     latest_per_key,
     latest_snapshot,
     path_exists,
@@ -39,17 +37,6 @@ from obsrelay.streaming.common import (
 from obsrelay.plans.delivery import landed_readings
 from obsrelay.plans.ingest import preview_envelopes
 
-# Spark's RocksDB-backed state store keeps large keyed state on local disk
-# with checkpointed changelogs instead of executor memory.
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _keep_state_on_disk(spark: SparkSession) -> None:
-    """Choose the RocksDB state store, unless the session has chosen one."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) in (None, ""):
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
 def preview_stream(envelopes: DataFrame, out: str, checkpoint: str, connector: Connector = Connector()) -> None:
     """Preview documents for accepted envelopes, written per micro-batch."""
 
@@ -110,29 +97,12 @@ def _send_epoch(
     out: str,
     epoch_id: int,
 ) -> None:
-    """Send an epoch's readings and report on them; a replay reuses receipts that were written in full.
-
-    Every try writes to a folder of its own, so one that broke off while
-    sending does not stand in the way of the next.
-    """
-    tries = epoch_path(f"{out}/receipts", epoch_id)
-    finished = finished_folder(spark, tries)
-    if finished:
-        answers = spark.read.parquet(finished)
-        report = Delivery(
-            "live", connector.observations_endpoint, receipts_of(answers),
-            _unmapped(rows, registry, connector), None,
-        ).report()
-    else:
-        path = f"{tries}/try={uuid.uuid4().hex[:12]}"
-        report = deliver_observations(rows, registry, connector, transport, receipts_path=path).report()
+    """Send an epoch's readings and report on them; a replay sends only what has no receipt yet."""
+    path = epoch_path(f"{out}/receipts", epoch_id)
+    report = deliver_observations(rows, registry, connector, transport, path, preview_if_unregistered=False).report()
     write_epoch(report, f"{out}/report", epoch_id)
 
 
-def _unmapped(rows: DataFrame, registry: DataFrame, connector: Connector) -> DataFrame:
-    return unmapped_readings(rows, registry, connector)
-
-
 def forward_stream(
     envelopes: DataFrame,
     registry_reader,
@@ -145,7 +115,7 @@ def forward_stream(
 
     ``registry_reader()`` is called for every micro-batch, so routing uses the
     registry as it stands then.  Receipts and reports are written per epoch;
-    a replayed epoch reuses its written receipts instead of sending again.
+    a replayed epoch sends only what has no receipt yet.
     """
 
     def batch(df: DataFrame, epoch_id: int) -> None:
@@ -210,7 +180,7 @@ def success_rate_stream(responses: DataFrame, out: str, checkpoint: str) -> None
     Seen response ids live in the state store, so a micro-batch reads no
     earlier one's output but the latest counts.
     """
-    _keep_state_on_disk(responses.sparkSession)
+    keep_state_on_disk(responses.sparkSession)
     rows = (
         responses.filter(F.col("kind") == "observation")
         .dropDuplicates(["response_id"])
@@ -310,7 +280,7 @@ def dedupe_submission_stream(
     no late copy slips through, and the RocksDB provider keeps the keys on
     disk when the session has not chosen another one.
     """
-    _keep_state_on_disk(envelopes.sparkSession)
+    keep_state_on_disk(envelopes.sparkSession)
     rows = validation.accepted_readings_by_row(envelopes, connector)
     kept = rows.dropDuplicates(["sensor_id", "observed_property", "timestamp"]).select(
         "sensor_id", "observed_property", "timestamp", "batch_id", "pos", "value", "unit"

@@ -5,6 +5,7 @@ The readings are made up for this test.
 
 import datetime as dt
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
@@ -12,7 +13,7 @@ from obsrelay.operators import catalogue, observations
 from obsrelay.session import prepare, run_path
 from obsrelay.sinks import registration
 from obsrelay.sinks.delivery import deliver_observations
-from obsrelay.sinks.transport import DigestTransport
+from obsrelay.sinks.transport import Answer, DigestTransport
 from obsrelay.sources.tables import read_table
 from obsrelay.plans import delivery as jobs
 from tests.conftest import data_dir
@@ -62,16 +63,22 @@ def test_requests_of_a_sensor_stay_in_order_in_one_task(spark):
     from obsrelay.sinks.requests import send_requests
 
     class Recorder(DigestTransport):
-        pass
+        """Answers with its task and how many requests came before."""
+
+        def post(self, url, body, kind, key):
+            self.sent = getattr(self, "sent", -1) + 1
+            return Answer(201, None, f"{TaskContext.get().partitionId()} {self.sent}")
 
     rows = spark.range(400).select(
         F.concat(F.lit("s"), F.col("id") % 3).alias("sensor_id"), F.col("id").alias("batch_id"), F.lit("observation").alias("_kind"),
         F.concat(F.col("id"), F.lit(":0")).alias("_key"), F.lit("{}").alias("_body"), F.lit("https://rehearsal.invalid").alias("_url"),
     )
-    sent = send_requests(rows, Recorder(), ["sensor_id", "batch_id"]).withColumn("task", F.spark_partition_id()).collect()
+    sent = send_requests(rows, Recorder(), ["sensor_id", "batch_id"], run_path(spark, "order")).collect()
+    assert len(sent) == 400
     for sensor in ("s0", "s1", "s2"):
-        mine = [r for r in sent if r.sensor_id == sensor]
-        assert len({r.task for r in mine}) == 1 and [r.batch_id for r in mine] == sorted(r.batch_id for r in mine)
+        mine = [(*map(int, r.response.split()), r.batch_id) for r in sent if r.sensor_id == sensor]
+        assert len({task for task, *_ in mine}) == 1
+        assert [batch for *_, batch in sorted(mine)] == sorted(batch for *_, batch in mine)
 
 
 def test_a_second_replay_sends_only_what_failed(spark):

@@ -46,11 +46,12 @@ def test_stream_forward_equals_batch_and_restart_sends_nothing(spark, env_tables
     assert spark.read.parquet(f"{out}/receipts").count() == receipts
 
 
-def test_forward_recovers_from_a_try_that_broke_off(spark, env_tables):
+def test_forward_passes_over_a_half_written_receipt_file(spark, env_tables):
     base = run_path(spark, "test-half-written")
-    half = f"{base}/out/receipts/epoch=0/try=broken"
-    spark.range(3).write.parquet(half)
-    os.remove(f"{half.removeprefix('file:')}/_SUCCESS")
+    half = f"{base}/out/receipts/epoch=0/run=broken/task=0".removeprefix("file:")
+    os.makedirs(half)
+    with open(f"{half}/_half.parquet", "w") as file:
+        file.write("PAR1")
     got = streams.stream_forward(spark, env_tables, out=f"{base}/out", checkpoint=f"{base}/checkpoint", files_per_trigger=1)
     assert rows(got) == rows(delivery.ingest_and_forward(spark, env_tables))
 
