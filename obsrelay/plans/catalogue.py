@@ -11,7 +11,7 @@ from obsrelay.operators.responses import entity_id_maps
 from obsrelay.plans.delivery import REHEARSAL, transport_for
 from obsrelay.session import prepare, run_path
 from obsrelay.sinks import registration
-from obsrelay.sinks.requests import append_rows
+from obsrelay.sinks.registry_log import RegistryLog
 from obsrelay.sinks.transport import Transport
 from obsrelay.sources.tables import read_table
 
@@ -65,12 +65,10 @@ def registration_documents(spark: SparkSession, tables_dir: str, connector: Conn
 
 def _register(spark, tables_dir, connector, transport, registry_log_path, skip_known=True) -> registration.Registration:
     rows, registry = _load(spark, tables_dir, "readings", "registry")
-    done = registration.register_entities(
-        rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration"), skip_known
+    log = RegistryLog(spark, registry_log_path) if registry_log_path else None
+    return registration.register_entities(
+        rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration"), skip_known, log
     )
-    if registry_log_path and done.new_registry_rows is not None:
-        append_rows(done.new_registry_rows, registry_log_path)
-    return done
 
 
 def register_entities(
@@ -83,8 +81,9 @@ def register_entities(
 ) -> DataFrame:
     """Register unregistered sensors' entities; one receipt per entity considered.
 
-    The new datastream ids are written as the next registry version; with
-    ``registry_log_path`` they are also appended to that registry log.
+    The new datastream ids are written as the next registry version.  With
+    ``registry_log_path`` they go to that registry log, which later runs read
+    too, so they register only what is still missing.
     ``skip_known=False`` registers every sensor again, known ones included.
     """
     return _register(spark, tables_dir, connector, transport, registry_log_path, skip_known).entities
@@ -114,14 +113,11 @@ def register_with_retries(
 ) -> DataFrame:
     """Register in rounds with retries; one row per entity.
 
-    With ``registry_log_path`` the new datastream ids are also appended to that
-    registry log, as its next version.
+    ``registry_log_path`` is read and appended to as in :func:`register_entities`.
     """
     rows, registry = _load(spark, tables_dir, "readings", "registry")
-    out = run_path(spark, "registration")
     done = registration.register_with_retries(
-        rows, registry, connector, transport or transport_for(connector), out, max_attempts
+        rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration"), max_attempts,
+        log=RegistryLog(spark, registry_log_path) if registry_log_path else None,
     )
-    if registry_log_path and connector.server_root is not None:
-        append_rows(spark.read.parquet(f"{out}/registry-version"), registry_log_path)
     return done.select("kind", "key", F.col("attempts").cast("int").alias("attempts"), "ok", "id")

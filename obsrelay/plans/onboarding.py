@@ -9,12 +9,12 @@ from obsrelay.config import Connector
 from obsrelay.functions.status import answered_ok
 from obsrelay.operators.observations import observation_previews, observation_rows
 from obsrelay.operators.readings import distinct_readings, with_defaults
-from obsrelay.operators.registry import lookup_join, merge_registry, usable
+from obsrelay.operators.registry import lookup_join, merge_registry
 from obsrelay.plans.delivery import REHEARSAL, landed_readings, transport_for
 from obsrelay.session import materialize, prepare, run_path
 from obsrelay.sinks import registration
 from obsrelay.sinks.delivery import deliver_observations
-from obsrelay.sinks.requests import append_rows
+from obsrelay.sinks.registry_log import RegistryLog, with_log
 from obsrelay.sinks.transport import Transport
 from obsrelay.sources.tables import read_table
 
@@ -31,8 +31,8 @@ def onboard_and_forward(
     One outcome per accepted reading, as in ``ingest_and_forward``, and
     whether its sensor got its id in this run.  Readings of a sensor that could
     not be registered are reported as unmapped.  The new ids are written as
-    the next registry version, and appended to the log at
-    ``registry_log_path`` if there is one.  Without a server nothing is sent
+    the next registry version, to the log at ``registry_log_path`` if there is
+    one; sensors that the log has already are not registered again.  Without a server nothing is sent
     and the previews are returned.
     """
     prepare(spark)
@@ -43,14 +43,14 @@ def onboard_and_forward(
         return observation_previews(readings, connector)
     readings = materialize(readings)
     sender = transport or transport_for(connector)
+    log = RegistryLog(spark, registry_log_path) if registry_log_path else None
+    registry = with_log(registry, log)
     new_ids = registration.register_entities(
-        readings, registry, connector, sender, f"{out}/registration"
-    ).new_registry_rows.filter(usable(F.col("datastream_id")))
-    if registry_log_path:
-        append_rows(new_ids, registry_log_path)
+        readings, registry, connector, sender, f"{out}/registration", log=log
+    ).new_registry_rows
     delivery = deliver_observations(
         readings,
-        registry.select("sensor_id", "datastream_id", "version").unionByName(new_ids),
+        registry.unionByName(new_ids),
         connector,
         sender,
         receipts_path=f"{out}/receipts",

@@ -26,8 +26,9 @@ from obsrelay.functions.ids import with_server_id
 from obsrelay.functions.status import first_chars, receipt_ok
 from obsrelay.operators.catalogue import CATALOGUE_FIELDS, datastream_body, property_body, sensor_body, thing_body
 from obsrelay.operators.readings import last_reading_per, with_defaults
-from obsrelay.operators.registry import lookup_join, merge_registry
+from obsrelay.operators.registry import lookup_join, merge_registry, usable
 from obsrelay.session import materialize
+from obsrelay.sinks.registry_log import RegistryLog, with_log
 from obsrelay.sinks.requests import send_requests
 from obsrelay.sinks.transport import Transport
 
@@ -144,9 +145,16 @@ def register_entities(
     transport: Transport,
     out_path: str,
     skip_known: bool = True,
+    log: RegistryLog | None = None,
 ) -> Registration:
-    """Register parents, then datastreams; write receipts and the new registry version."""
+    """Register parents, then datastreams; write receipts and append the new ids to the registry log.
+
+    Sensors with an id in the log count as known.  Without a log, the new
+    version is written under ``out_path``.
+    """
     spark: SparkSession = readings.sparkSession
+    if log is not None:
+        registry = with_log(registry, log)
     if connector.server_root is None:
         todo = candidates(readings, registry, connector, skip_known)
         preview = planned_entities(todo, connector).select(
@@ -154,6 +162,7 @@ def register_entities(
             F.lit(False).alias("ok"), F.lit(None).cast("string").alias("id"), "body",
         )
         return Registration("preview", preview, None, None)
+    log = log or RegistryLog(spark, f"{out_path}/registry-version")
 
     candidates(readings, registry, connector, skip_known).write.mode("errorifexists").parquet(f"{out_path}/candidates")
     todo = spark.read.parquet(f"{out_path}/candidates")
@@ -183,12 +192,14 @@ def register_entities(
         F.coalesce(F.col("ok"), F.lit(False)).alias("ok"),
         F.col("ok").isNull().alias("held_back"),
     )
-    version = (registry.agg(F.max("version")).first()[0] or 0) + 1
-    new_rows = datastreams.filter(F.col("ok") & F.col("id").isNotNull()).select(
-        F.col("key").alias("sensor_id"), F.col("id").alias("datastream_id"), F.lit(version).cast("long").alias("version")
-    )
-    new_rows.write.mode("errorifexists").parquet(f"{out_path}/registry-version")
-    return Registration("live", entities, sensors, spark.read.parquet(f"{out_path}/registry-version"))
+    return Registration("live", entities, sensors, _append_ids(datastreams, registry, log))
+
+
+def _append_ids(entities: DataFrame, registry: DataFrame, log: RegistryLog) -> DataFrame:
+    """Append the ids of registered datastreams as the registry's next version."""
+    ids = entities.filter((F.col("kind") == "datastream") & F.col("ok") & usable(F.col("id")))
+    last = registry.agg(F.max("version")).first()[0]
+    return log.append(ids.select(F.col("key").alias("sensor_id"), F.col("id").alias("datastream_id")), 0 if last is None else last)
 
 
 def register_with_retries(
@@ -199,9 +210,11 @@ def register_with_retries(
     out_path: str,
     max_attempts: int = 3,
     skip_known: bool = True,
+    log: RegistryLog | None = None,
 ) -> DataFrame:
     """Register in rounds, retrying failed entities, until no request is possible.
 
+    An answer without an id is tried again as a failed one is.
     Each round requests every entity without an id that has attempts left –
     for a Datastream only once its three parents have ids – and writes its
     receipts and the updated entity state before the next round reads them.
@@ -210,6 +223,8 @@ def register_with_retries(
     sent and every entity has no attempts.
     """
     spark: SparkSession = readings.sparkSession
+    if log is not None:
+        registry = with_log(registry, log)
     if connector.server_root is None:
         preview = register_entities(readings, registry, connector, transport, out_path, skip_known).entities
         return preview.select("kind", "key", F.lit(0).alias("attempts"), "ok", "id")
@@ -229,7 +244,7 @@ def register_with_retries(
     round_no = 0
     while True:
         round_no += 1
-        open_parents = state.filter((F.col("kind") != "datastream") & ~F.col("ok") & (F.col("attempts") < max_attempts))
+        open_parents = state.filter((F.col("kind") != "datastream") & F.col("id").isNull() & (F.col("attempts") < max_attempts))
         parent_rows = open_parents.join(bodies, ["kind", "key"]).select(
             F.col("kind").alias("_kind"),
             F.col("key").alias("entity_key"),
@@ -238,7 +253,7 @@ def register_with_retries(
             (F.col("attempts") + 1).cast("int").alias("attempt"),
         ).withColumn("_key", attempt_key(F.col("entity_key"), F.col("attempt")))
         parent_ids = state.filter((F.col("kind") != "datastream") & F.col("ok")).select("kind", "key", "id")
-        open_streams = state.filter((F.col("kind") == "datastream") & ~F.col("ok") & (F.col("attempts") < max_attempts))
+        open_streams = state.filter((F.col("kind") == "datastream") & F.col("id").isNull() & (F.col("attempts") < max_attempts))
         ready = (
             linked(todo, parent_ids)
             .filter(parents_ready())
@@ -262,13 +277,10 @@ def register_with_retries(
             "key",
             (F.col("attempts") + F.when(F.col("_tried"), 1).otherwise(0)).cast("int").alias("attempts"),
             (F.col("ok") | F.coalesce(F.col("_ok"), F.lit(False))).alias("ok"),
-            F.when(F.col("ok"), F.col("id")).when(F.col("_ok"), F.col("_id")).alias("id"),
+            F.coalesce("id", F.when(F.col("_ok"), F.col("_id"))).alias("id"),
         )
         state_path = f"{out_path}/state-{round_no}"
         updated.write.mode("errorifexists").parquet(state_path)
         state = spark.read.parquet(state_path)
-    version = (registry.agg(F.max("version")).first()[0] or 0) + 1
-    state.filter((F.col("kind") == "datastream") & F.col("ok") & F.col("id").isNotNull()).select(
-        F.col("key").alias("sensor_id"), F.col("id").alias("datastream_id"), F.lit(version).cast("long").alias("version")
-    ).write.mode("errorifexists").parquet(f"{out_path}/registry-version")
+    _append_ids(state, registry, log or RegistryLog(spark, f"{out_path}/registry-version"))
     return state

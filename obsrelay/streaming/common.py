@@ -53,22 +53,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
-def _finished_epochs(spark: SparkSession, base: str) -> Iterator[int]:
-    """Epochs with a completed output folder under ``base``, newest first, each checked when it is asked for."""
+def finished_parts(spark: SparkSession, base: str, name: str = EPOCH) -> Iterator[int]:
+    """Numbers n of the completed folders ``name=n`` under ``base``, largest first, each checked when it is asked for."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hadoop_path):
         return
     names = [status.getPath().getName() for status in fs.listStatus(hadoop_path)]
-    for epoch in sorted((int(n.split("=", 1)[1]) for n in names if n.startswith(f"{EPOCH}=")), reverse=True):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(epoch_path(base, epoch), "_SUCCESS")):
-            yield epoch
+    for number in sorted((int(n.split("=", 1)[1]) for n in names if n.startswith(f"{name}=")), reverse=True):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}={number}", "_SUCCESS")):
+            yield number
 
 
 def epochs_written(spark: SparkSession, base: str) -> list[int]:
     """Epochs with a completed output folder under ``base``."""
-    return sorted(_finished_epochs(spark, base))
+    return sorted(finished_parts(spark, base))
 
 
 def read_epochs(spark: SparkSession, base: str, schema: str | None = None, before: int | None = None) -> DataFrame | None:
@@ -84,7 +84,7 @@ def read_epochs(spark: SparkSession, base: str, schema: str | None = None, befor
 
 def latest_snapshot(spark: SparkSession, base: str, before: int | None = None) -> DataFrame | None:
     """The state snapshot written by the latest epoch (before ``before``)."""
-    newest = next((e for e in _finished_epochs(spark, base) if before is None or e < before), None)
+    newest = next((e for e in finished_parts(spark, base) if before is None or e < before), None)
     return None if newest is None else spark.read.parquet(epoch_path(base, newest))
 
 
