@@ -160,7 +160,7 @@ def delivery_success_rate_hourly(responses: DataFrame) -> DataFrame:
 
 
 # The response-log jobs' results stated in DuckDB SQL, for the tests.
-_JSON_ID = """
+JSON_ID_SQL = """
 CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
           AND coalesce(json_type(body, '$."@iot.id"'), 'NULL') <> 'NULL'
        THEN json_extract_string(body, '$."@iot.id"')
@@ -173,19 +173,19 @@ END
 """
 
 RESOLVE_ENTITY_IDS_SQL = f"""
-SELECT DISTINCT response_id, kind, key, {_JSON_ID} AS id FROM responses
+SELECT DISTINCT response_id, kind, key, {JSON_ID_SQL} AS id FROM responses
 """
 
 ENTITY_ID_MAPS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM responses WHERE kind IN ('thing', 'sensor', 'observed_property', 'datastream'))
-SELECT kind, key, {_JSON_ID} AS id, response_id FROM d
+SELECT kind, key, {JSON_ID_SQL} AS id, response_id FROM d
 QUALIFY row_number() OVER (PARTITION BY kind, key ORDER BY attempted_at DESC, response_id DESC) = 1
 """
 
 SHAPE_RECEIPTS_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM responses WHERE kind IN ('observation', 'datastream'))
 SELECT response_id, kind, sensor_id,
-       CASE WHEN kind = 'datastream' THEN {_JSON_ID} ELSE datastream_id END AS datastream_id,
+       CASE WHEN kind = 'datastream' THEN {JSON_ID_SQL} ELSE datastream_id END AS datastream_id,
        status_code, coalesce(status_code NOT BETWEEN 400 AND 599, false) AS ok,
        substring(body, 1, 500) AS body, error
 FROM d
@@ -267,7 +267,7 @@ def delivery_latency_hourly(readings: DataFrame, responses: DataFrame) -> DataFr
 
 PUBLISHED_OBSERVATIONS_SQL = f"""
 WITH r AS (SELECT DISTINCT * FROM readings),
-a AS (SELECT batch_id, pos, datastream_id, {_JSON_ID} AS observation_id FROM responses
+a AS (SELECT batch_id, pos, datastream_id, {JSON_ID_SQL} AS observation_id FROM responses
       WHERE kind = 'observation' AND status_code NOT BETWEEN 400 AND 599
       QUALIFY row_number() OVER (PARTITION BY batch_id, pos ORDER BY attempted_at DESC, response_id DESC) = 1),
 l AS (SELECT *, {LOCAL_MICROS_SQL} AS lu FROM r JOIN a USING (batch_id, pos))

@@ -105,29 +105,38 @@ def deliver_live(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delivery.report()
 
 
-def _log_rows(answers: DataFrame, attempt, next_id_base: int) -> DataFrame:
-    """Answers as response-log rows with fresh, increasing response ids."""
-    return answers.select(
-        (F.lit(next_id_base) + F.monotonically_increasing_id()).alias("response_id"),
+def log_attempts(spark: SparkSession, answers: DataFrame, log: DataFrame, log_path: str | None, at=None) -> None:
+    """Append answers, numbered by ``attempt``, to the response log with fresh, increasing response ids.
+
+    ``at`` is when the requests count as made, by default now.
+    """
+    rows = answers.select(
+        (F.lit(next_response_id(log)) + F.monotonically_increasing_id()).alias("response_id"),
         F.lit("observation").alias("kind"),
         F.col("_key").alias("key"),
         "batch_id",
         "pos",
         "sensor_id",
         "datastream_id",
-        attempt.cast("int").alias("attempt"),
-        F.current_timestamp().alias("attempted_at"),
+        "attempt",
+        (F.current_timestamp() if at is None else at).alias("attempted_at"),
         "status_code",
         "location",
         F.col("response").alias("body"),
         "error",
-    ).select(*RESPONSE_LOG_COLUMNS)
+    )
+    append_rows(rows.select(*RESPONSE_LOG_COLUMNS), log_path or run_path(spark, "response-log"))
+
 
+def observation_log(spark: SparkSession, responses: DataFrame, log_path: str | None) -> DataFrame:
+    """Landed responses together with what earlier replays appended to the log, without the texts of the answers.
 
-def _observation_log(spark: SparkSession, responses: DataFrame, log_path: str | None) -> DataFrame:
-    """Landed responses together with what earlier replays appended to the log, written once."""
+    The rows are written once, as a job appends to the log that it has read.
+    """
+    facts = [name for name in RESPONSE_LOG_COLUMNS if name not in ("key", "sensor_id", "location", "body", "error")]
+    responses = responses.select(*facts)
     if log_path and path_exists(spark, log_path):
-        responses = responses.select(*RESPONSE_LOG_COLUMNS).unionByName(spark.read.parquet(log_path))
+        responses = responses.unionByName(spark.read.parquet(log_path).select(*facts))
     return materialize(responses)
 
 
@@ -139,7 +148,7 @@ def _tried(log: DataFrame) -> DataFrame:
     )
 
 
-def _next_id(log: DataFrame) -> int:
+def next_response_id(log: DataFrame) -> int:
     return (log.agg(F.max("response_id")).first()[0] or 0) + 1
 
 
@@ -157,7 +166,7 @@ def resume_delivery(
     nothing is sent and the pending observations' previews are returned.
     """
     readings, registry, responses = _load(spark, tables_dir, "readings", "registry", "responses")
-    log = _observation_log(spark, responses, response_log_path)
+    log = observation_log(spark, responses, response_log_path)
     pending = (
         routed_readings(readings, registry, connector)
         .join(_tried(log), ["batch_id", "pos"], "left")
@@ -171,7 +180,7 @@ def resume_delivery(
     pending = materialize(pending)
     answers = send_observations(spark, pending, connector, transport or transport_for(connector), path)
     numbered = answers.join(pending.select("batch_id", "pos", "attempt"), ["batch_id", "pos"])
-    append_rows(_log_rows(numbered, F.col("attempt"), _next_id(log)), response_log_path or run_path(spark, "response-log"))
+    log_attempts(spark, numbered, log, response_log_path)
     return receipts_of(answers)
 
 
@@ -189,7 +198,7 @@ def retry_failed_deliveries(
     failed observations' previews are returned.
     """
     readings, registry, responses = _load(spark, tables_dir, "readings", "registry", "responses")
-    log = _observation_log(spark, responses, response_log_path)
+    log = observation_log(spark, responses, response_log_path)
     failed = _tried(log).filter(~F.col("_ever_ok")).drop("_ever_ok")
     pending = routed_readings(readings, registry, connector).join(failed, ["batch_id", "pos"], "inner")
     if connector.observations_endpoint is None:
@@ -200,7 +209,7 @@ def retry_failed_deliveries(
         key_suffix=F.col("attempt"),
     )
     attempts = answers.withColumn("attempt", F.element_at(F.split("_key", ":"), -1).cast("int"))
-    append_rows(_log_rows(attempts, F.col("attempt"), _next_id(log)), response_log_path or run_path(spark, "response-log"))
+    log_attempts(spark, attempts, log, response_log_path)
     return attempts.select(
         "batch_id",
         "pos",
@@ -227,7 +236,7 @@ def consolidate_datastreams(
     is sent and the previews of the observations to move are returned.
     """
     readings, registry, responses = _load(spark, tables_dir, "readings", "registry", "responses")
-    log = _observation_log(spark, responses, response_log_path)
+    log = observation_log(spark, responses, response_log_path)
     stored = answered_ok(F.col("status_code")) & F.col("datastream_id").isNotNull()
     held = log.filter(F.col("kind") == "observation").groupBy("batch_id", "pos").agg(
         F.collect_set(F.when(stored, F.col("datastream_id"))).alias("_held"),
@@ -249,7 +258,7 @@ def consolidate_datastreams(
         run_path(spark, "receipts", "consolidate"), key_suffix=F.col("attempt"),
     )
     numbered = answers.join(pending.select("batch_id", "pos", "attempt", "former_id"), ["batch_id", "pos"])
-    append_rows(_log_rows(numbered, F.col("attempt"), _next_id(log)), response_log_path or run_path(spark, "response-log"))
+    log_attempts(spark, numbered, log, response_log_path)
     return numbered.select(
         "batch_id",
         "pos",

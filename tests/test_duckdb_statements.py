@@ -6,6 +6,7 @@ from obsrelay.operators import catalogue, checks, findings, observations, profil
 from obsrelay.plans import catalogue as catalogue_jobs
 from obsrelay.plans import delivery as delivery_jobs
 from obsrelay.plans import readings as reading_jobs
+from obsrelay.plans import recovery
 from obsrelay.plans import registry as registry_jobs
 from obsrelay.plans import responses as response_jobs
 from obsrelay.plans import ingest as ingest_jobs
@@ -60,6 +61,8 @@ CASES = {
     "publish_observations": (response_jobs.publish_observations, responses.PUBLISHED_OBSERVATIONS_SQL),
     "hourly_sensor_values": (reading_jobs.hourly_sensor_values, profiles.HOURLY_SENSOR_VALUES_SQL),
     "sensor_validation_report": (reading_jobs.sensor_validation_report, findings.SENSOR_VALIDATION_REPORT_SQL),
+    "recover_registry": (recovery.recover_registry, recovery.RECOVERED_IDS_SQL),
+    "work_off_retry_queue": (recovery.work_off_retry_queue, recovery.RETRY_QUEUE_SQL),
     "retry_until_delivered": (delivery_jobs.retry_until_delivered, delivery_sink.RETRY_UNTIL_DELIVERED_SQL),
 }
 
