@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsrelay.llm.words import text_slices, word_positions
 
@@ -146,30 +147,57 @@ def identify_languages(docs: DataFrame, sample_chars: int = 40_000) -> DataFrame
     every text if nothing is labelled.  Ties go to the first code.
     """
     samples = labelled_samples(docs.where(~F.coalesce("held_out", F.lit(False))), sample_chars)
-    shared = docs.sparkSession.sparkContext.broadcast(samples)
+    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "held_out", "text")
+    return _tagged(rows, samples).drop("text")
+
+
+def keep_languages(
+    docs: DataFrame, languages: tuple[str, ...], least_score: float = 0.5, sample_chars: int = 40_000
+) -> DataFrame:
+    """The rows of docs whose text is in one of these languages, as told by the labelled texts among them.
+
+    A missing lang is filled in; given ones stay.  Texts without letters go,
+    and so do those whose best language scores less than ``least_score``.  If
+    none of the languages is labelled, they can't be told from others, and
+    every text with letters stays as it is.
+    """
+    samples = labelled_samples(docs, sample_chars)
+    if not any(language in samples for language in languages):
+        return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    kept = _tagged(docs.select(row, "text"), samples).where(F.col("lang_pred").isin(*languages) & (F.col("score") >= least_score))
+    return kept.select(
+        *(F.coalesce(f"row.{c}", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns)
+    )
+
+
+def _tagged(rows: DataFrame, samples: dict[str, bytes]) -> DataFrame:
+    """rows with lang_pred and score, told from the column text."""
+    carried = rows.columns
+    shared = rows.sparkSession.sparkContext.broadcast(samples)
     key = hash(tuple(sorted(samples.items())))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if shared.value and key not in _parsers:
             _parsers.clear()
             _parsers[key] = Parser(shared.value)
-        for part in text_slices(batches):
-            lettered = part.column("lettered").to_numpy(zero_copy_only=False)
+        for part in text_slices(batches, "lowered_"):
+            lettered = part.column("lettered_").to_numpy(zero_copy_only=False)
             names, scores = np.full(part.num_rows, UNDETERMINED, object), np.zeros(part.num_rows)
             if shared.value:
                 parser = _parsers[key]
-                bits = parser.phrases(part.column("text")) * parser.cost
+                bits = parser.phrases(part.column("lowered_")) * parser.cost
                 best = bits.argmin(axis=1)
                 lead = np.minimum(bits - bits.min(axis=1, keepdims=True), 700)
                 names = np.where(lettered, np.array(parser.languages, object)[best], UNDETERMINED)
                 scores = np.where(lettered, 1 / np.exp2(-lead).sum(axis=1), 0.0)
             yield pa.record_batch(
-                {c: part.column(c) for c in ("doc_id", "row_key", "held_out")}
+                {c: part.column(c) for c in carried}
                 | {"lang_pred": pa.array(names, pa.string()), "score": scores}
             )
 
     text = F.coalesce("text", F.lit(""))
-    return docs.select(
-        "doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "held_out",
-        text.rlike(r"\p{L}").alias("lettered"), F.lower(text).alias("text"),
-    ).mapInArrow(identify, "doc_id long, row_key long, held_out boolean, lang_pred string, score double")
+    schema = T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return rows.select(
+        "*", text.rlike(r"\p{L}").alias("lettered_"), F.lower(text).alias("lowered_")
+    ).mapInArrow(identify, schema)

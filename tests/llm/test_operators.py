@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import known_language
+from corpus_pipeline import in_wanted_language
 from obsrelay.llm import suffix_tree_scoring
 from obsrelay.llm.components import connected_components
 from obsrelay.llm.language import identify_languages
@@ -261,11 +261,20 @@ def test_languages_of_held_out_texts(docs, none):
 
 def test_unlabelled_texts_stay_if_they_have_letters(spark, docs, texts):
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
-    kept = known_language(spark, unlabelled, "")
+    kept = in_wanted_language(spark, unlabelled, "")
     assert kept.columns == docs.columns
     lettered = [str(i) for i, t, *_ in texts if re.search("[a-z]", t or "", re.I)]
     assert sorted(str(r.doc_id) for r in kept.collect()) == sorted(lettered)
-    assert sorted(str(r.doc_id) for r in known_language(spark, docs, "").collect()) == sorted(lettered)
+    assert sorted(str(r.doc_id) for r in in_wanted_language(spark, docs, "").collect()) == sorted(lettered)
+
+
+def test_texts_in_other_languages_go(spark):
+    # Two made-up languages with letters of their own; every fifth text has no label.
+    rows = [(i, prose(i, 80, "abcdefghij" if i % 2 else "ghijklmnop"), None if i % 5 == 0 else "ab" if i % 2 else "gh") for i in range(60)]
+    rows += [(90, None, "ab"), (91, "", "ab"), (92, "12 !", "ab")]
+    kept = in_wanted_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "", ("ab",))
+    found = {r.doc_id: r.lang for r in kept.collect()}
+    assert found == {i: "ab" for i in range(1, 60, 2)}
 
 
 def test_license_notices_are_found_where_they_stand(spark, none):
