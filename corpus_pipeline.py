@@ -8,31 +8,21 @@ return the columns of docs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from obsrelay.llm.language import UNDETERMINED, identify_languages
+from obsrelay.llm.language import keep_languages
 from obsrelay.llm.mixing import mix_sources
 from obsrelay.llm.packing import pack_documents
-from obsrelay.llm.queries import fold
 from obsrelay.llm.repeated_sentences import remove_repeated_sentences
-from obsrelay.llm.rows import row_key
 from obsrelay.llm.simhash import keep_one_of_each_group
 from obsrelay.session import materialize
 from obsrelay.sources.tables import read_table
 
 
-def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go.
-
-    Where no language is labelled, every text with letters stays.
-    """
-    found = identify_languages(docs.withColumn("held_out", fold(4) == 2))
-    rejected = found.where(F.col("lang_pred") == UNDETERMINED).select(F.col("row_key").alias("row_key_")).distinct()
-    unread = materialize(rejected)
-    lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    keyed = docs.withColumn("key_", row_key())
-    kept = keyed.join(unread, (F.col("key_") == F.col("row_key_")) & ~lettered, "left_anti")
-    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+def in_wanted_language(
+    spark: SparkSession, docs: DataFrame, tables_dir: str, languages: tuple[str, ...] = ("en",)
+) -> DataFrame:
+    """Documents whose text is in one of the wanted languages; a missing label is filled in."""
+    return keep_languages(docs, languages)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -56,7 +46,7 @@ def packed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", known_language),
+    ("language", in_wanted_language),
     ("near copies", without_near_copies),
     ("repeated passages", without_repeated_passages),
     ("mix", mixed),
