@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,7 +149,7 @@ def identify_languages(docs: DataFrame, sample_chars: int = 40_000) -> DataFrame
     """
     samples = labelled_samples(docs.where(~F.coalesce("held_out", F.lit(False))), sample_chars)
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "held_out", "text")
-    return _tagged(rows, samples).drop("text")
+    return _tagged(rows, "text", samples, ["doc_id", "row_key", "held_out"])
 
 
 def keep_languages(
@@ -164,16 +165,19 @@ def keep_languages(
     samples = labelled_samples(docs, sample_chars)
     if not any(language in samples for language in languages):
         return docs.where(F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
-    kept = _tagged(docs.select(row, "text"), samples).where(F.col("lang_pred").isin(*languages) & (F.col("score") >= least_score))
-    return kept.select(
-        *(F.coalesce(f"row.{c}", "lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns)
+    # Numbered columns can't clash with those that are added.
+    names = {c: f"c{at}" for at, c in enumerate(docs.columns)}
+    rows = docs.select(*(F.col(f"`{c}`").alias(name) for c, name in names.items()))
+    kept = _tagged(rows, names["text"], samples, rows.columns).where(
+        F.col("lang_pred").isin(*languages) & (F.col("score") >= least_score)
+    )
+    return kept.withColumn(names["lang"], F.coalesce(names["lang"], "lang_pred")).select(
+        *(F.col(name).alias(c) for c, name in names.items())
     )
 
 
-def _tagged(rows: DataFrame, samples: dict[str, bytes]) -> DataFrame:
-    """rows with lang_pred and score, told from the column text."""
-    carried = rows.columns
+def _tagged(rows: DataFrame, text: str, samples: dict[str, bytes], carried: list[str]) -> DataFrame:
+    """The carried columns of rows, with lang_pred and score told from the column ``text``."""
     shared = rows.sparkSession.sparkContext.broadcast(samples)
     key = hash(tuple(sorted(samples.items())))
 
@@ -181,23 +185,21 @@ def _tagged(rows: DataFrame, samples: dict[str, bytes]) -> DataFrame:
         if shared.value and key not in _parsers:
             _parsers.clear()
             _parsers[key] = Parser(shared.value)
-        for part in text_slices(batches, "lowered_"):
+        for part in text_slices(batches, text):
             lettered = part.column("lettered_").to_numpy(zero_copy_only=False)
             names, scores = np.full(part.num_rows, UNDETERMINED, object), np.zeros(part.num_rows)
             if shared.value:
                 parser = _parsers[key]
-                bits = parser.phrases(part.column("lowered_")) * parser.cost
+                bits = parser.phrases(pc.utf8_lower(pc.fill_null(part.column(text), ""))) * parser.cost
                 best = bits.argmin(axis=1)
                 lead = np.minimum(bits - bits.min(axis=1, keepdims=True), 700)
                 names = np.where(lettered, np.array(parser.languages, object)[best], UNDETERMINED)
                 scores = np.where(lettered, 1 / np.exp2(-lead).sum(axis=1), 0.0)
             yield pa.record_batch(
-                {c: part.column(c) for c in carried}
-                | {"lang_pred": pa.array(names, pa.string()), "score": scores}
+                {c: part.column(c) for c in carried} | {"lang_pred": pa.array(names, pa.string()), "score": scores}
             )
 
-    text = F.coalesce("text", F.lit(""))
-    schema = T.StructType([*rows.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return rows.select(
-        "*", text.rlike(r"\p{L}").alias("lettered_"), F.lower(text).alias("lowered_")
-    ).mapInArrow(identify, schema)
+    lettered = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("lettered_")
+    told = [T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())]
+    schema = T.StructType([rows.schema[c] for c in carried] + told)
+    return rows.select("*", lettered).mapInArrow(identify, schema)
