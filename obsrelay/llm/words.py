@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 _BLANKS = [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]
-_SEGMENT = 4 << 20
+_SEGMENT = 2 << 20
 
 
 def mix(keys: np.ndarray) -> np.ndarray:
