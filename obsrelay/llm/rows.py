@@ -19,18 +19,32 @@ def repeat_rows(docs: DataFrame, copies: DataFrame) -> DataFrame:
     Rows of the same id and text are one row here, of which the sum is made.
     """
     totals = materialize(copies.groupBy("row_key").agg(F.sum("copies").alias("copies")).where("copies > 0"))
-    keyed = docs.withColumn("row_key_", row_key())
-    twice = materialize(keyed.groupBy("row_key_").count().where("count > 1").select("row_key_"))
     wanted = totals.withColumnsRenamed({"row_key": "row_key_", "copies": "copies_"})
-    if not twice.isEmpty():
-        repeated = keyed.join(twice, "row_key_", "left_semi").dropDuplicates(["row_key_"])
-        keyed = keyed.join(twice, "row_key_", "left_anti").unionByName(repeated)
-    out = keyed.join(wanted, "row_key_")
+    out = _each_once(docs).join(wanted, "row_key_")
     return out.withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("copies_").cast("int")))).select(
         *(F.col(f"`{c}`") for c in docs.columns)
     )
 
 
+def drop_rows(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """docs without the rows whose key is among gone (row_key); rows of the same id and text stay once.
+
+    Texts are shuffled only if there are too many such keys to broadcast.
+    """
+    gone = materialize(gone.select(F.col("row_key").alias("row_key_")))
+    return _each_once(docs).join(gone, "row_key_", "left_anti").select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
+def _each_once(docs: DataFrame) -> DataFrame:
+    """docs with row_key_, and one row of those that share it."""
+    keyed = docs.withColumn("row_key_", row_key())
+    twice = materialize(keyed.groupBy("row_key_").count().where("count > 1").select("row_key_"))
+    if twice.isEmpty():
+        return keyed
+    repeated = keyed.join(twice, "row_key_", "left_semi").dropDuplicates(["row_key_"])
+    return keyed.join(twice, "row_key_", "left_anti").unionByName(repeated)
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, uses: str) -> DataFrame:
     """rows with the columns of lookup, which has every key once and how many rows use it.
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from obsrelay.llm.components import connected_components
-from obsrelay.llm.rows import repeat_rows, row_key
+from obsrelay.llm.rows import drop_rows, row_key
 from obsrelay.llm.words import text_slices
 from obsrelay.session import materialize
 
@@ -216,7 +216,7 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 4, radius: int = 4) ->
     All columns stay as they are.  Null ids come last; a row that occurs
     several times stays once.
     """
-    groups = near_copy_groups(docs, width, radius)
+    groups = materialize(near_copy_groups(docs, width, radius).select("doc_id", "row_key", "group"))
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key")
     chosen = groups.groupBy("group").agg(F.min(order).alias("first")).select(F.col("first.row_key").alias("row_key"))
-    return repeat_rows(docs, chosen.withColumn("copies", F.lit(1)))
+    return drop_rows(docs, groups.select("row_key").distinct().join(chosen, "row_key", "left_anti"))
