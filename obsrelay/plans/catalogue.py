@@ -12,6 +12,7 @@ from obsrelay.plans.delivery import REHEARSAL, transport_for
 from obsrelay.session import prepare, run_path
 from obsrelay.sinks import registration
 from obsrelay.sinks.registry_log import RegistryLog
+from obsrelay.sinks.sensor_table import last_readings
 from obsrelay.sinks.transport import Transport
 from obsrelay.sources.tables import read_table
 
@@ -63,8 +64,10 @@ def registration_documents(spark: SparkSession, tables_dir: str, connector: Conn
     return catalogue.registration_documents(rows, connector)
 
 
-def _register(spark, tables_dir, connector, transport, registry_log_path, skip_known=True) -> registration.Registration:
+def _register(spark, tables_dir, connector, transport, registry_log_path, skip_known=True, sensors_path=None) -> registration.Registration:
     rows, registry = _load(spark, tables_dir, "readings", "registry")
+    if sensors_path:
+        rows = last_readings(rows, sensors_path)
     log = RegistryLog(spark, registry_log_path) if registry_log_path else None
     return registration.register_entities(
         rows, registry, connector, transport or transport_for(connector), run_path(spark, "registration"), skip_known, log
@@ -78,6 +81,7 @@ def register_entities(
     transport: Transport | None = None,
     registry_log_path: str | None = None,
     skip_known: bool = True,
+    sensors_path: str | None = None,
 ) -> DataFrame:
     """Register unregistered sensors' entities; one receipt per entity considered.
 
@@ -85,8 +89,10 @@ def register_entities(
     ``registry_log_path`` they go to that registry log, which later runs read
     too, so they register only what is still missing.
     ``skip_known=False`` registers every sensor again, known ones included.
+    With ``sensors_path`` each sensor's last reading is kept there, and a run
+    reads only the batches that landed after the one before.
     """
-    return _register(spark, tables_dir, connector, transport, registry_log_path, skip_known).entities
+    return _register(spark, tables_dir, connector, transport, registry_log_path, skip_known, sensors_path).entities
 
 
 def register_catalogue(
@@ -95,9 +101,10 @@ def register_catalogue(
     connector: Connector = REHEARSAL,
     transport: Transport | None = None,
     registry_log_path: str | None = None,
+    sensors_path: str | None = None,
 ) -> DataFrame:
-    """Register the catalogue and report the outcome per sensor considered."""
-    done = _register(spark, tables_dir, connector, transport, registry_log_path)
+    """Register the catalogue and report the outcome per sensor considered; paths as in :func:`register_entities`."""
+    done = _register(spark, tables_dir, connector, transport, registry_log_path, sensors_path=sensors_path)
     if done.sensors is None:
         return done.entities
     return done.sensors
