@@ -13,10 +13,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_DIRS: dict[int, str] = {}
+_TABLES: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -51,11 +56,36 @@ def materialize(df: DataFrame) -> DataFrame:
     (so it survives a lost executor) and read back, which cuts the lineage:
     later passes read the written rows instead of recomputing their
     shuffles.  Unlike an eager ``checkpoint()`` of an unpersisted frame, the
-    input is computed only once.
+    input is computed only once.  The shuffle files go once the table is there.
     """
-    path = run_path(df.sparkSession, "tables")
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    spark = df.sparkSession
+    path = run_path(spark, "tables")
+    with _shuffles_removed(spark):
+        df.write.parquet(path)
+    table = spark.read.parquet(path)
+    _TABLES[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``materialize`` returned, once no later pass reads them."""
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(_TABLES.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of every query that ends in this block."""
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
