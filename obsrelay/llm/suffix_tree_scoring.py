@@ -22,19 +22,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsrelay.llm.repeated_sentences import hash_filter, may_hold
 from obsrelay.llm.words import Tally, add_up, mix, text_slices, word_hashes
-from obsrelay.session import materialize
+from obsrelay.session import discard, materialize
 
 END = np.uint64(0x5851F42D4C957F2D)
 _SPREAD = 0xD1342543DE82EF95
 _NONE = np.uint64(0)
 _SENT_AHEAD = 1_500_000
-_SLOTS = 1 << 22
+_HELD = 1_000_000
+_BUCKET_BYTES = 8 << 20
 
 
 def tokens_of(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -79,55 +81,86 @@ def _count_rows(keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"h": keys.view(np.int64), "c": counts.astype(np.int64)})
 
 
-def sequence_counts(docs: DataFrame, depth: int, buckets: int, least: int) -> DataFrame:
-    """(level, k, c): word sequences of 2 to depth + 1 words that occur at least ``least`` times.
+def blocks(keys: np.ndarray, buckets: int, **columns: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """One row per bucket, with its keys in order and what belongs to them as packed columns.
 
-    Every task counts its own sequences and sends sorted runs of keys, a
-    column block per bucket instead of a row per sequence.  A bucket holds an
-    equal share of the scrambled key space, so a frequent context is spread
-    over all of them.
+    A bucket holds an equal share of the key space.  Keys are scrambled, so the
+    continuations of a frequent context are spread over all buckets.
     """
-    edges = np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)
+    order = np.argsort(keys)
+    keys = keys[order]
+    bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
+    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=np.uint64(buckets))), len(keys)).tolist()
+    parts = list(zip(cuts, cuts[1:], strict=False))
+    if parts:
+        packed = {n: [_planes(v[order[a:b]]) for a, b in parts] for n, v in columns.items()}
+        packed["keys"] = [_planes(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in parts]
+        yield pa.record_batch({
+            "bucket": pa.array(bucket[cuts[:-1]].astype(np.int32)), **{n: pa.array(v, pa.binary()) for n, v in packed.items()}
+        })
 
-    def blocks(level: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-        with np.errstate(over="ignore"):
-            keys = keys * np.uint64(_SPREAD)
-        order = np.argsort(keys)
-        keys, counts = keys[order], np.minimum(counts[order], 0xFFFFFFFF).astype(np.uint32)
-        cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
-        for bucket, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
-            if b > a:
-                steps = np.diff(keys[a:b], prepend=np.uint64(0))
-                yield pa.record_batch({
-                    "bucket": pa.array([bucket * depth + level - 1], pa.int32()),
-                    "keys": pa.array([_planes(steps)], pa.binary()),
-                    "counts": pa.array([_planes(counts[a:b])], pa.binary()),
-                })
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket that ``blocks`` puts a key in."""
+    return F.shiftrightunsigned(F.shiftrightunsigned(key, 32) * F.lit(buckets).cast("long"), 32).cast("int")
+
+
+def _keys(packed: pa.ChunkedArray) -> np.ndarray:
+    return np.concatenate([np.cumsum(_unplanes(x, np.uint64)) for x in packed.to_pylist()] or [np.zeros(0, np.uint64)])
+
+
+def _column(packed: pa.ChunkedArray, kind: type) -> np.ndarray:
+    return np.concatenate([_unplanes(x, kind) for x in packed.to_pylist()] or [np.zeros(0, kind)])
+
+
+def sequence_counts(docs: DataFrame, depth: int, buckets: int, least: int) -> DataFrame:
+    """(level, bucket, keys, counts): word sequences of 2 to depth + 1 words that occur at least ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tallies = [Tally() for _ in range(depth)]
+
+        def sent(level: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for rows in blocks(keys, buckets, counts=np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)):
+                yield _with_level(rows, level)
+
         for part in text_slices(batches):
             tokens, bounds = tokens_of(part.column("text"))
             longer = list(sequence_keys(tokens, bounds, depth))[1:]
             for level, (tally, keys) in enumerate(zip(tallies, longer, strict=True), 1):
                 for found in tally.add(keys[keys > 0]):
-                    yield from blocks(level, *found)
+                    yield from sent(level, *found)
         for level, tally in enumerate(tallies, 1):
             for found in tally.rest():
-                yield from blocks(level, *found)
+                yield from sent(level, *found)
 
     def total(group: pa.Table) -> pa.Table:
-        keys = np.concatenate([np.cumsum(_unplanes(x, np.uint64)) for x in group["keys"].to_pylist()])
-        counts = np.concatenate([_unplanes(x, np.uint32) for x in group["counts"].to_pylist()])
-        keys, counts = add_up(keys, counts.astype(np.int64))
+        keys, counts = add_up(_keys(group["keys"]), _column(group["counts"], np.uint32).astype(np.int64))
         kept = counts >= least
-        with np.errstate(over="ignore"):
-            keys = keys[kept] * np.uint64(pow(_SPREAD, -1, 1 << 64))
-        level = group["bucket"][0].as_py() % depth + 1
-        return pa.table({"level": np.full(len(keys), level, np.int32), "k": keys.view(np.int64), "c": counts[kept]})
+        rows = list(blocks(keys[kept], buckets, counts=counts[kept]))
+        return pa.Table.from_batches([_with_level(r, group["level"][0].as_py()) for r in rows], _COUNTED)
+
+    found = docs.select("text").mapInArrow(count, "level int, bucket int, keys binary, counts binary")
+    return found.groupBy("level", "bucket").applyInArrow(total, "level int, bucket int, keys binary, counts binary")
+
+
+_COUNTED = pa.schema({"level": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
+
+
+def _with_level(rows: pa.RecordBatch, level: int) -> pa.RecordBatch:
+    columns = {"level": pa.array(np.full(rows.num_rows, level, np.int32)), **{n: rows[n] for n in rows.schema.names}}
+    first = ["level", "bucket", "keys"]
+    return pa.record_batch({n: columns[n] for n in [*first, *(n for n in columns if n not in first)]})
+
+
+def keys_in(found: DataFrame) -> DataFrame:
+    """(h): every key in a table of blocks."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for packed in batch["keys"]:
+                yield pa.record_batch({"h": np.cumsum(_unplanes(packed.as_py(), np.uint64)).view(np.int64)})
 
-    sent = docs.select("text").mapInArrow(count, "bucket int, keys binary, counts binary")
-    return sent.groupBy("bucket").applyInArrow(total, "level int, k long, c long")
+    return found.select("keys").mapInArrow(unpack, "h long")
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -140,73 +173,90 @@ def _unplanes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def sequence_links(docs: DataFrame, depth: int, wanted: Broadcast) -> DataFrame:
-    """(k, context, suffix): for each sequence that the filter lets pass, its keys without the last and the first word."""
+def linked_sequences(docs: DataFrame, found: DataFrame, depth: int, buckets: int, wanted: Broadcast) -> DataFrame:
+    """(level, k, n, context, suffix): the sequences in found, with their keys without the last and the first word."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sent = np.zeros(_SLOTS, np.uint64)
+        held: list[list[np.ndarray]] = [[] for _ in range(depth)]
+
+        def sent(level: int) -> Iterator[pa.RecordBatch]:
+            keys, contexts, suffixes = np.concatenate(held[level - 1], axis=1)
+            keys, first = np.unique(keys, return_index=True)
+            held[level - 1] = []
+            for rows in blocks(keys, buckets, contexts=contexts[first], suffixes=suffixes[first]):
+                yield _with_level(rows, level)
+
         for part in text_slices(batches):
             tokens, bounds = tokens_of(part.column("text"))
             shorter = None
-            for keys in sequence_keys(tokens, bounds, depth):
-                if shorter is not None:
+            for level, keys in enumerate(sequence_keys(tokens, bounds, depth)):
+                if level:
                     at = np.flatnonzero((keys > 0) & may_hold(wanted.value, keys))
-                    at = at[sent[keys[at] % np.uint64(_SLOTS)] != keys[at]]
-                    found, first = np.unique(keys[at], return_index=True)
+                    _, first = np.unique(keys[at], return_index=True)
                     at = at[first]
-                    sent[found % np.uint64(_SLOTS)] = found
-                    yield pa.record_batch({
-                        "k": found.view(np.int64), "context": shorter[at - 1].view(np.int64), "suffix": shorter[at].view(np.int64)
-                    })
+                    held[level - 1].append(np.stack([keys[at], shorter[at - 1], shorter[at]]))
+                    if sum(x.shape[1] for x in held[level - 1]) > _HELD:
+                        yield from sent(level)
                 shorter = keys
-
-    links = docs.select("text").mapInArrow(find, "k long, context long, suffix long")
-    return links.groupBy("k").agg(F.min("context").alias("context"), F.min("suffix").alias("suffix"))
+        for level in range(1, depth + 1):
+            if held[level - 1]:
+                yield from sent(level)
+
+    def link(key: tuple[pa.Scalar, ...], counted: pa.Table, links: pa.Table) -> pa.Table:
+        keys, n = _keys(counted["keys"]), _column(counted["counts"], np.int64)
+        context, suffix = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint64)
+        for row in links.select(["keys", "contexts", "suffixes"]).to_pylist() if len(keys) else []:
+            linked = np.cumsum(_unplanes(row["keys"], np.uint64))
+            at = np.minimum(np.searchsorted(keys, linked), len(keys) - 1)
+            hit = keys[at] == linked
+            context[at[hit]] = _unplanes(row["contexts"], np.uint64)[hit]
+            suffix[at[hit]] = _unplanes(row["suffixes"], np.uint64)[hit]
+        return pa.table({
+            "level": np.full(len(keys), key[0].as_py(), np.int32), "k": keys.view(np.int64), "n": n,
+            "context": context.view(np.int64), "suffix": suffix.view(np.int64),
+        })
+
+    links = docs.select("text").mapInArrow(find, "level int, bucket int, keys binary, contexts binary, suffixes binary")
+    return found.groupBy("level", "bucket").cogroup(links.groupBy("level", "bucket")).applyInArrow(
+        link, "level int, k long, n long, context long, suffix long"
+    )
 
 
-def tree_values(words: DataFrame, sequences: DataFrame, depth: int, space: float, evidence: float) -> DataFrame:
-    """(k, n, value, base, known): what each occurrence of a word or sequence adds to a text's log10 probability.
+def tree_level(sequences: DataFrame, shorter: DataFrame, evidence: float) -> DataFrame:
+    """(k, n, score, value, longer) of one length of sequences and of their contexts.
 
-    words: (h, c); sequences: (level, k, c, context, suffix).  A word's base is
-    its frequency against that of an unknown word; known is 1 for words.
+    sequences: (k, n, context, suffix); shorter: (k, n, score) of all sequences
+    one word shorter.  A row with ``longer`` is a sequence: score is the log10
+    probability of its last word, value what that changes against the shorter
+    context, null if the sequence is no state.  The others are the contexts;
+    their value is the log10 factor that their states leave to the shorter context.
     """
-    root = F.log10((F.col("c") + 0.5) / F.lit(space))
-    shorter = words.select(F.col("h").alias("k"), F.col("c").alias("n"), root.alias("score"))
-    gained = F.col("score") - F.lit(math.log10(0.5 / space))
-    parts = [shorter.select("k", "n", gained.alias("value"), gained.alias("base"), F.lit(1).alias("known"))]
+    scored = sequences.join(shorter.select(F.col("k").alias("suffix"), F.col("score").alias("less")), "suffix")
+    contexts = shorter.select(
+        F.col("k").alias("context"), "k", "n", F.lit(None).cast("double").alias("less"), F.lit(False).alias("longer")
+    )
+    same = Window.partitionBy("context")
     expected = F.col("seen") * F.pow(F.lit(10.0), "less")
     gain = F.col("n") * F.log(F.col("n") / expected) - (F.col("n") - expected)
-    for level in range(1, depth + 1):
-        tested = materialize(
-            sequences.where(F.col("level") == level).withColumnRenamed("c", "n")
-            .join(shorter.select(F.col("k").alias("context"), F.col("n").alias("seen")), "context")
-            .join(shorter.select(F.col("k").alias("suffix"), F.col("score").alias("less")), "suffix")
-            .select(
-                "k", "context", "n", "less",
-                F.when((F.col("n") > expected) & (gain > evidence), (F.col("n") - 0.5) / F.greatest("seen", "n")).alias("p"),
-            )
-        )
-        left = F.greatest(1 - F.sum("p"), F.lit(1e-9)) / F.greatest(1 - F.sum(F.pow(F.lit(10.0), "less")), F.lit(1e-9))
-        rests = materialize(tested.where("p is not null").groupBy("context").agg(F.log10(left).alias("rest")))
-        backed = F.col("less") + F.coalesce("rest", F.lit(0.0))
-        shorter = materialize(
-            tested.join(rests, "context", "left").select(
-                "k", "n", F.coalesce(F.log10("p"), backed).alias("score"), (F.log10("p") - backed).alias("value")
-            )
+    p = F.when((F.col("n") > expected) & (gain > evidence), (F.col("n") - 0.5) / F.greatest("seen", "n"))
+    replaced = F.when(F.col("p").isNotNull(), F.pow(F.lit(10.0), "less"))
+    left = F.greatest(1 - F.sum("p").over(same), F.lit(1e-9)) / F.greatest(1 - F.sum(replaced).over(same), F.lit(1e-9))
+    backed = F.col("less") + F.coalesce("rest", F.lit(0.0))
+    return (
+        scored.select("context", "k", "n", "less", F.lit(True).alias("longer")).unionByName(contexts)
+        .withColumn("seen", F.max(F.when(~F.col("longer"), F.col("n"))).over(same))
+        .withColumn("p", F.when(F.col("longer"), p))
+        .withColumn("rest", F.when(F.sum("p").over(same).isNotNull(), F.log10(left)))
+        .select(
+            "k", "n", F.coalesce(F.log10("p"), backed).alias("score"),
+            F.when(F.col("longer"), F.log10("p") - backed).otherwise(F.col("rest")).alias("value"), "longer",
         )
-        none = [F.lit(0.0).alias("base"), F.lit(0).alias("known")]
-        parts.append(shorter.where("value is not null").select("k", "n", "value", *none))
-        parts.append(rests.select(F.col("context").alias("k"), F.lit(0).cast("long").alias("n"), F.col("rest").alias("value"), *none))
-    every = parts[0]
-    for part in parts[1:]:
-        every = every.unionByName(part)
-    return every.groupBy("k").agg(
-        F.max("n").alias("n"), F.sum("value").alias("value"), F.sum("base").alias("base"), F.max("known").alias("known")
+        .where("longer or value is not null")
     )
 
 
 def most_frequent(values: DataFrame, most: int) -> tuple[np.ndarray, ...]:
-    """Keys in order, value, base and known of the most frequent entries, at most so many."""
+    """Keys in order, value, base and known of the most frequent entries, about as many as told at most."""
     power = F.floor(F.log2(F.greatest("n", F.lit(1)))).cast("int")
     least, held = 64, 0
     for row in sorted(values.groupBy(power.alias("power")).count().collect(), reverse=True):
@@ -214,10 +264,17 @@ def most_frequent(values: DataFrame, most: int) -> tuple[np.ndarray, ...]:
         if held > most:
             break
         least = row["power"]
-    table = values.where(power >= least).drop("n").toArrow()
+    return summed_values(values.where(power >= least).drop("n").toArrow())
+
+
+def summed_values(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Keys in order, and the sums of value, base and known of each."""
     keys = table["k"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], *(table[c].to_numpy()[order] for c in ("value", "base", "known"))
+    keys = keys[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    columns = [table[c].to_numpy()[order] for c in ("value", "base", "known")]
+    return keys[first], *(np.add.reduceat(c, first) if len(first) else c for c in columns)
 
 
 def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: float = 10.0) -> DataFrame:
@@ -239,14 +296,26 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
     counts = materialize(word_counts(train))
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     space = float(total + 0.5 * (distinct + 1))
-    spark_context = spark.sparkContext
-    found = materialize(sequence_counts(train, depth, max(4, math.ceil(total / 1_500_000)), least))
-    wanted = spark_context.broadcast(hash_filter(found.select(F.col("k").alias("h"))))
-    sequences = materialize(found.join(sequence_links(train, depth, wanted), "k"))
-    values = materialize(tree_values(counts, sequences, depth, space, evidence))
-    ahead = spark_context.broadcast(most_frequent(values, _SENT_AHEAD))
-    valued = spark_context.broadcast(hash_filter(values.select(F.col("k").alias("h"))))
     unknown = math.log10(0.5 / space)
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    buckets = max(4, math.ceil(size / _BUCKET_BYTES))
+
+    found = materialize(sequence_counts(train, depth, buckets, least))
+    wanted = spark.sparkContext.broadcast(hash_filter(keys_in(found)))
+    sequences = materialize(linked_sequences(train, found, depth, buckets, wanted))
+    discard(found)
+    shorter = counts.select(F.col("h").alias("k"), F.col("c").alias("n"), F.log10((F.col("c") + 0.5) / F.lit(space)).alias("score"))
+    gained = F.col("score") - F.lit(unknown)
+    values = shorter.select("k", "n", gained.alias("value"), gained.alias("base"), F.lit(1).alias("known"))
+    for level in range(1, depth + 1):
+        done = materialize(tree_level(sequences.where(F.col("level") == level).drop("level"), shorter, evidence))
+        shorter = done.where("longer").select("k", "n", "score")
+        values = values.unionByName(
+            done.where("value is not null").select("k", "n", "value", F.lit(0.0).alias("base"), F.lit(0).alias("known"))
+        )
+    discard(sequences)
+    ahead = spark.sparkContext.broadcast(most_frequent(values, _SENT_AHEAD))
+    valued = spark.sparkContext.broadcast(hash_filter(values.select(F.col("k").alias("h"))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, *columns = ahead.value
@@ -265,40 +334,59 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
                     open_ &= ~hit
                 rare.append(keys[open_])
                 owners.append(owner[open_])
-            rare, owners = np.concatenate(rare), np.concatenate(owners)
             uid = part.column("uid").to_numpy()
-            none = np.zeros(len(rare))
-            yield pa.record_batch({
-                "uid": np.append(uid, uid[owners]),
-                "doc_id": pa.concat_arrays([part.column("doc_id"), pa.nulls(len(rare), pa.int64())]),
-                "held_out": pa.concat_arrays([part.column("held_out"), pa.nulls(len(rare), pa.bool_())]),
-                # A document's own row needs no value; a key of its own spreads these rows over the join.
-                "k": np.append(mix(uid.astype(np.uint64)), rare).view(np.int64),
-                "rare": np.append(np.zeros(rows, np.int32), np.ones(len(rare), np.int32)),
-                "n_tokens": np.append(sizes, none.astype(np.int64)),
-                "n_known": np.append(sums[2], none).astype(np.int64),
-                "base_score": np.append(sums[1], none),
-                "score": np.append(sums[0], none),
+            own = pa.record_batch({
+                "bucket": (uid % buckets).astype(np.int32), "uid": uid, "doc_id": part.column("doc_id"),
+                "held_out": part.column("held_out"), "n_tokens": sizes, "n_known": sums[2].astype(np.int64),
+                "base_score": sums[1], "score": sums[0],
             })
+            yield _filled(own, _SCORED)
+            for block in blocks(np.concatenate(rare), buckets, owners=uid[np.concatenate(owners)]):
+                yield _filled(block, _SCORED)
+
+    def look_up(scored: pa.Table, valued: pa.Table) -> pa.Table:
+        known, *columns = summed_values(valued)
+        own = scored.filter(pc.is_valid(scored["uid"])).select(_SUMS.names)
+        packed = scored.filter(pc.is_null(scored["uid"]))
+        keys, owners = _keys(packed["keys"]), _column(packed["owners"], np.int64)
+        if not len(known) or not len(keys):
+            return own
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        hit = known[at] == keys
+        uid, owner = np.unique(owners[hit], return_inverse=True)
+        value, base, is_known = (np.bincount(owner, c[at[hit]], len(uid)) for c in columns)
+        more = pa.record_batch({"uid": uid, "n_known": is_known.astype(np.int64), "base_score": base, "score": value})
+        return pa.concat_tables([own, pa.Table.from_batches([_filled(more, _SUMS)])])
 
     scored = docs.withColumn("uid", F.monotonically_increasing_id()).mapInArrow(
         score,
-        "uid long, doc_id long, held_out boolean, k long, rare int, n_tokens long, n_known long, base_score double, score double",
+        "bucket int, keys binary, owners binary, uid long, doc_id long, held_out boolean, n_tokens long, n_known long,"
+        " base_score double, score double",
+    )
+    by_bucket = values.drop("n").withColumn("bucket", bucket_of("k", buckets)).groupBy("bucket")
+    sums = scored.groupBy("bucket").cogroup(by_bucket).applyInArrow(
+        look_up, "uid long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
     )
-
-    def joined(column: str):
-        return F.when(F.col("rare") == 1, F.coalesce(column, F.lit(0))).otherwise(0)
-
     return (
-        scored.join(values, "k", "left")
-        .groupBy("uid")
+        sums.groupBy("uid")
         .agg(
             F.max("doc_id").alias("doc_id"),
             F.max("held_out").alias("held_out"),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + joined("known")).alias("n_known"),
-            F.sum(F.col("base_score") + joined("base")).alias("base_score"),
-            F.sum(F.col("score") + joined("value")).alias("score"),
+            *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")),
         )
         .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"), "base_score", "score")
     )
+
+
+_SUMS = pa.schema({
+    "uid": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+    "base_score": pa.float64(), "score": pa.float64(),
+})
+_SCORED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary()), *_SUMS])
+
+
+def _filled(rows: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
+    """rows with all columns of the schema, null where there were none."""
+    return pa.record_batch(
+        [rows[f.name] if f.name in rows.schema.names else pa.nulls(rows.num_rows, f.type) for f in schema], schema
+    )
