@@ -60,7 +60,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_path(spark, "tables")
-    with _shuffles_removed(spark):
+    with shuffles_removed(spark):
         df.write.parquet(path)
     table = spark.read.parquet(path)
     _TABLES[table] = path
@@ -75,8 +75,8 @@ def discard(*tables: DataFrame) -> None:
 
 
 @contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Remove the shuffle files of every query that ends in this block."""
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Remove the shuffle files of every query that is built and run in this block."""
     before = spark.conf.get(_CLEANUP, None)
     spark.conf.set(_CLEANUP, "true")
     try:
