@@ -24,13 +24,13 @@ from pyspark.sql import functions as F
 
 from obsrelay.llm.rows import row_key
 from obsrelay.llm.words import hash_runs, hash_spans, text_slices, word_positions
-from obsrelay.session import materialize
+from obsrelay.session import materialize, shuffles_removed
 
 _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?"])
 _LONG_SENTENCE = 32
 _RUN = _LONG_SENTENCE + 1
 _WINDOW = 9
-_FILTER_SHIFT = np.uint64(43)
+FILTER_SHIFT = np.uint64(43)
 
 
 def sentence_starts(
@@ -143,17 +143,18 @@ def hash_filter(hashes: DataFrame) -> np.ndarray:
     What it rules out is surely not among the hashes; the fuller it is, the
     less it rules out.
     """
-    words = hashes.groupBy(F.shiftrightunsigned("h", int(_FILTER_SHIFT)).cast("int").alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")
-    ).toArrow()
-    table = np.zeros(1 << (64 - int(_FILTER_SHIFT)), np.uint64)
+    with shuffles_removed(hashes.sparkSession):
+        words = hashes.groupBy(F.shiftrightunsigned("h", int(FILTER_SHIFT)).cast("int").alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, cast(h & 63 as int))")).alias("bits")
+        ).toArrow()
+    table = np.zeros(1 << (64 - int(FILTER_SHIFT)), np.uint64)
     table[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return table
 
 
 def may_hold(table: np.ndarray, h: np.ndarray) -> np.ndarray:
     """Whether each hash may be among those that ``hash_filter`` made the table of."""
-    return (table[h >> _FILTER_SHIFT] >> (h & np.uint64(63))) & np.uint64(1) > 0
+    return (table[h >> FILTER_SHIFT] >> (h & np.uint64(63))) & np.uint64(1) > 0
 
 
 def repeated_spans(docs: DataFrame, min_words: int = 20) -> DataFrame:

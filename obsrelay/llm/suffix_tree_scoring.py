@@ -27,7 +27,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from obsrelay.llm.repeated_sentences import hash_filter, may_hold
+from obsrelay.llm.repeated_sentences import FILTER_SHIFT, hash_filter, may_hold
 from obsrelay.llm.words import Tally, add_up, mix, text_slices, word_hashes
 from obsrelay.session import discard, materialize
 
@@ -35,6 +35,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 _SPREAD = 0xD1342543DE82EF95
 _NONE = np.uint64(0)
 _SENT_AHEAD = 1_500_000
+_SLOT_SHIFT = np.uint64(42)
+_SLOTS = 1 << (64 - int(_SLOT_SHIFT))
 _HELD = 1_000_000
 _BUCKET_BYTES = 8 << 20
 
@@ -152,15 +154,22 @@ def _with_level(rows: pa.RecordBatch, level: int) -> pa.RecordBatch:
     return pa.record_batch({n: columns[n] for n in [*first, *(n for n in columns if n not in first)]})
 
 
-def keys_in(found: DataFrame) -> DataFrame:
-    """(h): every key in a table of blocks."""
+def filter_of(found: DataFrame) -> np.ndarray:
+    """The table that ``hash_filter`` makes, from keys in blocks: these are in order, so each word of it is nearly ready."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for packed in batch["keys"]:
-                yield pa.record_batch({"h": np.cumsum(_unplanes(packed.as_py(), np.uint64)).view(np.int64)})
+                keys = np.cumsum(_unplanes(packed.as_py(), np.uint64))
+                at = keys >> FILTER_SHIFT
+                first = np.flatnonzero(np.diff(at, prepend=~at[:1]))
+                bits = np.bitwise_or.reduceat(np.uint64(1) << (keys & np.uint64(63)), first)
+                yield pa.record_batch({"at": at[first].astype(np.int32), "bits": bits.view(np.int64)})
 
-    return found.select("keys").mapInArrow(unpack, "h long")
+    table = np.zeros(1 << (64 - int(FILTER_SHIFT)), np.uint64)
+    words = found.select("keys").mapInArrow(set_bits, "at int, bits long").toArrow()
+    np.bitwise_or.at(table, words["at"].to_numpy(), words["bits"].to_numpy().view(np.uint64))
+    return table
 
 
 def _planes(values: np.ndarray) -> bytes:
@@ -267,6 +276,13 @@ def most_frequent(values: DataFrame, most: int) -> tuple[np.ndarray, ...]:
     return summed_values(values.where(power >= least).drop("n").toArrow())
 
 
+def slots_of(keys: np.ndarray) -> np.ndarray:
+    """A table that holds at each key's slot its place among keys; where several share a slot, one of them."""
+    places = np.zeros(_SLOTS, np.int32)
+    places[keys >> _SLOT_SHIFT] = np.arange(len(keys), dtype=np.int32)
+    return places
+
+
 def summed_values(table: pa.Table) -> tuple[np.ndarray, ...]:
     """Keys in order, and the sums of value, base and known of each."""
     keys = table["k"].to_numpy().view(np.uint64)
@@ -301,7 +317,7 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
     buckets = max(4, math.ceil(size / _BUCKET_BYTES))
 
     found = materialize(sequence_counts(train, depth, buckets, least))
-    wanted = spark.sparkContext.broadcast(hash_filter(keys_in(found)))
+    wanted = spark.sparkContext.broadcast(filter_of(found))
     sequences = materialize(linked_sequences(train, found, depth, buckets, wanted))
     discard(found)
     shorter = counts.select(F.col("h").alias("k"), F.col("c").alias("n"), F.log10((F.col("c") + 0.5) / F.lit(space)).alias("score"))
@@ -319,6 +335,7 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, *columns = ahead.value
+        places = slots_of(frequent)
         for part in text_slices(batches):
             tokens, bounds = tokens_of(part.column("text"))
             rows, sizes = part.num_rows, np.diff(bounds)
@@ -326,14 +343,16 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
             sums = [sizes * unknown, sizes * unknown, np.zeros(rows)]
             rare, owners = [], []
             for keys in sequence_keys(tokens, bounds, depth):
-                open_ = (keys > 0) & may_hold(valued.value, keys)
+                left = np.flatnonzero(keys)
                 if len(frequent):
-                    at = np.minimum(np.searchsorted(frequent, keys), len(frequent) - 1)
-                    hit = open_ & (frequent[at] == keys)
-                    sums = [x + np.bincount(owner[hit], c[at[hit]], rows) for x, c in zip(sums, columns, strict=True)]
-                    open_ &= ~hit
-                rare.append(keys[open_])
-                owners.append(owner[open_])
+                    at = places[keys >> _SLOT_SHIFT]
+                    hit = frequent[at] == keys
+                    found, at = owner[hit], at[hit]
+                    sums = [x + np.bincount(found, c[at], rows) for x, c in zip(sums, columns, strict=True)]
+                    left = np.flatnonzero((keys > 0) & ~hit)
+                left = left[may_hold(valued.value, keys[left])]
+                rare.append(keys[left])
+                owners.append(owner[left])
             uid = part.column("uid").to_numpy()
             own = pa.record_batch({
                 "bucket": (uid % buckets).astype(np.int32), "uid": uid, "doc_id": part.column("doc_id"),
