@@ -119,7 +119,7 @@ def sequence_counts(docs: DataFrame, depth: int, buckets: int, least: int) -> Da
     """(level, bucket, keys, counts): word sequences of 2 to depth + 1 words that occur at least ``least`` times."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = [Tally() for _ in range(depth)]
+        tallies = [Tally(_HELD) for _ in range(depth)]
 
         def sent(level: int, keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
             for rows in blocks(keys, buckets, counts=np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)):
@@ -324,8 +324,12 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
     gained = F.col("score") - F.lit(unknown)
     values = shorter.select("k", "n", gained.alias("value"), gained.alias("base"), F.lit(1).alias("known"))
     for level in range(1, depth + 1):
-        done = materialize(tree_level(sequences.where(F.col("level") == level).drop("level"), shorter, evidence))
-        shorter = done.where("longer").select("k", "n", "score")
+        done = tree_level(sequences.where(F.col("level") == level).drop("level"), shorter, evidence)
+        if level < depth:
+            done = materialize(done)
+            shorter = done.where("longer").select("k", "n", "score")
+        else:
+            done = materialize(done.where("value is not null").select("k", "n", "value"))
         values = values.unionByName(
             done.where("value is not null").select("k", "n", "value", F.lit(0.0).alias("base"), F.lit(0).alias("known"))
         )
