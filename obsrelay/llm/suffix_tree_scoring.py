@@ -37,7 +37,8 @@ _NONE = np.uint64(0)
 _SENT_AHEAD = 1_500_000
 _SLOT_SHIFT = np.uint64(42)
 _SLOTS = 1 << (64 - int(_SLOT_SHIFT))
-_HELD = 1_000_000
+_HELD = 400_000
+_SLICE = 1 << 20
 _BUCKET_BYTES = 8 << 20
 
 
@@ -70,7 +71,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = Tally()
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=_SLICE):
             for keys, counts in tally.add(tokens_of(part.column("text"))[0]):
                 yield _count_rows(keys, counts)
         for keys, counts in tally.rest():
@@ -125,7 +126,7 @@ def sequence_counts(docs: DataFrame, depth: int, buckets: int, least: int) -> Da
             for rows in blocks(keys, buckets, counts=np.minimum(counts, 0xFFFFFFFF).astype(np.uint32)):
                 yield _with_level(rows, level)
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=_SLICE):
             tokens, bounds = tokens_of(part.column("text"))
             longer = list(sequence_keys(tokens, bounds, depth))[1:]
             for level, (tally, keys) in enumerate(zip(tallies, longer, strict=True), 1):
@@ -195,7 +196,7 @@ def linked_sequences(docs: DataFrame, found: DataFrame, depth: int, buckets: int
             for rows in blocks(keys, buckets, contexts=contexts[first], suffixes=suffixes[first]):
                 yield _with_level(rows, level)
 
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=_SLICE):
             tokens, bounds = tokens_of(part.column("text"))
             shorter = None
             for level, keys in enumerate(sequence_keys(tokens, bounds, depth)):
@@ -340,7 +341,7 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, *columns = ahead.value
         places = slots_of(frequent)
-        for part in text_slices(batches):
+        for part in text_slices(batches, max_bytes=_SLICE):
             tokens, bounds = tokens_of(part.column("text"))
             rows, sizes = part.num_rows, np.diff(bounds)
             owner = np.repeat(np.arange(rows), sizes)
