@@ -38,6 +38,7 @@ _SENT_AHEAD = 1_500_000
 _SLOT_SHIFT = np.uint64(42)
 _SLOTS = 1 << (64 - int(_SLOT_SHIFT))
 _HELD = 400_000
+_COMMON = 1_000_000
 _SLICE = 1 << 20
 _BUCKET_BYTES = 8 << 20
 
@@ -66,6 +67,15 @@ def sequence_keys(tokens: np.ndarray, bounds: np.ndarray, depth: int) -> Iterato
         yield keys
 
 
+def key_of(words: np.ndarray) -> np.ndarray:
+    """The key that ``sequence_keys`` gives each row of word hashes."""
+    keys = words[:, 0]
+    for column in range(1, words.shape[1]):
+        with np.errstate(over="ignore"):
+            keys = mix(keys * np.uint64(_SPREAD) + words[:, column])
+    return keys
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """(h, c): how often each word hash occurs in the texts, end tokens included."""
 
@@ -146,6 +156,9 @@ def sequence_counts(docs: DataFrame, depth: int, buckets: int, least: int) -> Da
     return found.groupBy("level", "bucket").applyInArrow(total, "level int, bucket int, keys binary, counts binary")
 
 
+_LINKS = pa.schema({
+    "level": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "contexts": pa.binary(), "suffixes": pa.binary(), "ranks": pa.binary()
+})
 _COUNTED = pa.schema({"level": pa.int32(), "bucket": pa.int32(), "keys": pa.binary(), "counts": pa.binary()})
 
 
@@ -183,29 +196,54 @@ def _unplanes(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(kind).ravel()
 
 
-def linked_sequences(docs: DataFrame, found: DataFrame, depth: int, buckets: int, wanted: Broadcast) -> DataFrame:
-    """(level, k, n, context, suffix): the sequences in found, with their keys without the last and the first word."""
+def common_words(words: DataFrame, most: int) -> np.ndarray:
+    """Hashes of the most frequent words of (h, c), about so many, the most frequent first."""
+    keys, counts, *_ = most_frequent(
+        words.select(F.col("h").alias("k"), F.col("c").alias("n"), F.col("c").alias("value"), F.lit(0).alias("base"), F.lit(0).alias("known")),
+        most,
+    )
+    return keys[np.argsort(-counts, kind="stable")]
+
+
+def linked_sequences(
+    docs: DataFrame, found: DataFrame, depth: int, buckets: int, wanted: Broadcast, common: Broadcast
+) -> DataFrame:
+    """(level, k, n, context, suffix): the sequences in found, with their keys without the last and the first word.
+
+    A sequence of common words is sent as their ranks, which take a third of
+    the room of two keys; others are sent with both keys.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[list[np.ndarray]] = [[] for _ in range(depth)]
+        held: list[list[tuple[np.ndarray, ...]]] = [[] for _ in range(depth)]
+        places = slots_of(common.value)
 
         def sent(level: int) -> Iterator[pa.RecordBatch]:
-            keys, contexts, suffixes = np.concatenate(held[level - 1], axis=1)
+            keys, contexts, suffixes, ranks = (np.concatenate(x) for x in zip(*held[level - 1], strict=True))
             keys, first = np.unique(keys, return_index=True)
             held[level - 1] = []
-            for rows in blocks(keys, buckets, contexts=contexts[first], suffixes=suffixes[first]):
-                yield _with_level(rows, level)
+            ranked = (ranks[first] >= 0).all(axis=1)
+            short, full = first[ranked], first[~ranked]
+            for rows in blocks(keys[ranked], buckets, ranks=ranks[short]):
+                yield _filled(_with_level(rows, level), _LINKS)
+            for rows in blocks(keys[~ranked], buckets, contexts=contexts[full], suffixes=suffixes[full]):
+                yield _filled(_with_level(rows, level), _LINKS)
 
         for part in text_slices(batches, max_bytes=_SLICE):
             tokens, bounds = tokens_of(part.column("text"))
+            rank = np.full(len(tokens), -1, np.int32)
+            if len(common.value):
+                at = places[tokens >> _SLOT_SHIFT]
+                rank = np.where(common.value[at] == tokens, at, rank)
             shorter = None
             for level, keys in enumerate(sequence_keys(tokens, bounds, depth)):
                 if level:
                     at = np.flatnonzero((keys > 0) & may_hold(wanted.value, keys))
                     _, first = np.unique(keys[at], return_index=True)
                     at = at[first]
-                    held[level - 1].append(np.stack([keys[at], shorter[at - 1], shorter[at]]))
-                    if sum(x.shape[1] for x in held[level - 1]) > _HELD:
+                    ranks = np.stack([rank[at - back] for back in range(level, -1, -1)], axis=1)
+                    held[level - 1].append((keys[at], shorter[at - 1], shorter[at], ranks))
+                    if sum(len(x[0]) for x in held[level - 1]) > _HELD:
                         yield from sent(level)
                 shorter = keys
         for level in range(1, depth + 1):
@@ -215,18 +253,22 @@ def linked_sequences(docs: DataFrame, found: DataFrame, depth: int, buckets: int
     def link(key: tuple[pa.Scalar, ...], counted: pa.Table, links: pa.Table) -> pa.Table:
         keys, n = _keys(counted["keys"]), _column(counted["counts"], np.int64)
         context, suffix = np.zeros(len(keys), np.uint64), np.zeros(len(keys), np.uint64)
-        for row in links.select(["keys", "contexts", "suffixes"]).to_pylist() if len(keys) else []:
+        for row in links.select(["keys", "contexts", "suffixes", "ranks"]).to_pylist() if len(keys) else []:
             linked = np.cumsum(_unplanes(row["keys"], np.uint64))
             at = np.minimum(np.searchsorted(keys, linked), len(keys) - 1)
             hit = keys[at] == linked
-            context[at[hit]] = _unplanes(row["contexts"], np.uint64)[hit]
-            suffix[at[hit]] = _unplanes(row["suffixes"], np.uint64)[hit]
+            if row["ranks"] is None:
+                contexts, suffixes = (_unplanes(row[n], np.uint64) for n in ("contexts", "suffixes"))
+            else:
+                words = common.value[_unplanes(row["ranks"], np.int32).reshape(len(linked), -1)]
+                contexts, suffixes = key_of(words[:, :-1]), key_of(words[:, 1:])
+            context[at[hit]], suffix[at[hit]] = contexts[hit], suffixes[hit]
         return pa.table({
             "level": np.full(len(keys), key[0].as_py(), np.int32), "k": keys.view(np.int64), "n": n,
             "context": context.view(np.int64), "suffix": suffix.view(np.int64),
         })
 
-    links = docs.select("text").mapInArrow(find, "level int, bucket int, keys binary, contexts binary, suffixes binary")
+    links = docs.select("text").mapInArrow(find, "level int, bucket int, keys binary, contexts binary, suffixes binary, ranks binary")
     return found.groupBy("level", "bucket").cogroup(links.groupBy("level", "bucket")).applyInArrow(
         link, "level int, k long, n long, context long, suffix long"
     )
@@ -278,9 +320,9 @@ def most_frequent(values: DataFrame, most: int) -> tuple[np.ndarray, ...]:
 
 
 def slots_of(keys: np.ndarray) -> np.ndarray:
-    """A table that holds at each key's slot its place among keys; where several share a slot, one of them."""
+    """A table that holds at each key's slot its place among keys; where several share a slot, the first of them."""
     places = np.zeros(_SLOTS, np.int32)
-    places[keys >> _SLOT_SHIFT] = np.arange(len(keys), dtype=np.int32)
+    places[keys[::-1] >> _SLOT_SHIFT] = np.arange(len(keys), dtype=np.int32)[::-1]
     return places
 
 
@@ -319,7 +361,8 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
 
     found = materialize(sequence_counts(train, depth, buckets, least))
     wanted = spark.sparkContext.broadcast(filter_of(found))
-    sequences = materialize(linked_sequences(train, found, depth, buckets, wanted))
+    common = spark.sparkContext.broadcast(common_words(counts, _COMMON))
+    sequences = materialize(linked_sequences(train, found, depth, buckets, wanted, common))
     discard(found)
     shorter = counts.select(F.col("h").alias("k"), F.col("c").alias("n"), F.log10((F.col("c") + 0.5) / F.lit(space)).alias("score"))
     gained = F.col("score") - F.lit(unknown)

@@ -85,9 +85,10 @@ def test_base_scores_match_word_frequencies_and_the_tree_gains_on_copies(docs, t
     assert score_documents(none.selectExpr("*", "false as held_out")).count() == 0
 
 
-@pytest.mark.parametrize("ahead", [0, 1_000_000])
+@pytest.mark.parametrize("ahead", [0, 100, 1_000_000])
 def test_scores_match_a_tree_of_all_contexts_seen_twice(spark, monkeypatch, ahead):
     monkeypatch.setattr(suffix_tree_scoring, "_SENT_AHEAD", ahead)
+    monkeypatch.setattr(suffix_tree_scoring, "_COMMON", ahead)
     said = [prose(i, 30) for i in range(60)]
     rows = [(i, t + " " + said[i // 2], i % 7 == 3) for i, t in enumerate(said)]
     tokens = {i: [*WORD.findall(t.lower()), "<end>"] for i, t, _ in rows}
