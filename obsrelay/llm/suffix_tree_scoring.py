@@ -39,6 +39,7 @@ _SLOT_SHIFT = np.uint64(42)
 _SLOTS = 1 << (64 - int(_SLOT_SHIFT))
 _HELD = 400_000
 _COMMON = 1_000_000
+_PART_ROWS = 100_000
 _SLICE = 1 << 20
 _BUCKET_BYTES = 8 << 20
 
@@ -384,12 +385,20 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, *columns = ahead.value
         places = slots_of(frequent)
+        group, held = None, []
+
+        def sent() -> Iterator[pa.RecordBatch]:
+            keys, owners = (np.concatenate(x) for x in zip(*held, strict=True))
+            for block in blocks(keys, buckets, owners=owners.astype(np.int32)):
+                yield _filled(block.append_column("part", pa.array(np.full(block.num_rows, group))), _SCORED)
+
         for part in text_slices(batches, max_bytes=_SLICE):
             tokens, bounds = tokens_of(part.column("text"))
             rows, sizes = part.num_rows, np.diff(bounds)
             owner = np.repeat(np.arange(rows), sizes)
             sums = [sizes * unknown, sizes * unknown, np.zeros(rows)]
-            rare, owners = [], []
+            uid = part.column("uid").to_numpy()
+            group = uid[0] if group is None else group
             for keys in sequence_keys(tokens, bounds, depth):
                 left = np.flatnonzero(keys)
                 if len(frequent):
@@ -399,57 +408,61 @@ def score_documents(docs: DataFrame, depth: int = 2, least: int = 2, evidence: f
                     sums = [x + np.bincount(found, c[at], rows) for x, c in zip(sums, columns, strict=True)]
                     left = np.flatnonzero((keys > 0) & ~hit)
                 left = left[may_hold(valued.value, keys[left])]
-                rare.append(keys[left])
-                owners.append(owner[left])
-            uid = part.column("uid").to_numpy()
+                held.append((keys[left], uid[owner[left]] - group))
             own = pa.record_batch({
-                "bucket": (uid % buckets).astype(np.int32), "uid": uid, "doc_id": part.column("doc_id"),
+                "bucket": (uid % buckets).astype(np.int32), "part": np.full(rows, group), "uid": uid, "doc_id": part.column("doc_id"),
                 "held_out": part.column("held_out"), "n_tokens": sizes, "n_known": sums[2].astype(np.int64),
                 "base_score": sums[1], "score": sums[0],
             })
             yield _filled(own, _SCORED)
-            for block in blocks(np.concatenate(rare), buckets, owners=uid[np.concatenate(owners)]):
-                yield _filled(block, _SCORED)
+            if sum(len(x[0]) for x in held) > _HELD or uid[-1] - group > _PART_ROWS:
+                yield from sent()
+                group, held = None, []
+        if held:
+            yield from sent()
 
     def look_up(scored: pa.Table, valued: pa.Table) -> pa.Table:
         known, *columns = summed_values(valued)
-        own = scored.filter(pc.is_valid(scored["uid"])).select(_SUMS.names)
-        packed = scored.filter(pc.is_null(scored["uid"]))
-        keys, owners = _keys(packed["keys"]), _column(packed["owners"], np.int64)
-        if not len(known) or not len(keys):
-            return own
-        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-        hit = known[at] == keys
-        uid, owner = np.unique(owners[hit], return_inverse=True)
-        value, base, is_known = (np.bincount(owner, c[at[hit]], len(uid)) for c in columns)
-        more = pa.record_batch({"uid": uid, "n_known": is_known.astype(np.int64), "base_score": base, "score": value})
-        return pa.concat_tables([own, pa.Table.from_batches([_filled(more, _SUMS)])])
-
-    scored = docs.withColumn("uid", F.monotonically_increasing_id()).mapInArrow(
-        score,
-        "bucket int, keys binary, owners binary, uid long, doc_id long, held_out boolean, n_tokens long, n_known long,"
-        " base_score double, score double",
-    )
+        own = scored.filter(pc.is_valid(scored["uid"])).select(_SUMS.names[:-1])
+        own = own.append_column("sums", pa.nulls(len(own), pa.binary()))
+        found = []
+        for row in scored.filter(pc.is_null(scored["uid"])).select(["part", "keys", "owners"]).to_pylist() if len(known) else []:
+            keys, owners = np.cumsum(_unplanes(row["keys"], np.uint64)), _unplanes(row["owners"], np.int32)
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            hit = known[at] == keys
+            rows, place = np.unique(owners[hit], return_inverse=True)
+            sums = np.stack([np.bincount(place, c[at[hit]], len(rows)) for c in columns])
+            found.append({"part": row["part"], "owners": rows.tobytes(), "sums": sums.tobytes()})
+        return pa.concat_tables([own, pa.Table.from_pylist(found, _SUMS)])
+
+    def add(part: pa.Table) -> pa.Table:
+        own = part.filter(pc.is_valid(part["uid"])).sort_by("uid")
+        n_known, base, value = (own[c].to_numpy().copy() for c in ("n_known", "base_score", "score"))
+        for row in part.filter(pc.is_null(part["uid"])).select(["part", "owners", "sums"]).to_pylist():
+            at = np.searchsorted(own["uid"].to_numpy(), np.frombuffer(row["owners"], np.int32) + np.int64(row["part"]))
+            values, bases, known = np.frombuffer(row["sums"], np.float64).reshape(3, -1)
+            n_known[at] += known.astype(np.int64)
+            base[at] += bases
+            value[at] += values
+        return pa.table({
+            "doc_id": own["doc_id"], "held_out": own["held_out"], "n_tokens": own["n_tokens"], "n_known": n_known,
+            "train_tokens": np.full(len(own), total, np.int64), "base_score": base, "score": value,
+        })
+
+    sums = "part long, uid long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, owners binary"
+    scored = docs.withColumn("uid", F.monotonically_increasing_id()).mapInArrow(score, f"bucket int, keys binary, {sums}")
     by_bucket = values.drop("n").withColumn("bucket", bucket_of("k", buckets)).groupBy("bucket")
-    sums = scored.groupBy("bucket").cogroup(by_bucket).applyInArrow(
-        look_up, "uid long, doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double"
-    )
-    return (
-        sums.groupBy("uid")
-        .agg(
-            F.max("doc_id").alias("doc_id"),
-            F.max("held_out").alias("held_out"),
-            *(F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")),
-        )
-        .select("doc_id", "held_out", "n_tokens", "n_known", F.lit(int(total)).alias("train_tokens"), "base_score", "score")
+    looked_up = scored.groupBy("bucket").cogroup(by_bucket).applyInArrow(look_up, f"{sums}, sums binary")
+    return looked_up.groupBy("part").applyInArrow(
+        add, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
 
 
 _SUMS = pa.schema({
-    "uid": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
-    "base_score": pa.float64(), "score": pa.float64(),
+    "part": pa.int64(), "uid": pa.int64(), "doc_id": pa.int64(), "held_out": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(),
+    "base_score": pa.float64(), "score": pa.float64(), "owners": pa.binary(), "sums": pa.binary(),
 })
-_SCORED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), ("owners", pa.binary()), *_SUMS])
+_SCORED = pa.schema([("bucket", pa.int32()), ("keys", pa.binary()), *list(_SUMS)[:-1]])
 
 
 def _filled(rows: pa.RecordBatch, schema: pa.Schema) -> pa.RecordBatch:
