@@ -292,8 +292,8 @@ def accepted_readings_by_row(
     but without a join, so it also runs on a streaming DataFrame.
     """
     parsed = parse_envelopes(envelopes)
-    accepted = parsed.filter(
-        (F.col("shape") != SHAPE_MALFORMED) & ~F.exists("elements", element_has_error)
-    )
+    # No filter on the parsed body: it would move below a repartition and parse every body there too.
+    valid = (F.col("shape") != SHAPE_MALFORMED) & ~F.exists("elements", element_has_error)
+    accepted = parsed.withColumn("elements", F.when(valid, F.col("elements")))
     rows = check_elements(envelope_elements(accepted, *keep))
     return apply_defaults(rows.drop("error_fields"), connector)

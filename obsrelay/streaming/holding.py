@@ -1,35 +1,31 @@
 """Forwarding readings whose sensors may be registered later.
 
-Readings and the registry log are read as two streams that share one keyed
-state: per sensor, the datastream id known so far and the readings that wait
-for one.  A reading passes at once if its sensor has an id; otherwise it waits,
-however long, and passes when the registry brings the id.  It doesn't matter
-which stream is ahead.
-
-A sensor's readings are dealt over several buckets of the state, so that one
-with a large share of them doesn't wait in one task.  Registry rows go to every
-bucket.
+Readings and the registry log are read as one stream.  A reading passes at once
+if its sensor has a datastream id; otherwise it waits, however long, and passes
+when the registry brings the id.  It doesn't matter which table is ahead.
+
+What is known and what waits are tables, one part per micro-batch: ``registry``
+holds the current map after each one that changed it, ``routed`` the readings
+with their ids, or without one when they have to wait.  Only sensors that are
+new in the map send a micro-batch back to the waiting readings.  All of it is
+joins, whose cost grows with the rows and not with the number of sensors.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from obsrelay.config import Connector
 from obsrelay.operators import validation
 from obsrelay.operators.observations import observation_previews
-from obsrelay.operators.registry import usable
+from obsrelay.operators.registry import merge_registry, usable
 from obsrelay.sinks.delivery import receipts_of, send_observations
-from obsrelay.sinks.requests import ship_package
 from obsrelay.sinks.transport import Transport
 from obsrelay.streaming.common import (
     epoch_path,
     epochs_written,
-    keep_state_on_disk,
+    latest_snapshot,
     read_epochs,
     run_until_caught_up,
     write_epoch,
@@ -52,65 +48,32 @@ _ROUTED = f"sensor_id string, datastream_id string, {_READING}"
 _SENT = "batch_id bigint, pos int, sensor_id string, datastream_id string, status_code int, ok boolean, body string"
 
 
-class HoldUntilRegistered(StatefulProcessor):
-    """Passes readings on with their sensor's datastream id.
-
-    A reading that has to wait is given out once without an id when it
-    arrives, and again with one when it is released.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.known = handle.getValueState("known", "version bigint, datastream_id string")
-        self.waiting = handle.getListState("waiting", _READING)
-
-    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        sensor_id = key[0]
-        known = self.known.get() if self.known.exists() else None
-        arrived, newest = [], known
-        for row in rows:
-            if row.version is None:
-                arrived.append(tuple(row[name] for name in READING_FIELDS))
-            elif newest is None or row.version >= newest[0]:
-                newest = (row.version, row.datastream_id)
-        if newest is None:
-            self.waiting.appendList(arrived)
-            yield from (_routed(sensor_id, None, reading) for reading in arrived)
-            return
-        if newest is not known:
-            self.known.update(newest)
-        if self.waiting.exists():
-            yield from (_routed(sensor_id, newest[1], reading) for reading in self.waiting.get())
-            self.waiting.clear()
-        yield from (_routed(sensor_id, newest[1], reading) for reading in arrived)
-
-    def close(self) -> None:
-        pass
-
-
-def _routed(sensor_id: str, datastream_id: str | None, reading: tuple) -> Row:
-    return Row(sensor_id=sensor_id, datastream_id=datastream_id, **dict(zip(READING_FIELDS, reading, strict=True)))
-
-
-def route_when_registered(readings: DataFrame, registry: DataFrame, buckets: int) -> DataFrame:
-    """Streamed readings with their datastream ids, held ones without; see :class:`HoldUntilRegistered`."""
-    ship_package()
-    none = F.lit(None)
-    arriving = readings.withColumn("instant", F.unix_micros("timestamp")).select(
-        "sensor_id",
-        F.pmod(F.hash("batch_id", "pos"), F.lit(buckets)).alias("bucket"),
-        none.cast("bigint").alias("version"),
-        none.cast("string").alias("datastream_id"),
-        *READING_FIELDS,
-    )
-    registered = registry.where(usable(F.col("datastream_id"))).select(
-        "sensor_id",
-        F.explode(F.sequence(F.lit(0), F.lit(buckets - 1))).alias("bucket"),
-        "version",
-        "datastream_id",
-        *(none.cast(kind).alias(name) for name, kind in READING_FIELDS.items()),
-    )
-    keyed = arriving.unionByName(registered).groupBy("sensor_id", "bucket")
-    return keyed.transformWithState(HoldUntilRegistered(), _ROUTED, "Append", "None")
+def arrivals(readings: DataFrame, registry: DataFrame) -> DataFrame:
+    """Streamed readings and usable registry rows in one stream; only registry rows have a version."""
+    arriving = readings.withColumn("instant", F.unix_micros("timestamp")).select("sensor_id", *READING_FIELDS)
+    registered = registry.where(usable(F.col("datastream_id"))).select("sensor_id", "datastream_id", "version")
+    return arriving.unionByName(registered, allowMissingColumns=True)
+
+
+def route_arrivals(spark: SparkSession, out: str, epoch: int) -> None:
+    """Write a micro-batch's readings, and the waiting ones that it releases, with their datastream ids."""
+    arrived = spark.read.schema(f"{_ROUTED}, version bigint").parquet(epoch_path(f"{out}/arrived", epoch))
+    readings = arrived.where("version is null").drop("version", "datastream_id")
+    added = arrived.where("version is not null").select("sensor_id", "datastream_id", "version")
+    known = latest_snapshot(spark, f"{out}/registry", before=epoch)
+    if known is None:
+        known = spark.createDataFrame([], added.schema)
+    current = known
+    if not added.isEmpty():
+        write_epoch(merge_registry(known.unionByName(added)), f"{out}/registry", epoch)
+        current = spark.read.schema(added.schema).parquet(epoch_path(f"{out}/registry", epoch))
+        earlier = read_epochs(spark, f"{out}/routed", _ROUTED, before=epoch)
+        if earlier is not None:
+            waiting = earlier.where("datastream_id is null").drop("epoch", "datastream_id")
+            new_sensors = current.join(known, "sensor_id", "left_anti").select("sensor_id")
+            readings = readings.unionByName(waiting.join(new_sensors, "sensor_id", "left_semi"))
+    routed = readings.join(current.select("sensor_id", "datastream_id"), "sensor_id", "left")
+    write_epoch(routed, f"{out}/routed", epoch)
 
 
 def hold_and_forward_stream(
@@ -120,7 +83,6 @@ def hold_and_forward_stream(
     transport: Transport,
     out: str,
     checkpoint: str,
-    buckets: int = 16,
 ) -> None:
     """Send accepted readings once their sensors are registered; hold the others.
 
@@ -128,19 +90,21 @@ def hold_and_forward_stream(
     and the receipts of those it sends.  Without a server everything is held
     and goes out with the first run that has one.
     """
-    keep_state_on_disk(envelopes.sparkSession)
     spark = envelopes.sparkSession
 
     def batch(df: DataFrame, epoch_id: int) -> None:
-        write_epoch(df, f"{out}/routed", epoch_id)
+        write_epoch(df, f"{out}/arrived", epoch_id)
+        route_arrivals(df.sparkSession, out, epoch_id)
         routed = _read_routed(df.sparkSession, out, epoch_id)
         held = routed if connector.observations_endpoint is None else routed.where("datastream_id is null")
         write_epoch(observation_previews(held, connector), f"{out}/previews", epoch_id)
         _send_routed(df.sparkSession, connector, transport, out)
 
     _send_routed(spark, connector, transport, out)
-    readings = validation.accepted_readings_by_row(envelopes, connector)
-    run_until_caught_up(route_when_registered(readings, registry, buckets), checkpoint, batch)
+    # Landed files may hold few row groups, each a single task's work to parse.
+    dealt = envelopes.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch_id")
+    readings = validation.accepted_readings_by_row(dealt, connector)
+    run_until_caught_up(arrivals(readings, registry), checkpoint, batch)
 
 
 def _read_routed(spark: SparkSession, out: str, epoch: int) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.plans import delivery, streams
 from obsrelay.session import prepare, run_path
+from obsrelay.streaming import holding
+from obsrelay.streaming.common import latest_snapshot, write_epoch
 from tests.conftest import data_dir
 from tests.transports import broken, sent
 
@@ -55,3 +57,25 @@ def test_readings_go_out_once_when_the_registry_catches_up(spark):
     again = sent(transport)
     assert set(again) == {f"{b}:{p}" for (b, p), row in final.items() if not row[1]}
     assert len(again) - len(set(again)) <= len(set(ready) - kept) and all(again.count(key) == 1 for key in kept)
+
+
+def test_the_registry_is_kept_once_and_readings_wait_only_for_new_sensors(spark):
+    # Sensors, ids and values are made up for the test.
+    reading = "{s} as sensor_id, string(null) as datastream_id, {b}L as batch_id, 0 as pos, 'n' as sensor_name, 'p' as observed_property, " \
+        "'u' as unit, 1D as value, 0L as instant, 'Z' as tz, 'good' as quality, 't' as thing_name, bigint(null) as version"
+    entry = "select '{s}', '{d}', null, null, null, null, null, null, null, null, null, null, {v}L"
+    out = run_path(spark, "test-routes")
+    batches = [
+        ["select " + reading.format(s="'a'", b=1), "select " + reading.format(s="'b'", b=2), entry.format(s="a", d="1", v=0)],
+        ["select " + reading.format(s="'b'", b=3), "select " + reading.format(s="'a'", b=4)],
+        ["select " + reading.format(s="'c'", b=5), entry.format(s="b", d="2", v=1), entry.format(s="a", d="3", v=1)],
+    ]
+    routed = []
+    for epoch, rows in enumerate(batches):
+        write_epoch(spark.sql(" union all ".join(rows)), f"{out}/arrived", epoch)
+        for _ in range(2):  # A repeated micro-batch gives the same rows.
+            holding.route_arrivals(spark, out, epoch)
+        got = spark.read.parquet(f"{out}/routed/epoch={epoch}").collect()
+        routed.append(sorted((r.batch_id, r.datastream_id or "") for r in got))
+    assert routed == [[(1, "1"), (2, "")], [(3, ""), (4, "1")], [(2, "2"), (3, "2"), (5, "")]]
+    assert latest_snapshot(spark, f"{out}/registry").count() == 2
