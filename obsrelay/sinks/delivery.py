@@ -26,6 +26,8 @@ from obsrelay.session import materialize, run_path
 from obsrelay.sinks.requests import send_requests
 from obsrelay.sinks.transport import Transport
 
+# Requests sorted at once.  Even if a single sensor made all of them, its task would hold about 2 GB.
+ROWS_AT_ONCE = 8_000_000
 RECEIPT_COLUMNS = ("batch_id", "pos", "sensor_id", "datastream_id", "status_code", "ok", "body")
 
 
@@ -68,17 +70,23 @@ class Delivery:
         )
 
 
-def observation_requests(routed: DataFrame, endpoint: str, key_suffix=None) -> DataFrame:
+def by_arrival(readings: DataFrame) -> DataFrame:
+    """Readings written as a table whose files are sorted by batch, so that a portion reads its own batches only."""
+    return materialize(readings.sortWithinPartitions("batch_id"))
+
+
+def observation_requests(routed: DataFrame, endpoint: str, key_suffix=None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Request rows for routed readings: key '{batch_id}:{pos}', optionally ':{attempt}'."""
     key = F.concat_ws(":", F.col("batch_id").cast("string"), F.col("pos").cast("string"))
     if key_suffix is not None:
         key = F.concat(key, F.lit(":"), key_suffix.cast("string"))
-    obs = observation_rows(routed.withColumn("_key", key), "_key")
+    obs = observation_rows(routed.withColumn("_key", key), "_key", *carry)
     return obs.select(
         "batch_id",
         "pos",
         "sensor_id",
         "datastream_id",
+        *carry,
         F.lit(endpoint).alias("_url"),
         F.lit("observation").alias("_kind"),
         "_key",
@@ -107,12 +115,19 @@ def send_observations(
     key_suffix=None,
     tasks: int | None = None,
     strict_order: bool = True,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Send routed readings without a receipt under ``receipts_path`` yet; return all receipts there, one per request."""
-    requests = observation_requests(routed, connector.observations_endpoint, key_suffix)
-    return send_requests(
-        requests, transport, ["sensor_id", "batch_id", "pos"], receipts_path, connector, tasks, strict_order
-    )
+    """Send routed readings without a receipt under ``receipts_path`` yet; return all receipts there, one per request.
+
+    ``routed`` is a written table, best one of :func:`by_arrival`.  The
+    receipts hold its columns ``carry`` too.
+    """
+
+    def shape(rows: DataFrame) -> DataFrame:
+        return observation_requests(rows, connector.observations_endpoint, key_suffix, carry)
+
+    order = ["sensor_id", "batch_id", "pos"]
+    return send_requests(routed, transport, order, receipts_path, connector, tasks, strict_order, shape, ROWS_AT_ONCE)
 
 
 def deliver_observations(
@@ -143,7 +158,7 @@ def deliver_observations(
     # report read the same rows, and a re-run send task sees identical input.
     current = merge_registry(registry).select("sensor_id", "datastream_id")
     rows = with_defaults(distinct_readings(readings), connector)
-    looked_up = materialize(lookup_join(rows, current, "sensor_id", "left"))
+    looked_up = by_arrival(lookup_join(rows, current, "sensor_id", "left"))
     routed = looked_up.filter(F.col("datastream_id").isNotNull())
     path = receipts_path or run_path(spark, "receipts", "observations")
     answers = send_observations(spark, routed, connector, transport, path, None, tasks, strict_order)

@@ -10,6 +10,8 @@ together name a request.  They are sent from ``mapInArrow`` tasks:
   each; a sensor's requests stay in one lane;
 * the number of tasks times that of lanes bounds the requests in flight
   against the server;
+* many requests go out in consecutive portions, so that the task of a sensor
+  with a large share of them never has to sort all of these at once;
 * a failed transport gives a receipt with a null status and the error, and
   the task carries on.
 
@@ -23,13 +25,15 @@ from __future__ import annotations
 
 import copy
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsrelay.config import Connector
+from obsrelay.session import materialize, shuffles_removed
 from obsrelay.sinks.journal import REQUEST_KEY, TaskReceipts, qualified, read_journal
 from obsrelay.sinks.transport import Answer, Transport
 
@@ -108,6 +112,18 @@ def ship_package() -> None:
     cloudpickle.register_pickle_by_value(obsrelay)
 
 
+def portions(rows: DataFrame, by: str, size: int) -> list[DataFrame]:
+    """The rows in consecutive ranges of the number ``by``, about ``size`` rows each."""
+    count = -(-rows.count() // size)
+    if count < 2:
+        return [rows]
+    shares = [part / count for part in range(1, count)]
+    ends = sorted(set(rows.agg(F.percentile_approx(by, shares, 100 * count)).first()[0]))
+    value = F.col(by)
+    between = [(value > start) & (value <= end) for start, end in zip(ends, ends[1:])]
+    return [rows.filter(part) for part in (value.isNull() | (value <= ends[0]), *between, value > ends[-1])]
+
+
 def send_requests(
     requests: DataFrame,
     transport: Transport,
@@ -116,6 +132,8 @@ def send_requests(
     connector: Connector = Connector(),
     tasks: int | None = None,
     strict_order: bool = True,
+    shape: Callable[[DataFrame], DataFrame] | None = None,
+    rows_at_once: int | None = None,
 ) -> DataFrame:
     """Send every request without a receipt under ``path`` and return all receipts there.
 
@@ -125,25 +143,36 @@ def send_requests(
     the rows would hold up the job: rows are then cut into sorted ranges that
     are sent side by side.  The connector says how many requests a task has
     open at once, and how often it writes receipts.
+
+    ``shape`` turns rows into requests where they are sent, so that only the
+    rows are moved and sorted.  ``rows_at_once`` bounds a portion; the second
+    column of ``order`` must then be a number, and the rows a written table.
     """
     ship_package()
     spark = requests.sparkSession
-    carried = [c for c in requests.columns if c not in ("_url", "_body")]
-    schema = T.StructType([f for f in requests.schema.fields if f.name in carried] + ANSWER_FIELDS)
+    shape = shape or (lambda rows: rows)
+    fields = [f for f in shape(requests).schema.fields if f.name not in ("_url", "_body")]
+    carried = [f.name for f in fields]
+    schema = T.StructType(fields + ANSWER_FIELDS)
     earlier = read_journal(spark, path, schema)
     continued = not earlier.isEmpty()
     if continued:
-        requests = requests.join(earlier.select(*REQUEST_KEY), REQUEST_KEY, "left_anti")
+        keys = earlier.select(*REQUEST_KEY)
+        requests, shape = shape(requests).join(keys, REQUEST_KEY, "left_anti"), lambda rows: rows
+        if rows_at_once:
+            requests = materialize(requests)
     parts = tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if strict_order:
-        dealt = requests.repartition(parts, order[0])
-    else:
-        dealt = requests.repartitionByRange(parts, *order)
-    # By arrival, so that lanes find requests of several sensors next to each other.
-    ordered = dealt.sortWithinPartitions(*order[1:], order[0])
-    folder = f"{qualified(spark, path)}/run={uuid.uuid4().hex[:12]}"
-    send = _sender(transport, carried, order[0], folder, connector.in_flight, connector.commit_seconds)
-    ordered.mapInArrow(send, "requests bigint").write.format("noop").mode("overwrite").save()
+    for portion in portions(requests, order[1], rows_at_once) if strict_order and rows_at_once else [requests]:
+        if strict_order:
+            dealt = portion.repartition(parts, order[0])
+        else:
+            dealt = portion.repartitionByRange(parts, *order)
+        # By arrival, so that lanes find requests of several sensors next to each other.
+        ordered = shape(dealt.sortWithinPartitions(*order[1:], order[0]))
+        folder = f"{qualified(spark, path)}/run={uuid.uuid4().hex[:12]}"
+        send = _sender(transport, carried, order[0], folder, connector.in_flight, connector.commit_seconds)
+        with shuffles_removed(spark):
+            ordered.mapInArrow(send, "requests bigint").write.format("noop").mode("overwrite").save()
     receipts = read_journal(spark, path, schema)
     # A worker of the broken-off job may have gone on for a moment.
     return receipts.dropDuplicates(REQUEST_KEY) if continued else receipts

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.plans import delivery, streams
 from obsrelay.session import run_path
+from obsrelay.sinks import delivery as sending
 from obsrelay.sinks.journal import TaskReceipts, qualified
 from obsrelay.sinks.requests import send_requests
 from obsrelay.sinks.transport import Answer, DigestTransport
@@ -43,8 +44,7 @@ def test_what_has_a_receipt_is_not_sent_again_after_a_crash(spark):
 
 
 def test_a_task_knows_the_receipts_of_its_earlier_tries(spark):
-    import pyarrow as pa
-
+    
     folder = qualified(spark, run_path(spark, "test-tries")) + "/task=3"
     assert TaskReceipts(folder, 0).sent_before() == set()
     with pytest.raises(RuntimeError), TaskReceipts(folder, 60) as receipts:
@@ -91,3 +91,26 @@ def test_a_stream_that_crashed_while_sending_repeats_nothing(spark):
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
     again = sent(transport)
     assert set(again) == set(keys) and all(again.count(key) == 1 for key in kept)
+
+
+
+def test_many_requests_of_one_sensor_are_sent_in_portions_and_in_order(spark, monkeypatch):
+    # Readings made up for the test: one sensor has nearly all of them.
+    monkeypatch.setattr(sending, "ROWS_AT_ONCE", 1000)
+    rows = spark.range(5000).selectExpr(
+        "id div 10 as batch_id", "int(id % 10) as pos", "if(id % 50 = 0, 'rare', 'hot') as sensor_id", "'1' as datastream_id",
+        "'n' as sensor_name", "'p' as observed_property", "'u' as unit", "1D as value", "timestamp_seconds(id) as timestamp",
+        "'Z' as tz", "'good' as quality", "'t' as thing_name",
+    )
+    transport, path = broken(None), run_path(spark, "test-portions")
+    server = Connector(base_url="https://rehearsal.invalid/v1.1")
+    receipts = sending.send_observations(spark, sending.by_arrival(rows), server, transport, path)
+    assert receipts.count() == 5000 == len(set(sent(transport)))
+    runs = receipts.groupBy(F.regexp_extract(F.input_file_name(), "run=([^/]+)", 1).alias("run")).agg(
+        F.count("*").alias("n"), F.min("batch_id").alias("low"), F.max("batch_id").alias("high")
+    ).orderBy("low").collect()
+    assert len(runs) == 5 and max(r.n for r in runs) <= 1100
+    assert all(a.high < b.low for a, b in zip(runs, runs[1:]))
+    # Sent again, nothing goes out.
+    assert sending.send_observations(spark, sending.by_arrival(rows), server, transport, path).count() == 5000
+    assert len(sent(transport)) == 5000
