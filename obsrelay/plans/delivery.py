@@ -19,7 +19,7 @@ from obsrelay.functions.status import answered_ok, first_chars, receipt_ok
 from obsrelay.operators import validation
 from obsrelay.operators.observations import observation_previews, routed_readings
 from obsrelay.session import materialize, prepare, run_path
-from obsrelay.sinks.delivery import Delivery, deliver_observations as deliver, receipts_of, send_observations
+from obsrelay.sinks.delivery import Delivery, by_arrival, deliver_observations as deliver, receipts_of, send_observations
 from obsrelay.sinks.requests import append_rows
 from obsrelay.sinks.transport import DigestTransport, HttpTransport, Transport
 from obsrelay.sources.tables import read_table
@@ -205,7 +205,7 @@ def retry_failed_deliveries(
         return observation_previews(pending, connector)
     path = run_path(spark, "receipts", "retry")
     answers = send_observations(
-        spark, pending, connector, transport or transport_for(connector), path,
+        spark, by_arrival(pending), connector, transport or transport_for(connector), path,
         key_suffix=F.col("attempt"),
     )
     attempts = answers.withColumn("attempt", F.element_at(F.split("_key", ":"), -1).cast("int"))
@@ -292,7 +292,7 @@ def retry_until_delivered(
     pending = routed_readings(readings, registry, connector)
     if connector.observations_endpoint is None:
         return observation_previews(pending, connector)
-    pending = materialize(pending)
+    pending = by_arrival(pending)
     rounds = []
     for attempt in range(1, max_attempts + 1):
         suffix = None if attempt == 1 else F.lit(attempt)
@@ -301,9 +301,9 @@ def retry_until_delivered(
         )
         rounds.append(answers.select("batch_id", "pos", "datastream_id", "status_code", F.lit(attempt).alias("attempt")))
         failed = answers.filter(~receipt_ok(F.col("status_code"))).select("batch_id", "pos")
-        if failed.isEmpty():
+        if attempt == max_attempts or failed.isEmpty():
             break
-        pending = pending.join(failed, ["batch_id", "pos"], "left_semi")
+        pending = by_arrival(pending.join(failed, ["batch_id", "pos"], "left_semi"))
     every = rounds[0]
     for more in rounds[1:]:
         every = every.unionByName(more)
