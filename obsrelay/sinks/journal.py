@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 REQUEST_KEY = ["_kind", "_key"]
+_WAITING_BYTES = 16 * 1024 * 1024
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -42,12 +43,13 @@ class TaskReceipts:
     """The receipts of one sending task.
 
     ``seconds`` is how long receipts may wait for their file; a worker that is
-    killed loses the receipts of that time at most.
+    killed loses the receipts of that time at most.  However fast the server
+    answers, no more than some megabytes wait.
     """
 
     def __init__(self, folder: str, seconds: float):
         self.fs, self.path = open_folder(folder)
-        self.seconds, self.waiting, self.since = seconds, [], time.monotonic()
+        self.seconds, self.waiting, self.size, self.since = seconds, [], 0, time.monotonic()
 
     def sent_before(self) -> set[tuple[str, str]]:
         """Requests that an earlier try of the task has receipts for."""
@@ -62,7 +64,8 @@ class TaskReceipts:
 
     def add(self, receipts) -> None:
         self.waiting.append(receipts)
-        if time.monotonic() - self.since >= self.seconds:
+        self.size += receipts.nbytes
+        if self.size >= _WAITING_BYTES or time.monotonic() - self.since >= self.seconds:
             self.commit()
 
     def commit(self) -> None:
@@ -74,7 +77,7 @@ class TaskReceipts:
             self.fs.create_dir(self.path)
             parquet.write_table(pa.Table.from_batches(self.waiting), f"{self.path}/_{name}", filesystem=self.fs)
             self.fs.move(f"{self.path}/_{name}", f"{self.path}/part-{name}")
-        self.waiting, self.since = [], time.monotonic()
+        self.waiting, self.size, self.since = [], 0, time.monotonic()
 
     def __enter__(self) -> "TaskReceipts":
         return self

@@ -3,6 +3,7 @@
 import os
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -44,7 +45,8 @@ def test_what_has_a_receipt_is_not_sent_again_after_a_crash(spark):
 
 
 def test_a_task_knows_the_receipts_of_its_earlier_tries(spark):
-    
+    import pyarrow as pa
+
     folder = qualified(spark, run_path(spark, "test-tries")) + "/task=3"
     assert TaskReceipts(folder, 0).sent_before() == set()
     with pytest.raises(RuntimeError), TaskReceipts(folder, 60) as receipts:
@@ -93,6 +95,16 @@ def test_a_stream_that_crashed_while_sending_repeats_nothing(spark):
     assert set(again) == set(keys) and all(again.count(key) == 1 for key in kept)
 
 
+def test_receipts_of_a_fast_server_do_not_pile_up(spark):
+    folder = qualified(spark, run_path(spark, "test-fast"))
+    # Answers made up for the test, 1 MB a batch.
+    batch = pa.RecordBatch.from_pydict({"_kind": ["observation"] * 1000, "_key": ["1:0"] * 1000, "response": ["x" * 1000] * 1000})
+    with TaskReceipts(folder, 3600) as receipts:
+        for _ in range(50):
+            receipts.add(batch)
+            assert sum(part.nbytes for part in receipts.waiting) < 20_000_000
+    assert spark.read.parquet(folder).count() == 50_000
+
 
 def test_many_requests_of_one_sensor_are_sent_in_portions_and_in_order(spark, monkeypatch):
     # Readings made up for the test: one sensor has nearly all of them.
