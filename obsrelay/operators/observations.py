@@ -98,9 +98,13 @@ def observation_rows(routed: DataFrame, *carry: str) -> DataFrame:
 
 def routed_readings(readings: DataFrame, registry: DataFrame, connector: Connector = Connector()) -> DataFrame:
     """Readings (one per batch_id, pos) joined to their usable datastream id; unmapped dropped."""
+    return with_datastreams(distinct_readings(readings), registry, connector)
+
+
+def with_datastreams(rows: DataFrame, registry: DataFrame, connector: Connector = Connector()) -> DataFrame:
+    """:func:`routed_readings` for rows that hold each reading once already."""
     current = merge_registry(registry).select("sensor_id", "datastream_id")
-    rows = with_defaults(distinct_readings(readings), connector)
-    return lookup_join(rows, current, "sensor_id", "inner")
+    return lookup_join(with_defaults(rows, connector), current, "sensor_id", "inner")
 
 
 def observation_bodies(readings: DataFrame, registry: DataFrame, connector: Connector = Connector()) -> DataFrame:

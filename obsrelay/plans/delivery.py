@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.functions.status import answered_ok, first_chars, receipt_ok
 from obsrelay.operators import validation
-from obsrelay.operators.observations import observation_previews, routed_readings
+from obsrelay.operators.observations import observation_previews, routed_readings, with_datastreams
+from obsrelay.operators.readings import distinct_readings
 from obsrelay.session import materialize, prepare, run_path
 from obsrelay.sinks.delivery import Delivery, by_arrival, deliver_observations as deliver, receipts_of, send_observations
 from obsrelay.sinks.requests import append_rows
@@ -167,20 +168,22 @@ def resume_delivery(
     """
     readings, registry, responses = _load(spark, tables_dir, "readings", "registry", "responses")
     log = observation_log(spark, responses, response_log_path)
-    pending = (
-        routed_readings(readings, registry, connector)
+    # One shuffle serves both the removal of copies and the join; what has arrived is not moved again.
+    missing = (
+        distinct_readings(readings.repartition("batch_id", "pos"))
         .join(_tried(log), ["batch_id", "pos"], "left")
         .filter(~F.coalesce("_ever_ok", F.lit(False)))
         .drop("_ever_ok")
         .withColumn("attempt", F.coalesce("attempt", F.lit(1)))
     )
+    pending = with_datastreams(missing, registry, connector)
     if connector.observations_endpoint is None:
         return observation_previews(pending, connector)
     path = run_path(spark, "receipts", "resume")
-    pending = materialize(pending)
-    answers = send_observations(spark, pending, connector, transport or transport_for(connector), path)
-    numbered = answers.join(pending.select("batch_id", "pos", "attempt"), ["batch_id", "pos"])
-    log_attempts(spark, numbered, log, response_log_path)
+    answers = send_observations(
+        spark, by_arrival(pending), connector, transport or transport_for(connector), path, carry=("attempt",)
+    )
+    log_attempts(spark, answers, log, response_log_path)
     return receipts_of(answers)
 
 
@@ -252,14 +255,12 @@ def consolidate_datastreams(
     )
     if connector.observations_endpoint is None:
         return observation_previews(pending.drop("former_id", "attempt"), connector)
-    pending = materialize(pending)
     answers = send_observations(
-        spark, pending, connector, transport or transport_for(connector),
-        run_path(spark, "receipts", "consolidate"), key_suffix=F.col("attempt"),
+        spark, by_arrival(pending), connector, transport or transport_for(connector),
+        run_path(spark, "receipts", "consolidate"), key_suffix=F.col("attempt"), carry=("attempt", "former_id"),
     )
-    numbered = answers.join(pending.select("batch_id", "pos", "attempt", "former_id"), ["batch_id", "pos"])
-    log_attempts(spark, numbered, log, response_log_path)
-    return numbered.select(
+    log_attempts(spark, answers, log, response_log_path)
+    return answers.select(
         "batch_id",
         "pos",
         "sensor_id",

@@ -126,3 +126,14 @@ def test_many_requests_of_one_sensor_are_sent_in_portions_and_in_order(spark, mo
     # Sent again, nothing goes out.
     assert sending.send_observations(spark, sending.by_arrival(rows), server, transport, path).count() == 5000
     assert len(sent(transport)) == 5000
+
+
+def test_receipts_carry_columns_of_their_reading(spark):
+    # One reading, made up for the test.
+    row = spark.sql(
+        "select 1L as batch_id, 0 as pos, 's' as sensor_id, '1' as datastream_id, 'n' as sensor_name, 'p' as observed_property, "
+        "'u' as unit, 1D as value, timestamp_seconds(0) as timestamp, 'Z' as tz, 'good' as quality, 't' as thing_name, 3 as attempt"
+    )
+    server = Connector(base_url="https://rehearsal.invalid/v1.1")
+    sent_once = sending.send_observations(spark, row, server, DigestTransport(), run_path(spark, "test-carry"), carry=("attempt",))
+    assert [(r._key, r.attempt) for r in sent_once.collect()] == [("1:0", 3)]
