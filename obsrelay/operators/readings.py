@@ -8,7 +8,7 @@ holding a large share of the rows does not concentrate in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
@@ -40,6 +40,20 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.distinct()
 
 
+def distinct_by_arrival(readings: DataFrame) -> DataFrame:
+    """:func:`distinct_readings`, sorted by (batch_id, pos) within partitions.
+
+    For rows that are written in that order: copies are found next to each
+    other, so a task holds each row once, in a sort that can spill.  Hash
+    aggregates would hold it once more on each side of the shuffle.
+    """
+    # Copies may differ in the sign of a zero; like a group, the row that stays has none.
+    rows = readings.withColumn("value", F.col("value") + F.lit(0.0)).repartition("batch_id", "pos")
+    others = [name for name in rows.columns if name not in ("batch_id", "pos")]
+    copies = Window.partitionBy("batch_id", "pos", *others).orderBy("batch_id")
+    return rows.withColumn("_copy", F.row_number().over(copies)).filter(F.col("_copy") == 1).drop("_copy")
+
+
 def arrival(prefix: str = "") -> Column:
     """The arrival order of a reading: (batch_id, pos)."""
     return F.struct(F.col(prefix + "batch_id").alias("batch_id"), F.col(prefix + "pos").alias("pos"))

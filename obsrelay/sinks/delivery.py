@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from obsrelay.config import Connector
 from obsrelay.functions.status import first_chars, receipt_ok
 from obsrelay.operators.observations import observation_previews, observation_rows
-from obsrelay.operators.readings import distinct_readings, with_defaults
+from obsrelay.operators.readings import distinct_by_arrival, with_defaults
 from obsrelay.operators.registry import lookup_join, merge_registry
 from obsrelay.session import materialize, run_path
 from obsrelay.sinks.requests import send_requests
@@ -157,7 +157,7 @@ def deliver_observations(
     # Route every reading once and keep the result: the send stage and the
     # report read the same rows, and a re-run send task sees identical input.
     current = merge_registry(registry).select("sensor_id", "datastream_id")
-    rows = with_defaults(distinct_readings(readings), connector)
+    rows = with_defaults(distinct_by_arrival(readings), connector)
     looked_up = by_arrival(lookup_join(rows, current, "sensor_id", "left"))
     routed = looked_up.filter(F.col("datastream_id").isNotNull())
     path = receipts_path or run_path(spark, "receipts", "observations")

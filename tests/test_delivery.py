@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from obsrelay.config import Connector
 from obsrelay.plans import delivery as delivery_jobs
+from obsrelay.operators.readings import distinct_by_arrival, distinct_readings
 from obsrelay.session import prepare, run_path
+from obsrelay.sinks import delivery as sending
 from obsrelay.sinks.delivery import deliver_observations
 from obsrelay.sinks.transport import Answer, DigestTransport, Transport
 from tests.conftest import data_dir
@@ -76,6 +78,29 @@ def test_receipts_are_written_once(spark):
     assert spark.read.parquet(path).count() == 1
 
 
+def test_copies_are_removed_by_one_sort_without_hash_tables(spark, monkeypatch):
+    plans = []
+
+    def written(rows, write=sending.by_arrival):
+        plans.append(rows.sortWithinPartitions("batch_id")._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(sending, "by_arrival", written)
+    rows = readings(spark, [(1, 0, "a"), (1, 0, "a"), (1, 1, "b")])
+    done = deliver_observations(rows, registry(spark, [("a", "2", 0)]), SERVER, DigestTransport())
+    assert done.report().count() == 2
+    assert len(plans) == 1 and "HashAggregate" not in plans[0] and plans[0].count("Sort [") == 1
+
+
+def test_removal_by_sorting_keeps_the_rows_of_distinct(spark):
+    found = spark.createDataFrame(
+        [(1, 0, "a", 0.0), (1, 0, "a", -0.0), (1, 0, "b", 1.0), (1, 1, None, None), (1, 1, None, None),
+         (None, None, "a", float("nan")), (None, None, "a", float("nan")), (None, None, "b", 2.0)],
+        "batch_id bigint, pos int, sensor_id string, value double",
+    )
+    assert sorted(map(str, distinct_by_arrival(found).collect())) == sorted(map(str, distinct_readings(found).collect()))
+
+
 def test_report_has_one_row_per_reading_and_matches_digest(spark):
     tables = data_dir("odd")
     report = delivery_jobs.delivery_report(spark, tables)
