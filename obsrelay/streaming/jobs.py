@@ -135,8 +135,9 @@ def deliver_stream(
     out: str,
     checkpoint: str,
 ) -> None:
-    """Deliver typed readings as they land, once per (batch_id, pos): the state store keeps the keys seen."""
+    """Deliver typed readings as they land, once per (batch_id, pos): the state store keeps the keys seen, on disk."""
     spark = readings.sparkSession
+    keep_state_on_disk(spark)
 
     def batch(df: DataFrame, epoch_id: int) -> None:
         _deliver_epoch(df.sparkSession, with_defaults(df, connector), registry, connector, transport, out, epoch_id)

@@ -168,6 +168,26 @@ def test_deliver_restart_sends_nothing_again(spark):
     assert spark.read.parquet(f"{out}/receipts").count() == receipts
 
 
+def test_delivered_keys_are_kept_on_disk(spark):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    tables = split_tables(spark, "odd", "readings", parts=1)
+    base = run_path(spark, "test-deliver-keys")
+    spark.conf.unset(provider)
+    streams.stream_deliver_readings(spark, tables, out=f"{base}/new", checkpoint=f"{base}/new-checkpoint")
+    offsets = "\n".join(r.value for r in spark.read.text(f"{base}/new-checkpoint/offsets/0").collect())
+    assert "RocksDBStateStoreProvider" in offsets
+
+    # A stream that was begun with keys in memory goes on from its checkpoint, and its rows that land again are known.
+    out, checkpoint = f"{base}/old", f"{base}/old-checkpoint"
+    spark.conf.set(provider, in_memory)
+    first = rows(streams.stream_deliver_readings(spark, tables, out=out, checkpoint=checkpoint))
+    spark.conf.unset(provider)
+    landed = spark.read.parquet(f"{tables}/readings.parquet").localCheckpoint()
+    landed.write.mode("append").parquet(f"{tables}/readings.parquet")
+    assert rows(streams.stream_deliver_readings(spark, tables, out=out, checkpoint=checkpoint)) == first
+
+
 def test_forward_resumes_as_new_files_land(spark):
     import glob
 
